@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Either series for the Kolmogorov distribution reaches double precision in this many terms on its side of 1.
+# Up to 0.1 the tail is 1 to that precision.
 _SERIES_TERMS = range(1, 6)
 
 
@@ -16,8 +17,8 @@ def kolmogorov_tail(x: Column) -> Column:
 
     def tail(at: Column) -> Column:
         above = sum(F.exp(-2.0 * k * k * at * at) * (2.0 if k % 2 else -2.0) for k in _SERIES_TERMS)
-        below = sum(F.exp(F.try_divide(F.lit(-(((2 * k - 1) * math.pi) ** 2) / 8), at * at)) for k in _SERIES_TERMS)
-        return F.when(at >= 1, above).when(at > 0, 1 - F.try_divide(math.sqrt(math.tau) * below, at)).otherwise(1.0)
+        below = sum(F.exp(-(((2 * k - 1) * math.pi) ** 2) / (8 * at * at)) for k in _SERIES_TERMS)
+        return F.when(at >= 1, above).when(at > 0.1, 1 - math.sqrt(math.tau) * below / at).otherwise(1.0)
 
     return F.transform(F.array(x), tail)[0]
 

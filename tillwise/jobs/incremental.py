@@ -5,12 +5,14 @@ customer, or their active months. A delivery is compared with that, and only the
 """
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import line_amount
 from tillwise.operators.cohorts import CELL, active_months, count_changes
+from tillwise.operators.ingest import clean_lines, delivery_days, is_delivered_on
 from tillwise.operators.rfm import purchases
 from tillwise.sources.store import Change, Store
 
@@ -20,13 +22,21 @@ COHORT_COUNTS = "cohort_counts"
 COHORT_CHANGES = "cohort_changes"
 ACTIVE_MONTHS = "active_months"
 
+type Merge = Callable[[Change, DataFrame], None]
 
-def apply_once(store: Store, label: str, merge: Callable[[Change, DataFrame], None], lines: DataFrame) -> None:
-    """Commit ``merge`` of ``lines`` under ``label``; nothing happens if that label has been committed before."""
-    if not store.mark(label):
+
+def catch_up(store: Store, mart: str, merge: Merge, facts: DataFrame, feed: DataFrame) -> None:
+    """Build ``mart`` from ``facts`` if it is absent, then merge in those deliveries of ``feed`` that it lacks."""
+    if mart not in store:
+        with store.change() as change:
+            merge(change, facts)
+
+    label = f"{mart}/deliveries"
+    applied = set(map(date.fromisoformat, store.mark(label, [])))
+    if pending := delivery_days(feed) - applied:
         with store.change() as change:
-            merge(change, lines)
-            change.mark(label)
+            merge(change, clean_lines(feed.where(is_delivered_on(pending))))
+            change.mark(label, sorted(day.isoformat() for day in applied | pending))
 
 
 def merge_rfm(change: Change, lines: DataFrame) -> None:
@@ -67,10 +77,11 @@ def merge_rfm(change: Change, lines: DataFrame) -> None:
 
 
 def rfm_with_change_kind(store: Store) -> DataFrame:
-    """The RFM mart, saying whether the latest merge inserted each customer, updated them or left them untouched."""
+    """The RFM mart, saying whether the last deliveries inserted each customer, updated them or left them alone."""
     latest = store.mark(RFM_MART)
-    kind = F.when(F.col("inserted_in") == latest, "inserted").when(F.col("updated_in") == latest, "updated")
-    return store.read(RFM_MART).withColumn("change_kind", kind.otherwise("untouched")).drop("inserted_in", "updated_in")
+    was_delivered = (F.col("updated_in") == latest) & F.lit(latest > 1)
+    kind = F.when(~was_delivered, "untouched").when(F.col("inserted_in") == latest, "inserted").otherwise("updated")
+    return store.read(RFM_MART).withColumn("change_kind", kind).drop("inserted_in", "updated_in")
 
 
 def merge_cohorts(change: Change, lines: DataFrame) -> None:

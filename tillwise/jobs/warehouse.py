@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
 from tillwise.operators.cohorts import cohort_counts
-from tillwise.operators.ingest import CUSTOMERS, FEED_ORDER, PRODUCTS, Dimension, clean_lines, unseen_members
+from tillwise.operators.ingest import (
+    CUSTOMERS,
+    FEED_ORDER,
+    PRODUCTS,
+    Dimension,
+    clean_lines,
+    delivery_days,
+    is_delivered_on,
+    unseen_members,
+)
 from tillwise.operators.rfm import rfm_base
 from tillwise.operators.sales import sales_summary
 from tillwise.sources.store import Change, Store
@@ -60,8 +69,10 @@ def write_load(change: Change, lines: DataFrame, arrival_order: Sequence[str], r
     """Stage cleaned lines, insert their unseen customers and products, and append them as facts.
 
     Each fact keeps the last ``arrival_order`` column as its ``line_id``, so it can be traced to its source. With
-    ``rebuild``, the lines replace the warehouse instead of adding to it.
+    ``rebuild``, the lines replace the warehouse instead of adding to it, and all deliveries are pending again.
     """
+    if rebuild:
+        change.withdraw(LOAD_RECORD)
     staged = change.replace(STAGING, lines)
     write = change.replace if rebuild else change.append
 
@@ -75,16 +86,6 @@ def write_load(change: Change, lines: DataFrame, arrival_order: Sequence[str], r
     return Load(staged, new_customers, new_products)
 
 
-def load_once(store: Store, lines: DataFrame, arrival_order: Sequence[str], load_id: str) -> None:
-    """Load cleaned lines, all or nothing, unless a load with this id has already been committed."""
-    if store.mark(f"load/{load_id}"):
-        log.info("Load %s is already in %s", load_id, store.root)
-        return
-    with store.change() as change:
-        write_load(change, lines, arrival_order)
-        change.mark(f"load/{load_id}")
-
-
 def merge_dimension(store: Store, lines: DataFrame, dimension: Dimension) -> DataFrame:
     """Insert the unseen keys of cleaned feed lines. Returns the whole dimension, with those marked ``is_new``."""
     stored = store.read(dimension.table)
@@ -94,39 +95,40 @@ def merge_dimension(store: Store, lines: DataFrame, dimension: Dimension) -> Dat
 
 
 def pending_deliveries(store: Store, feed: DataFrame) -> list[date]:
-    """The feed's delivery days that are not in the load record, earliest first. The calendar bounds their number."""
-    days = feed.select("delivered_on").distinct()
-    if LOAD_RECORD in store:
-        days = days.join(store.read(LOAD_RECORD), "delivered_on", "left_anti")
-    return sorted(day for (day,) in days.collect())
+    """The feed's delivery days that are not in the load record, earliest first."""
+    finished = delivery_days(store.read(LOAD_RECORD)) if LOAD_RECORD in store else set()
+    return sorted(delivery_days(feed) - finished)
 
 
 def write_deliveries(change: Change, feed: DataFrame, days: Sequence[date]) -> None:
     """Load the deliveries of ``days`` in one pass, and add a row for each to the load record."""
-    raw = feed.where(F.col("delivered_on").isin(list(days)))
+    raw = feed.where(is_delivered_on(days))
     load = write_load(change, clean_lines(raw), FEED_ORDER)
 
-    def first_delivery(dimension: Dimension, inserted: DataFrame) -> DataFrame:
+    def additions(dimension: Dimension, inserted: DataFrame, figure: str) -> DataFrame:
         first_seen = load.lines.groupBy(dimension.key).agg(F.min("delivered_on").alias("delivered_on"))
-        return first_seen.join(inserted, dimension.key, "left_semi")
-
-    counted = {
-        "lines_read": raw,
-        "lines_dropped": raw.where(F.isnull("customer_id")),
-        "facts_added": load.lines,
-        "undated_facts": load.lines.where(F.isnull("invoice_date")),
-        "customers_added": first_delivery(CUSTOMERS, load.new_customers),
-        "products_added": first_delivery(PRODUCTS, load.new_products),
-    }
-    events = (rows.select("delivered_on", F.lit(figure).alias("figure")) for figure, rows in counted.items())
-    figures = (F.count_if(F.col("figure") == figure).alias(figure) for figure in counted)
-    change.append(LOAD_RECORD, reduce(DataFrame.unionByName, events).groupBy("delivered_on").agg(*figures))
+        return first_seen.join(inserted, dimension.key, "left_semi").select("delivered_on", F.lit(True).alias(figure))
+
+    read = {"lines_read": F.lit(True), "lines_dropped": F.isnull("customer_id")}
+    added = {"facts_added": F.lit(True), "undated_facts": F.isnull("invoice_date")}
+    flags = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [
+            raw.withColumns(read).select("delivered_on", *read),
+            load.lines.withColumns(added).select("delivered_on", *added),
+            additions(CUSTOMERS, load.new_customers, "customers_added"),
+            additions(PRODUCTS, load.new_products, "products_added"),
+        ],
+    )
+    counts = (F.count_if(figure).alias(figure) for figure in flags.columns[1:])
+    change.append(LOAD_RECORD, flags.groupBy("delivered_on").agg(*counts))
 
 
 def load_deliveries(store: Store, feed: DataFrame, max_deliveries: int | None = None) -> list[date]:
     """Load the earliest pending deliveries, by default all, and return their days.
 
-    The load record is committed with the rows it describes, so a run can be stopped and restarted at any point.
+    The load record is committed with the rows it describes, so a run can be stopped and restarted at any point. A
+    delivery must be complete when it is picked up; for lines that trickle in, use the streaming load.
     """
     days = pending_deliveries(store, feed)[:max_deliveries]
     if days or LOAD_RECORD not in store:

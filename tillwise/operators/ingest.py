@@ -1,9 +1,10 @@
 """From raw invoice lines to the rows of a star schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_invoice_date
@@ -54,6 +55,16 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_days(rows: DataFrame) -> set[date]:
+    """The distinct ``delivered_on`` days, whose number the calendar bounds."""
+    return {day for (day,) in rows.select("delivered_on").distinct().collect()}
+
+
+def is_delivered_on(days: Iterable[date]) -> Column:
+    """A filter that reaches the scan, so that the files of other deliveries are skipped."""
+    return F.col("delivered_on").isin(sorted(days))
+
+
 def unseen_members(
     lines: DataFrame, dimension: Dimension, arrival_order: Sequence[str], stored: DataFrame | None
 ) -> DataFrame:

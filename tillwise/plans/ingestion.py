@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.jobs import warehouse
 from tillwise.operators import ingest, sales
 from tillwise.sources.store import Store
-from tillwise.sources.tables import EXTRACT_TABLES, read_table, read_tables, table_version
+from tillwise.sources.tables import EXTRACT_TABLES, read_table, read_tables
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -15,22 +15,21 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ingest_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load a raw extract into the warehouse, publish the three marts to SQL and return the sales summary.
+    """Load a raw extract into a new warehouse, publish the three marts to SQL and return the sales summary.
 
-    The tables are created if they are absent. An extract that has been loaded before is not loaded again.
+    The tables are created if they are absent and rebuilt if not, so a second run does not double the facts.
     """
     store = Store(spark, out_dir)
-    lines = _extract_lines(spark, data_dir)
-    warehouse.load_once(store, lines, ingest.EXTRACT_ORDER, table_version(spark, data_dir, *EXTRACT_TABLES))
+    with store.change() as change:
+        warehouse.write_load(change, _extract_lines(spark, data_dir), ingest.EXTRACT_ORDER, rebuild=True)
     warehouse.publish_marts(store)
     return spark.table(warehouse.SALES_VIEW)
 
 
 def ingest_next_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the invoice feed to the standing warehouse, all or nothing, and return its revenue by month and country."""
+    """Add the feed's new lines to the standing warehouse, all or nothing; returns revenue by month and country."""
     store = warehouse.adopt_history(Store(spark, out_dir), data_dir)
-    lines = _feed_lines(spark, data_dir)
-    warehouse.load_once(store, lines, ingest.FEED_ORDER, table_version(spark, data_dir, "invoice_feed"))
+    warehouse.load_deliveries(store, read_table(spark, data_dir, "invoice_feed"))
     warehouse.publish_marts(store)
     return sales.country_revenue(sales.monthly_ledger(*warehouse.star(store)))
 
@@ -75,10 +74,6 @@ def _extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.clean_lines(ingest.align_extract(*read_tables(spark, data_dir, *EXTRACT_TABLES)))
 
 
-def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.clean_lines(read_table(spark, data_dir, "invoice_feed"))
-
-
 def _merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None, dimension: ingest.Dimension) -> DataFrame:
     store = warehouse.adopt_history(Store(spark, out_dir), data_dir, [dimension.table])
-    return warehouse.merge_dimension(store, _feed_lines(spark, data_dir), dimension)
+    return warehouse.merge_dimension(store, ingest.clean_lines(read_table(spark, data_dir, "invoice_feed")), dimension)

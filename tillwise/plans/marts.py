@@ -1,14 +1,11 @@
 """The sales, RFM and cohort marts and the figures derived from them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import incremental
 from tillwise.operators import cohorts, rfm, sales
-from tillwise.operators.ingest import clean_lines
-from tillwise.sources.store import Change, Store
-from tillwise.sources.tables import STAR_TABLES, read_table, read_tables, table_version
+from tillwise.sources.store import Store
+from tillwise.sources.tables import STAR_TABLES, read_table, read_tables
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +79,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_ledger(*read_tables(spark, data_dir, *STAR_TABLES))
 
 
-def _merge_feed(
-    spark: SparkSession, data_dir: str, out_dir: str | None, mart: str, merge: Callable[[Change, DataFrame], None]
-) -> Store:
-    """Build ``mart`` from the facts if it is absent, then merge the feed into it unless that has been done."""
+def _merge_feed(spark: SparkSession, data_dir: str, out_dir: str | None, mart: str, merge: incremental.Merge) -> Store:
     store = Store(spark, out_dir)
-    if mart not in store:
-        with store.change() as change:
-            merge(change, read_table(spark, data_dir, "fact_sales"))
-    lines = clean_lines(read_table(spark, data_dir, "invoice_feed"))
-    incremental.apply_once(store, f"{mart}/{table_version(spark, data_dir, 'invoice_feed')}", merge, lines)
+    incremental.catch_up(store, mart, merge, *read_tables(spark, data_dir, "fact_sales", "invoice_feed"))
     return store

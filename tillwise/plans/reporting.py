@@ -46,6 +46,6 @@ def full_refresh(
 def _export_marts(change: Change, data_dir: str) -> dict[str, DataFrame]:
     spark = change.store.spark
     facts, customers, products = read_tables(spark, data_dir, *STAR_TABLES)
-    segments = read_optional_table(spark, data_dir, "customer_segments")
+    segments = read_optional_table(spark, data_dir, "customer_segments", also="pca1 double, pca2 double")
     clusters = None if segments is None else customer_rfm(facts).join(segments, "customer_id")
     return exports.export_marts(change, facts, customers, products, clusters)

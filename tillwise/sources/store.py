@@ -121,9 +121,13 @@ class Change:
         """Start a table from Parquet files kept elsewhere. They are read where they lie and never changed."""
         self._tables[name] = {"adopted": folders, "parts": [], "schema": schema}
 
+    def withdraw(self, name: str) -> None:
+        """Take a table, if there is one, out of the store. Its files stay."""
+        self._tables.pop(name, None)
+
     def replace_files(self, name: str) -> str:
         """An unused path for the caller to fill, with CSV files or a model, that replaces ``name`` on commit."""
-        part = f"{name}/{self._version:06d}-{uuid4().hex[:12]}"
+        part = self._new_part(name)
         self._tables[name] = {"parts": [part]}
         return f"{self.store.root}/{part}"
 
@@ -135,8 +139,11 @@ class Change:
         self.store._index_file(self._version).create_text(json.dumps(self._index, indent=1))
         self.store.version, self.store._index = self._version, self._index
 
+    def _new_part(self, name: str) -> str:
+        return f"{name}/{self._version:06d}-{uuid4().hex[:12]}"
+
     def _write(self, name: str, rows: DataFrame, entry: dict) -> DataFrame:
-        part = f"{name}/{self._version:06d}-{uuid4().hex[:12]}"
+        part = self._new_part(name)
         path = f"{self.store.root}/{part}"
         rows.write.parquet(path)
         self._tables[name] = entry | {"parts": [*entry["parts"], part], "schema": rows.schema.toDDL()}

@@ -63,12 +63,13 @@ def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
     return "+".join(f"{name}@{SharedPath(spark, table_path(data_dir, name)).version()}" for name in names)
 
 
-def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    path = table_path(data_dir, name)
+def read_optional_table(spark: SparkSession, data_dir: str, name: str, also: str = "") -> DataFrame | None:
+    """A table, or None if it is missing. ``also`` declares more columns, which are null where a table lacks them."""
+    path, schema = table_path(data_dir, name), f"{SCHEMAS[name]}, {also}" if also else SCHEMAS[name]
     if SharedPath(spark, path).exists():
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     stored = Store(spark, data_dir).read_optional(_STORED_AS.get(name, name))
-    return None if stored is None else stored.to(StructType.fromDDL(SCHEMAS[name]))
+    return None if stored is None else stored.to(StructType.fromDDL(schema))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillwise.functions.measures import line_amount, total
 from tillwise.jobs import incremental, warehouse
 from tillwise.operators.drift import DEFAULT_POLICY, DriftPolicy
 from tillwise.operators.drift_series import distribution_curve, histogram, wasserstein_by_period
-from tillwise.operators.ingest import FEED_ORDER, clean_lines
+from tillwise.operators.ingest import FEED_ORDER, clean_lines, delivery_days, is_delivered_on
 from tillwise.operators.rfm import purchases
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.store import Change, Store
@@ -98,8 +98,7 @@ def watch_deliveries(
 
     def renew_verdicts(change: Change, batch: DataFrame) -> None:
         counts = change.append(DELIVERY_VALUES, histogram(batch, features, ["delivered_on"]))
-        # The calendar bounds the list of days, and a list lets the scan skip the files of other deliveries.
-        is_renewed = F.col("delivered_on").isin([day for (day,) in counts.select("delivered_on").distinct().collect()])
+        is_renewed = is_delivered_on(delivery_days(counts))
         if DELIVERY_VALUES in store:
             counts = counts.unionByName(store.read(DELIVERY_VALUES).where(is_renewed))
             counts = counts.groupBy("delivered_on", "feature", "value").agg(F.sum("rows").alias("rows"))
