@@ -14,6 +14,9 @@ from tillwise.sources.summaries import collect_summary
 
 MAX_CENTRES = 100_000
 
+# Smaller distances are rounding noise between points that coincide.
+NOISE = 1e-12
+
 # With more centres than this written out one by one, the generated method grows too long for the JVM to compile.
 MAX_UNROLLED_CENTRES = 16
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.centres import cluster_centres, cluster_ids_sql, moments, squared_distances_sql
+from tillwise.operators.centres import NOISE, cluster_centres, cluster_ids_sql, moments, squared_distances_sql
 from tillwise.operators.scaling import AXES
 from tillwise.sources.scratch import materialize
 
@@ -22,9 +22,6 @@ OUTLINE_STEPS = 4
 # Tasks receive the outlines of at most this many clusters at a time, about 5 MB; more clusters take more passes.
 CLUSTERS_PER_PASS = 256
 
-# Smaller distances are rounding noise between points that coincide.
-_NOISE = 1e-12
-
 
 def cluster_inertia(members: DataFrame) -> DataFrame:
     """Each cluster's summed squared distance from its mean, and the total over all clusters."""
@@ -56,7 +53,7 @@ def squared_silhouettes(members: DataFrame) -> DataFrame:
         .select(
             *members.columns,
             nearest_other.alias("nearest_other_id"),
-            _silhouette(within, F.array_min(to_others), _NOISE**2).alias("silhouette"),
+            _silhouette(within, F.array_min(to_others), NOISE**2).alias("silhouette"),
         )
     )
 
@@ -77,7 +74,7 @@ def estimated_silhouettes(members: DataFrame, clusters_per_pass: int = CLUSTERS_
             .withColumn("_between", F.least("_between", "_pass.between"))
             .drop("_pass")
         )
-    silhouette = _silhouette(F.col("_within"), F.col("_between"), _NOISE)
+    silhouette = _silhouette(F.col("_within"), F.col("_between"), NOISE)
     return measured.select(*members.columns, silhouette.alias("silhouette"))
 
 
@@ -120,18 +117,22 @@ def _outlines(members: DataFrame) -> DataFrame:
 def _mean_distances(outlines: Sequence[Row]) -> Column:
     """A row's mean distance ``within`` its own cluster, if that is outlined here, and the lowest one to another."""
     clusters = [(cluster_id, *map(np.array, zip(*cells, strict=True))) for cluster_id, cells in outlines]
-    rows_at_once = 256
+    rows_at_once = 64
 
     @F.pandas_udf("within double, between double")
     def measure(own_ids: pd.Series, coordinates: pd.DataFrame) -> pd.DataFrame:
         points = coordinates.to_numpy()
         within, between, summed = np.full((3, len(points)), np.nan)
         for cluster_id, means, sizes, spreads in clusters:
+            # |x - c|^2 = x.x - 2 x.c + c.c as one matrix product, with the origin in the cluster for precision.
+            # Of a cell's spread, the two thirds that lie across the line of sight add to that.
+            x, c = points - means[0], means - means[0]
+            of_points = np.column_stack([(x * x).sum(axis=1), x, np.ones(len(x))])
+            of_cells = np.vstack([np.ones(len(c)), -2 * c.T, (c * c).sum(axis=1) + spreads * (2 / 3)])
             for first in range(0, len(points), rows_at_once):
                 some = slice(first, first + rows_at_once)
-                squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(points[some].T, means.T, strict=True))
-                # Of a cell's spread, the two thirds that lie across the line of sight lengthen the mean distance.
-                summed[some] = (np.sqrt(squares + spreads * (2 / 3)) * sizes).sum(axis=1)
+                squares = of_points[some] @ of_cells
+                summed[some] = np.sqrt(np.abs(squares, out=squares), out=squares) @ sizes
             is_own, size = own_ids.to_numpy() == cluster_id, sizes.sum()
             within[is_own] = summed[is_own] / (size - 1) if size > 1 else np.nan
             between[~is_own] = np.fmin(between[~is_own], summed[~is_own] / size)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.measures import settled
 from tillwise.operators.drift import (
     DEFAULT_POLICY,
     DriftPolicy,
@@ -21,10 +22,10 @@ from tillwise.operators.drift import (
 from tillwise.operators.ordering import running_totals
 from tillwise.sources.scratch import materialize
 
-# A period is sketched by this many quantiles, each off by at most 1/accuracy in rank. Each sketched distribution
-# curve is then within 0.002 of the true one, and the largest gap between two of them within 0.004.
-SKETCH_QUANTILES = 500
-SKETCH_ACCURACY = 1000
+# A KLL sketch of this size (Karnin, Lang and Liberty 2016) misplaces a value by under 0.001 in rank, with 99%
+# confidence, and reading this many quantiles from it adds 0.0005. The gap between two curves is thus within 0.003.
+SKETCH_SIZE = 4000
+SKETCH_QUANTILES = 1000
 
 
 def histogram(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -107,19 +108,24 @@ def wasserstein_by_period(
     )
 
 
-def approx_ks_by_period(rows: DataFrame, features: Sequence[str], period: str) -> DataFrame:
+def approx_ks_by_period(rows: DataFrame, features: Sequence[str], period: str, money: Sequence[str] = ()) -> DataFrame:
     """An estimate of the Kolmogorov-Smirnov statistic between each period and the ``previous`` one with values.
 
-    One scan builds a fixed-size quantile sketch per feature and period; no rows are sorted or shuffled.
+    One scan builds a fixed-size quantile sketch per feature and period; no rows are sorted or shuffled. Features
+    listed in ``money`` are compared as settled amounts. Rounding keeps order, so only the quantiles need it.
     """
     shares = F.expr(f"array({', '.join(f'{(step + 0.5) / SKETCH_QUANTILES}D' for step in range(SKETCH_QUANTILES))})")
+    quantiles = F.transform(
+        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", SKETCH_SIZE), shares),
+        lambda value: F.when(F.col("feature").isin(list(money)), settled(value)).otherwise(value),
+    )
     in_order = Window.partitionBy("feature").orderBy(period)
     pair = ["feature", period, "previous", "reference_count", "current_count"]
     lead = F.sum(F.when(F.col("position") < SKETCH_QUANTILES, 1).otherwise(-1))
     return (
         feature_values(rows.where(F.isnotnull(period)), features, [period])
         .groupBy("feature", period)
-        .agg(F.count("*").alias("current_count"), F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("sketch"))
+        .agg(F.count("*").alias("current_count"), quantiles.alias("sketch"))
         .withColumns(
             {
                 "previous": F.lag(period).over(in_order),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
-from tillwise.operators.centres import Centre, assign, cluster_centres, moments, nearest_cluster_sql
+from tillwise.operators.centres import NOISE, Centre, assign, cluster_centres, moments, nearest_cluster_sql
 from tillwise.operators.sampling import DEFAULT_SEED
 from tillwise.operators.scaling import AXES, IS_SCALABLE, Scaling
 from tillwise.sources.scratch import materialize
@@ -29,9 +29,9 @@ MAX_ITERATIONS = 300
 # Centres have settled once none moves further than this many standard deviations.
 TOLERANCE = 0.003
 
-# Grid cells are this wide at the mean and widen outwards, so their number is bounded even with extreme outliers:
-# a trillion standardised points lie within a million deviations, which is under 300 cells per axis.
-CELL_WIDTH = 0.2
+# The grid has this many cells on each side of the mean along each axis, so about 125,000 however many points there
+# are. A cell is a fifth of a standard deviation wide at the mean and widens outwards.
+GRID_STEPS = 25
 
 # Points that fill fewer cells than this would be blurred by the grid; they get a finer one.
 MIN_CELLS = 500
@@ -46,7 +46,9 @@ def search_centres(
         return {k: [] for k in cluster_counts}
 
     def run(k: int, start: int) -> tuple[float, list[tuple[float, ...]]]:
-        model = KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="size").fit(cells)
+        # The default block solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="size", solver="row")
+        model = kmeans.fit(cells)
         return model.summary.trainingCost, sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
     runs = concurrently(points.sparkSession, (partial(run, *each) for each in product(cluster_counts, range(starts))))
@@ -95,21 +97,17 @@ def segmentation_model(scaling: Scaling, centres: Sequence[Centre]) -> PipelineM
 
 def _grid_cells(points: DataFrame) -> DataFrame:
     """The mean ``features`` and ``size`` of each occupied grid cell, in an order that makes seeded fits repeatable."""
-
-    def cells_of(width: float) -> DataFrame:
-        cell = [F.floor(F.asinh(F.col(axis) / 2) * (2 / width)).alias(f"{axis}_cell") for axis in AXES]
-        return materialize(
-            points.groupBy(*cell)
+    names = [f"{axis}_cell" for axis in AXES]
+    # Each finer grid cuts a cell into 8^3, so it holds at most that many times ``MIN_CELLS``.
+    for steps in (GRID_STEPS * 8**refinement for refinement in range(10)):
+        cells = materialize(
+            points.groupBy(*(F.floor(F.tanh(F.col(axis) / 5) * steps).alias(f"{axis}_cell") for axis in AXES))
             .agg(*moments())
             .repartition(1)
-            .sortWithinPartitions(*(f"{axis}_cell" for axis in AXES))
-            .select(array_to_vector("point").alias("features"), "size")
+            .sortWithinPartitions(*names)
+            .select(array_to_vector("point").alias("features"), "size", "spread")
         )
-
-    # Each finer grid cuts a cell into 512, so it holds at most that many times ``MIN_CELLS``.
-    for width in (CELL_WIDTH, CELL_WIDTH / 8, CELL_WIDTH / 64):
-        cells = cells_of(width)
-        count, largest = cells.agg(F.count("*"), F.max("size")).first()
-        if count >= MIN_CELLS or largest in (None, 1):
+        count, blurred = cells.agg(F.count("*"), F.count_if(F.col("spread") > NOISE**2)).first()
+        if count >= MIN_CELLS or not blurred:
             break
     return cells

@@ -30,8 +30,9 @@ def running_totals(
     aggregates |= {name: F.max(value) for name, value in maxima.items()}
 
     # Slice bounds come from a sample. Storing the slices makes both readers below, and any retry, see the same ones.
+    # Sorting on the plain order keys here is much faster than leaving all of it to the window's compound key.
     part = F.struct(F.spark_partition_id().alias("_slice"), *by)
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_part", part))
+    sliced = materialize(rows.repartitionByRange(*by, *order).sortWithinPartitions(*order).withColumn("_part", part))
 
     group = Window.partitionBy(*(F.col("_part")[name] for name in by)).orderBy("_part._slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     or mistyped. There are no range checks. Only rejected requests keep their body, so long bodies are not shuffled
     when copies of a request are merged. Works on tables and on streams.
     """
-    # A generator keeps the optimizer from copying the parse into every later projection and filter.
+    # Generators keep the optimizer from copying the parsing into every later projection and filter.
     document = F.explode(F.array(strict_json_object(F.col("request_body"), _REQUEST_FIELDS)))
     fields = {"customer_id": json_string(F.col("document.customer_id"))}
     fields |= {feature: finite_number(F.col("document")[feature]) for feature in FEATURES}
@@ -27,7 +27,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     is_valid = F.col("reject_reason").isNull()
     parsed = (
         requests.withColumn("document", document)
-        .withColumns(fields)
+        .select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in fields.items())))))
         .withColumn("reject_reason", reason)
         .select(
             "request_id",

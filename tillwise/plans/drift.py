@@ -68,9 +68,9 @@ def chi_square_drift(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
 def approx_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen each month's prices and line amounts for a shift from the month before, from sketches."""
     lines = read_table(spark, data_dir, "fact_sales").select(
-        month_start("invoice_date").alias("invoice_month"), "unit_price", settled(line_amount()).alias("amount")
+        month_start("invoice_date").alias("invoice_month"), "unit_price", line_amount().alias("amount")
     )
-    screened = drift_series.approx_ks_by_period(lines, ["unit_price", "amount"], "invoice_month")
+    screened = drift_series.approx_ks_by_period(lines, ["unit_price", "amount"], "invoice_month", money=["amount"])
     return screened.withColumnRenamed("previous", "previous_month")
 
 

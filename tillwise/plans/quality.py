@@ -20,9 +20,8 @@ def rfm_quality_gate(spark: SparkSession, data_dir: str, enforce: bool = False)
 
     With ``enforce``, a failed check raises ``ContractViolation`` instead, which keeps later training from starting.
     """
-    report = rfm_contract_report(rfm_base(read_table(spark, data_dir, "fact_sales")))
+    report = rfm_contract_report(materialize(rfm_base(read_table(spark, data_dir, "fact_sales"))))
     if enforce:
-        report = materialize(report)
         expect.enforce(report)
     return report
 
