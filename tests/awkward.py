@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from itertools import cycle
 
 from tests.support import at
 
@@ -77,8 +78,8 @@ INVOICE_FEED = [
     (5, "C3005", "n1", "", -1, "12/7/2011 9:00", 2.0, 51, "", date(2012, 1, 2)),
     (6, None, "A1", "mug", None, "12/7/2011 9:00", 2.0, 3, "Veld", date(2012, 1, 2)),
     *(
-        (100 + n, f"4{n % 3}", f"N{n % 9}", TEXTS[n % len(TEXTS)], n, text, 0.5 * n, 52 + n % 4, "Veld", date(2012, 1, 3 + n))
-        for n, text in enumerate(_RAW_DATES)
+        (100 + n, f"4{n % 3}", f"N{n % 9}", words, n, raw_date, 0.5 * n, 52 + n % 4, "Veld", date(2012, 1, 3 + n))
+        for n, (raw_date, words) in enumerate(zip(_RAW_DATES, cycle(TEXTS)))
     ),
 ]
 
@@ -127,7 +128,8 @@ TABLES = {
     "download_features": [
         (row[0], *row[3:7], None if row[7] is None else row[7] + 0.9, row[8]) for row in INVOICE_FEED
     ],
-    "customer_segments": [(1, 0), (2, 0), (20, 0), (4, 1), (5, 2), (7, 3), (8, 3), (21, -4), (22, -4), (23, 5), (77, 6)],
+    "customer_segments": [(1, 0), (2, 0), (20, 0), (4, 1), (5, 2), (7, 3), (8, 3)]
+    + [(21, -4), (22, -4), (23, 5), (77, 6)],
     "persona_texts": [
         (0, "\n[ Big [Trade] ]\u00a0: buys: lots \t"),
         (1, " no colon "),
@@ -160,8 +162,8 @@ TABLES = {
         (12, "failed", at("2011-11-03 10:00"), None, None),
     ],
     "churn_trees": [
-        (0, [split("recency", 60.0, 2, 1, 10), leaf(0.9, 3), split("frequency", 2.0, 3, 4, 7), leaf(0.1, 5), leaf(-1.0, 2)]),
+        (0, [split("recency", 60, 2, 1, 10), leaf(0.9, 3), split("frequency", 2, 3, 4, 7), leaf(0.1, 5), leaf(-1, 2)]),
         (1, [leaf(0.25, 10)]),
-        (5, [split("recency", 20.0, 1, 2, 10), leaf(-0.5, 4), split("recency", 200.0, 3, 4, 6), leaf(0.0, 5), leaf(1.5, 1)]),
+        (5, [split("recency", 20, 1, 2, 10), leaf(-0.5, 4), split("recency", 200, 3, 4, 6), leaf(0, 5), leaf(1.5, 1)]),
     ],
 }

@@ -73,13 +73,15 @@ def test_report_picks_the_method_by_sample_size_and_distinct_values(spark):
 def test_text_is_never_treated_as_ordered(spark):
     codes = [str(number) for number in range(9)]
     mixed = sides(spark, {"only": (codes, codes)}, "string").withColumn("number", F.col("x").cast("int"))
-    assert_rows(drift.drift_report(mixed, ["x", "number"]).select("feature", "method"), [("x", "chi_square"), ("number", "ks")])
+    report = drift.drift_report(mixed, ["x", "number"])
+    assert_rows(report.select("feature", "method"), [("x", "chi_square"), ("number", "ks")])
 
 
 def test_injected_shift_is_flagged(spark, medium_dir):
     halves = sample_split(marts.customer_rfm(spark, medium_dir).where("frequency < 100"), "customer_id")
     shifted = {"frequency": F.col("frequency") + 2, "monetary_value": F.col("monetary_value") * 1.25}
-    compared = drift.side_by_side(halves.where("side = 'reference'"), halves.where("side = 'current'").withColumns(shifted))
+    after_campaign = halves.where("side = 'current'").withColumns(shifted)
+    compared = drift.side_by_side(halves.where("side = 'reference'"), after_campaign)
     report = drift.drift_report(compared, ["recency", *shifted]).select("feature", "drifted", "dataset_drifted")
     assert_rows(report, [("recency", False, True), ("frequency", True, True), ("monetary_value", True, True)])
 

@@ -27,7 +27,8 @@ def assert_close_to_exact_gains(curves, predictions):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_gains_curve(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_close_to_exact_gains(approx_gains_curve(spark, data_dir).toPandas(), run_sql(data_dir, "FROM prediction_log").df())
+    predictions = run_sql(data_dir, "FROM prediction_log").df()
+    assert_close_to_exact_gains(approx_gains_curve(spark, data_dir).toPandas(), predictions)
 
 
 def test_gains_curve_with_crowded_scores_and_one_heavy_tie(spark):

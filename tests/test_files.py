@@ -27,7 +27,7 @@ def test_any_mix_of_special_characters_reads_back_whole(spark, out_dir, file_for
     generator = random.Random(0)
 
     def text():
-        return "".join(generator.choices('a,"\\\n\r\t #\'\x00﻿ é🎁', k=generator.randrange(5)))
+        return "".join(generator.choices('a,"\\\n\r\t #\'\x00\ufeff\u2028é🎁', k=generator.randrange(5)))
 
     times = [None, at("2011-03-13 02:30:00.000001"), at("0001-01-01"), at("9999-12-31 23:59:59.999999")]
     numbers = [None, 0.1 + 0.2, -1e-300, 1.7e308]

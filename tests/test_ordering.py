@@ -56,7 +56,8 @@ def test_stratified_split_keeps_the_class_ratio(spark, count, fraction):
 
 
 def test_folds_differ_by_at_most_one_row_per_class(spark):
-    sizes = sampling.stratified_folds(customers(spark, 1001), "id", "label").toPandas().groupby(["label", "fold"]).size()
+    dealt = sampling.stratified_folds(customers(spark, 1001), "id", "label")
+    sizes = dealt.toPandas().groupby(["label", "fold"]).size()
     assert all(len(sizes[label]) == 3 and sizes[label].max() - sizes[label].min() <= 1 for label in (0, 1))
 
 

@@ -95,7 +95,8 @@ def test_requests_must_be_exactly_one_strict_object(spark):
 
 
 def test_last_of_a_repeated_field_counts(spark):
-    body = r'{"customer_id": 1, "recency": "x", "customer_id": " ä", "recency": -4e-05, "frequency": "2", "monetary_value": 0}'
+    body = """{"customer_id": 1, "recency": "x",
+               "customer_id": " ä", "recency": -4e-05, "frequency": "2", "monetary_value": 0}"""
     parsed = parse_requests(frame(spark, [(1, at("2011-12-05"), body)], "score_requests"))
     assert parsed.first()[2:] == (" ä", -4e-05, 2.0, 0.0, None, None)
 

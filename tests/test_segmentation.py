@@ -126,7 +126,7 @@ def test_warm_start_equals_plain_iteration(spark, request, tables):
     means = [points[filed == cluster].mean(axis=0) for cluster in ids]
     for _ in range(20):
         labels = ids[distances(points, means).argmin(axis=1)]
-        means = [points[labels == cluster].mean(axis=0) if cluster in labels else old for cluster, old in zip(ids, means)]
+        means = [points[labels == own].mean(axis=0) if own in labels else old for own, old in zip(ids, means)]
 
     result = by_customer(segments.kmeans_warm_start(spark, data_dir))
     np.testing.assert_array_equal(result.cluster_id, labels)
@@ -203,6 +203,15 @@ def test_principal_axes_match_the_singular_vectors(spark, medium_dir):
     np.testing.assert_allclose(rows_of(segments.pca_components(spark, medium_dir)), expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_projection_keeps_buyers_without_a_segment(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    points, filed = scaled_points(data_dir)
+    result = by_customer(segments.pca_projection(spark, data_dir))
+    np.testing.assert_array_equal(result.cluster_id, filed)
+    np.testing.assert_allclose(result[["pca1", "pca2"]], points @ leading_axes(points)[0].T, atol=1e-9)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_segment_quantiles_are_observed_values_of_nearly_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -76,6 +76,19 @@ def test_latest_upsert_wins_before_and_after_compaction(spark, store, monkeypatc
     assert len(store.folders("a")) == 2
 
 
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDED_FOLDERS", 3)
+    batches = [[(n, "large") for n in range(10, 5000)], *([(n, "small")] for n in range(5))]
+    for batch in batches:
+        with store.change() as change:
+            change.append("a", pairs(spark, *batch).coalesce(1))
+    assert_rows(store.read("a"), sum(batches, []))
+
+    in_use, on_disk = store.folders("a"), sorted(map(str, Path(store.root, "a").iterdir()))
+    assert len(in_use) == 3 and on_disk[0] in in_use
+    assert sorted(in_use + store.unused_folders()) == on_disk
+
+
 def test_missing_table_is_named(store):
     with pytest.raises(MissingTableError, match="scores was not found"):
         store.read("scores")

@@ -3,5 +3,3 @@
 ``plans`` holds the ready-to-run entry points. They are assembled from ``operators`` (DataFrame in, DataFrame out),
 ``functions`` (column expressions), ``jobs`` and ``streaming`` (work that stores results) and ``sources`` (I/O).
 """
-
-__version__ = "0.1.0"

@@ -44,8 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
 
-    tables = commands.add_parser("tables", help="List the tables and exports in an output folder, with their locations.")
+    tables = commands.add_parser("tables", help="List the tables and exports in an output folder and where they are.")
     tables.add_argument("out_dir")
+    tables.add_argument("--unused", action="store_true", help="list the folders that no table needs any more instead")
 
     for name, function in entry_points().items():
         description = inspect.getdoc(function)
@@ -67,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
     try:
         if arguments.command == "tables":
-            _list_tables(Store(spark, arguments.out_dir))
+            _list_tables(Store(spark, arguments.out_dir), arguments.unused)
         else:
             _run_job(spark, arguments)
     except (MissingTableError, ContractViolation) as error:
@@ -96,6 +97,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.show(arguments.show, truncate=60)
 
 
-def _list_tables(store: Store) -> None:
-    for name in store.names():
-        print(name, *store.folders(name), sep="\t")
+def _list_tables(store: Store, unused: bool) -> None:
+    lines = store.unused_folders() if unused else ["\t".join([name, *store.folders(name)]) for name in store.names()]
+    for line in lines:
+        print(line)

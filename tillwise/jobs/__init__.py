@@ -1 +1 @@
-"""Batch work that stores its results. A job writes through a ``Change``, so its tables appear together or not at all."""
+"""Batch work that stores its results. Jobs write through a ``Change``, so their tables appear together."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
 from tillwise.jobs.run_log import record_run
-from tillwise.operators import evaluation
-from tillwise.operators.boosting import LABEL, SEARCH_GRID, Setting, TrainingSet, best_setting, cross_validate, fit_trees
+from tillwise.operators import boosting, evaluation
+from tillwise.operators.boosting import LABEL, SEARCH_GRID, Setting, TrainingSet
 from tillwise.operators.rfm import FEATURES, churn_rate
 from tillwise.operators.sampling import DEFAULT_SEED, stratified_split
 from tillwise.operators.scoring import attribution_summary, explain, score
@@ -34,9 +34,11 @@ def hold_out(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return materialize(stratified_split(labelled, "customer_id", LABEL, seed=seed))
 
 
-def tune(change: Change, labelled: DataFrame, grid: Sequence[Setting] = SEARCH_GRID, seed: int = DEFAULT_SEED) -> Setting:
+def tune(
+    change: Change, labelled: DataFrame, grid: Sequence[Setting] = SEARCH_GRID, seed: int = DEFAULT_SEED
+) -> Setting:
     """Cross-validate the grid, store the comparison and return the best setting."""
-    return best_setting(change.replace(CHURN_TUNING, cross_validate(labelled, grid, seed=seed)))
+    return boosting.best_setting(change.replace(CHURN_TUNING, boosting.cross_validate(labelled, grid, seed=seed)))
 
 
 def training_run(
@@ -59,7 +61,7 @@ def training_run(
 
 def _store_model(change: Change, labelled: DataFrame, setting: Setting, seed: int) -> TreeEnsemble:
     parameters = {name: F.lit(value) for name, value in (asdict(setting) | {"seed": seed}).items()}
-    trees = fit_trees(TrainingSet.of(labelled), setting, seed).withColumns(parameters)
+    trees = boosting.fit_trees(TrainingSet.of(labelled), setting, seed).withColumns(parameters)
     return TreeEnsemble.from_table(change.replace(CHURN_TREES, trees))
 
 

@@ -2,6 +2,8 @@
 
 Distinct counts cannot simply be added up, so each mart stores what it has already counted: the invoices of each
 customer, or their active months. A delivery is compared with that, and only the customers in it are recomputed.
+The stored history is narrowed to the delivery's keys as it is scanned, so it is not shuffled while the delivery is
+small enough to broadcast.
 """
 
 from collections.abc import Callable
@@ -14,6 +16,7 @@ from tillwise.functions.measures import line_amount
 from tillwise.operators.cohorts import CELL, active_months, count_changes
 from tillwise.operators.ingest import clean_lines, delivery_days, is_delivered_on
 from tillwise.operators.rfm import purchases
+from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Change, Store
 
 RFM_MART = "rfm_mart"
@@ -44,14 +47,21 @@ def merge_rfm(change: Change, lines: DataFrame) -> None:
     store = change.store
     revision = store.mark(RFM_MART, 0) + 1
     invoice = ["customer_id", "invoice_no"]
-    invoices = purchases(lines).groupBy(*invoice).agg(
-        F.max("invoice_date").alias("invoice_date"), F.sum(line_amount()).alias("amount")
+    invoices = (
+        purchases(lines)
+        .groupBy(*invoice)
+        .agg(F.max("invoice_date").alias("invoice_date"), F.sum(line_amount()).alias("amount"))
+        .withColumn("is_first", F.isnotnull("invoice_no"))
     )
-    is_first = F.isnotnull("invoice_no")
     if RFM_INVOICES in store:
-        counted = store.read(RFM_INVOICES).where("is_first").select(*invoice, F.lit(True).alias("was_counted"))
-        invoices, is_first = invoices.join(counted, invoice, "left"), is_first & F.isnull("was_counted")
-    invoices = change.append(RFM_INVOICES, invoices.select(*invoice, "invoice_date", "amount", is_first.alias("is_first")))
+        delivered = materialize(invoices)
+        counted = store.read(RFM_INVOICES).where("is_first").join(delivered, invoice, "left_semi")
+        invoices = (
+            delivered.join(counted.select(*invoice, F.lit(True).alias("was_counted")), invoice, "left")
+            .withColumn("is_first", F.col("is_first") & F.isnull("was_counted"))
+            .drop("was_counted")
+        )
+    invoices = change.append(RFM_INVOICES, invoices)
 
     rows = invoices.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase_date"),
@@ -90,13 +100,14 @@ def merge_cohorts(change: Change, lines: DataFrame) -> None:
     Cells that a customer's move to an earlier cohort has emptied are removed.
     """
     store = change.store
-    fresh, known = active_months(lines), store.read_optional(ACTIVE_MONTHS)
-    if known is not None:
-        fresh = fresh.join(known, fresh.columns, "left_anti")
-    fresh = change.append(ACTIVE_MONTHS, fresh)
-
-    moves = count_changes(fresh.limit(0) if known is None else known, fresh)
-    cells = moves.withColumn("active_customers", F.lit(0))
+    fresh = active_months(lines)
+    known = fresh.limit(0)
+    if ACTIVE_MONTHS in store:
+        delivered = materialize(fresh)
+        known = materialize(store.read(ACTIVE_MONTHS).join(delivered, "customer_id", "left_semi"))
+        fresh = delivered.join(known, delivered.columns, "left_anti")
+
+    cells = count_changes(known, change.append(ACTIVE_MONTHS, fresh)).withColumn("active_customers", F.lit(0))
     if COHORT_COUNTS in store:
         cells = cells.unionByName(store.read(COHORT_COUNTS).withColumn("change", F.lit(0)))
     before = F.sum("active_customers")

@@ -14,7 +14,9 @@ MODEL_RUNS = "model_runs"
 _SCHEMA = "model string, parameters map<string, double>, metrics map<string, double>"
 
 
-def record_run(change: Change, model: str, parameters: Mapping[str, float], metrics: Mapping[str, float | None]) -> None:
+def record_run(
+    change: Change, model: str, parameters: Mapping[str, float], metrics: Mapping[str, float | None]
+) -> None:
     log.info("Fitted %s with %s: %s", model, parameters, metrics)
     run = summary_table(change.store.spark, [{"model": model, "parameters": parameters, "metrics": metrics}], _SCHEMA)
     change.append(MODEL_RUNS, run.withColumn("recorded_at", F.current_timestamp()))

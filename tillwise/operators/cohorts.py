@@ -97,7 +97,6 @@ def cohort_revenue(ledger: DataFrame) -> DataFrame:
     ``ledger`` is the result of ``sales.monthly_ledger``.
     """
     so_far = Window.partitionBy("cohort_month").orderBy("period_index")
-    cohort_size = F.first("active_customers").over(so_far)
     return (
         with_cohort(ledger.where(F.col("month").isNotNull()).withColumnRenamed("month", "activity_month"))
         .groupBy("cohort_month", "period_index")
@@ -106,7 +105,8 @@ def cohort_revenue(ledger: DataFrame) -> DataFrame:
             F.sum("sale_lines").alias("sale_lines"),
             total("revenue").alias("revenue"),
         )
-        .withColumns({"cohort_size": cohort_size, "cumulative_per_customer": F.sum("revenue").over(so_far) / cohort_size})
+        .withColumn("cohort_size", F.first("active_customers").over(so_far))
+        .withColumn("cumulative_per_customer", F.sum("revenue").over(so_far) / F.col("cohort_size"))
         .where(F.col("sale_lines") > 0)
         .select("cohort_month", "period_index", "cohort_size", "revenue", "cumulative_per_customer")
     )

@@ -1,8 +1,10 @@
 """Exact tests of whether current data is still distributed like reference data.
 
-All tests work on ``value_counts``: one row per group, feature and distinct value, with its count on each side. A
-value that fills most rows thus collapses before the shuffle, and the tests that need values in order take their
-running totals in slices, so that no feature is left to one task. A group gets a row only if both sides have values.
+The tests take ``sides``: rows with the features and an ``is_current`` flag. If there is a ``row_weight`` column, each
+row stands for that many. A group and feature get a result only if both sides have values.
+
+Rows are first reduced to a count per distinct value, so a value that fills most rows collapses before the shuffle.
+Tests that need the values in order take their running totals in slices, so no feature is left to one task.
 """
 
 import math
@@ -33,13 +35,18 @@ class DriftPolicy:
 
 
 DEFAULT_POLICY = DriftPolicy()
+WEIGHT = "row_weight"
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per known ``value`` of each ``feature``. Values are doubles if all features are numbers, else text."""
+    """One row per known ``value`` of each ``feature``, with its ``WEIGHT``.
+
+    Values are doubles if all the features are numbers, else text.
+    """
     kind = "double" if all(_is_numeric(rows, feature) for feature in features) else "string"
-    typed = rows.select(*keep, *(F.col(feature).cast(kind) for feature in features))
-    return typed.unpivot(list(keep), list(features), "feature", "value").where(F.isnotnull("value"))
+    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1).alias(WEIGHT)
+    typed = rows.select(*keep, weight, *(F.col(feature).cast(kind) for feature in features))
+    return typed.unpivot([*keep, WEIGHT], list(features), "feature", "value").where(F.isnotnull("value"))
 
 
 def side_by_side(reference: DataFrame, current: DataFrame) -> DataFrame:
@@ -53,7 +60,10 @@ def value_counts(sides: DataFrame, features: Sequence[str], by: Sequence[str] =
     return (
         feature_values(sides.where(is_current.isNotNull()), features, [*by, "is_current"])
         .groupBy(*by, "feature", "value")
-        .agg(F.count_if(~is_current).alias("in_reference"), F.count_if(is_current).alias("in_current"))
+        .agg(
+            F.sum(F.when(is_current, 0).otherwise(F.col(WEIGHT))).alias("in_reference"),
+            F.sum(F.when(is_current, F.col(WEIGHT)).otherwise(0)).alias("in_current"),
+        )
     )
 
 
@@ -183,22 +193,26 @@ def _statistics(sides: DataFrame, features: Sequence[str], by: Sequence[str]) ->
         gap = F.abs(F.col("reference") / n - F.col("current") / m)
         gap_before = F.abs((F.col("reference") - in_reference) / n - (F.col("current") - in_current) / m)
         # Summed by parts, the area under the gap needs no look at the next value, which may be in another slice.
-        ordered = [F.sum(offset * (gap_before - gap)), F.max(gap), F.sqrt(F.sum(p * offset * offset))]
+        distance = F.sum(offset * (gap_before - gap))
+        largest_gap, deviation = F.max(gap), F.sqrt(F.sum(p * offset * offset))
     else:
         counts = materialize(counts).withColumn("tested", F.struct(*tested))
-        counts = counts.join(counts.groupBy("tested").agg(*_side_sizes()), "tested")
-        ordered = [F.lit(None).cast("double")] * 3
+        counts = counts.join(materialize(counts.groupBy("tested").agg(*_side_sizes())), "tested")
+        distance = largest_gap = deviation = F.lit(None).cast("double")
 
     return (
         counts.where(_has_both_sides())
         .groupBy(*_sizes(by))
         .agg(
-            *(column.alias(name) for column, name in zip(ordered, ("distance", "largest_gap", "deviation"), strict=True)),
+            distance.alias("distance"),
+            largest_gap.alias("largest_gap"),
+            deviation.alias("deviation"),
             F.count("*").alias("distinct_values"),
             jensen_shannon_distance(F.sum(divergence_term(p, q))).alias("jensen_shannon"),
             F.sum(F.try_divide(m * (q - p) * (q - p), p)).alias("chi_square"),
             (F.count_if(in_reference > 0) - 1).alias("degrees_of_freedom"),
             F.count_if(in_reference == 0).alias("unseen_values"),
+            # For the z-test either of the two values will do, as long as both sides take the same one.
             F.max_by(p, F.xxhash64(value)).alias("reference_share"),
             F.max_by(q, F.xxhash64(value)).alias("current_share"),
         )

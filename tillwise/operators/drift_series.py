@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import settled
 from tillwise.operators.drift import (
     DEFAULT_POLICY,
+    WEIGHT,
     DriftPolicy,
     distance_score,
     divergence_term,
@@ -30,7 +31,7 @@ SKETCH_QUANTILES = 1000
 
 def histogram(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How many ``rows`` have each ``value`` of each ``feature``."""
-    return feature_values(rows, features, by).groupBy(*by, "feature", "value").agg(F.count("*").alias("rows"))
+    return feature_values(rows, features, by).groupBy(*by, "feature", "value").agg(F.sum(WEIGHT).alias("rows"))
 
 
 def jensen_shannon_by_period(

@@ -73,7 +73,11 @@ def country_revenue(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where(F.col("month").isNotNull() & (F.col("sale_lines") > 0))
         .groupBy(F.col("month").alias("invoice_month"), "country")
-        .agg(F.sum("sale_lines").alias("line_count"), F.count("*").alias("customers"), total("revenue").alias("revenue"))
+        .agg(
+            F.sum("sale_lines").alias("line_count"),
+            F.count("*").alias("customers"),
+            total("revenue").alias("revenue"),
+        )
     )
 
 
@@ -89,6 +93,12 @@ def revenue_reconciliation(ledger: DataFrame) -> DataFrame:
     )
 
 
+def monthly_sales(ledger: DataFrame) -> DataFrame:
+    """A ledger as a coarser sales mart, with a single sale per customer and month."""
+    sold = ledger.where(F.col("sale_lines") > 0)
+    return sold.select("customer_id", F.col("month").alias("invoice_date"), F.col("revenue").alias("total_amount"))
+
+
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Net revenue per ``invoice_month``, as yyyy-MM; undated sales form the null month."""
     return (

@@ -23,7 +23,8 @@ FROM cutoffs JOIN spans ON earliest < cutoff_date GROUP BY cutoff_date
 SAMPLE_HALF_SPLIT_SQL = f"""
 WITH {PURCHASES}
 SELECT customer_id, if(
-    row_number() OVER (ORDER BY md5('42:' || customer_id)) <= round_even(count(*) OVER () / 2, 0), 'reference', 'current'
+    row_number() OVER (ORDER BY md5('42:' || customer_id)) <= round_even(count(*) OVER () / 2, 0),
+    'reference', 'current'
 ) AS side
 FROM (SELECT DISTINCT customer_id FROM purchases)
 """

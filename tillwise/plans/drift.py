@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight, month_start
@@ -56,13 +56,13 @@ def wasserstein_drift(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_
 def jensen_shannon_drift(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """How far the product mix and the country mix of each month since the cutoff are from those of history."""
     month = F.when(F.col("is_current"), month_start("invoice_date"))
-    lines = _sided_mix(spark, data_dir, cutoff).withColumn("invoice_month", month)
-    return drift_series.jensen_shannon_by_period(lines, _MIX, "invoice_month")
+    mix = _mix(spark, data_dir, cutoff, "invoice_month", month)
+    return drift_series.jensen_shannon_by_period(mix, _MIX, "invoice_month")
 
 
 def chi_square_drift(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Test the product mix and the country mix against those of history."""
-    return drift.chi_square_drift(_sided_mix(spark, data_dir, cutoff), _MIX)
+    return drift.chi_square_drift(_mix(spark, data_dir, cutoff, "is_current", F.col("is_current")), _MIX)
 
 
 def approx_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +98,10 @@ def _sided(rows: DataFrame, time: str, cutoff: str) -> DataFrame:
     return rows.where(F.isnotnull(time)).withColumn("is_current", F.col(time) >= midnight(cutoff))
 
 
-def _sided_mix(spark: SparkSession, data_dir: str, cutoff: str) -> DataFrame:
+def _mix(spark: SparkSession, data_dir: str, cutoff: str, side: str, side_of_line: Column) -> DataFrame:
+    """The product and the country of each dated line. Lines are counted per customer before they meet the dimension."""
     facts, customers = read_tables(spark, data_dir, "fact_sales", "dim_customers")
-    return _sided(facts, "invoice_date", cutoff).join(customers, "customer_id", "left")
+    lines = _sided(facts, "invoice_date", cutoff).withColumn(side, side_of_line)
+    countries = lines.groupBy(side, "customer_id").agg(F.count("*").alias(drift.WEIGHT)).join(customers, "customer_id")
+    products = lines.select(side, "stock_code", F.lit(1).alias(drift.WEIGHT))
+    return products.unionByName(countries, allowMissingColumns=True)

@@ -83,7 +83,8 @@ WITH observations AS (
 JENSEN_SHANNON_DRIFT_SQL = f"""
 WITH {_MIX}, counts AS (
     SELECT invoice_month, feature, value, count(*) FILTER (NOT is_current) AS r, count(*) FILTER (is_current) AS c
-    FROM mix JOIN (SELECT DISTINCT month AS invoice_month FROM mix WHERE is_current) ON month = invoice_month OR NOT is_current
+    FROM mix JOIN (SELECT DISTINCT month AS invoice_month FROM mix WHERE is_current)
+        ON month = invoice_month OR NOT is_current
     GROUP BY ALL
 ), shares AS (
     SELECT *, (sum(r) OVER tested)::BIGINT AS reference_count, (sum(c) OVER tested)::BIGINT AS current_count,
@@ -98,7 +99,8 @@ GROUP BY invoice_month, feature, reference_count, current_count
 
 CHI_SQUARE_DRIFT_SQL = f"""
 WITH {_MIX}, counts AS (
-    SELECT feature, value, count(*) FILTER (NOT is_current) AS r, count(*) FILTER (is_current) AS c FROM mix GROUP BY ALL
+    SELECT feature, value, count(*) FILTER (NOT is_current) AS r, count(*) FILTER (is_current) AS c
+    FROM mix GROUP BY ALL
 ), tests AS (
     SELECT feature, sum((c - expected) ** 2 / expected) FILTER (r > 0) AS chi, count(*) FILTER (r > 0) - 1 AS dof,
            count(*) FILTER (r = 0) AS unseen_values
@@ -115,7 +117,8 @@ WITH observations AS (
     SELECT model_version AS grp, 'y_prob' AS feature, scored_at >= TIMESTAMP '2011-09-01' AS is_current, y_prob AS value
     FROM prediction_log WHERE y_prob IS NOT NULL
 ), {CURVE_GAPS}
-SELECT grp AS model_version, reference_count, current_count, statistic, {_KS_TAIL} AS p_value, p_value <= 0.05 AS drifted
+SELECT grp AS model_version, reference_count, current_count, statistic, {_KS_TAIL} AS p_value,
+       p_value <= 0.05 AS drifted
 FROM curve_gaps
 """
 
@@ -134,7 +137,8 @@ WITH classes AS (
            z_score ** 2 AS chi, 1 AS dof
     FROM classes GROUP BY model_version, feature HAVING n > 0 AND m > 0
 )
-SELECT model_version, feature, reference_share, current_share, z_score, {_CHI_TAIL} AS p_value, p_value < 0.05 AS drifted
+SELECT model_version, feature, reference_share, current_share, z_score, {_CHI_TAIL} AS p_value,
+       p_value < 0.05 AS drifted
 FROM tests
 """
 

@@ -15,7 +15,7 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue per month and its change from the last month with sales."""
-    return sales.revenue_waterfall(sales.monthly_revenue(sales_summary(spark, data_dir)))
+    return sales.revenue_waterfall(sales.monthly_revenue(sales.monthly_sales(_ledger(spark, data_dir))))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,11 @@ def incremental_rfm_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     return incremental.rfm_with_change_kind(store)
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's cohort, the month of their first line, for joining to other customer tables."""
+    return cohorts.customer_cohorts(read_table(spark, data_dir, "fact_sales"))
+
+
 def customer_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's active months, with their cohort and the months since it."""
     return cohorts.monthly_activity(read_table(spark, data_dir, "fact_sales"))

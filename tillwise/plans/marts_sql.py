@@ -50,10 +50,13 @@ INCREMENTAL_RFM_UPSERT_SQL = f"""
 WITH {ALL_LINES}
 SELECT customer_id, max(invoice_date) AS last_purchase_date, count(DISTINCT invoice_no) AS frequency,
        sum(quantity * unit_price) AS monetary_value,
-       CASE WHEN bool_and(is_fed) THEN 'inserted' WHEN bool_or(is_fed) THEN 'updated' ELSE 'untouched' END AS change_kind
+       CASE WHEN bool_and(is_fed) THEN 'inserted' WHEN bool_or(is_fed) THEN 'updated'
+            ELSE 'untouched' END AS change_kind
 FROM all_lines WHERE quantity > 0 GROUP BY customer_id
 """
 
+CUSTOMER_COHORTS_SQL = f"WITH {ACTIVITY} SELECT * FROM cohorts"
+
 CUSTOMER_MONTHLY_ACTIVITY_SQL = f"WITH {ACTIVITY} SELECT * FROM activity"
 
 COHORT_RETENTION_SQL = f"WITH {_RETENTION} SELECT * FROM cells"

@@ -58,7 +58,9 @@ FROM customer_segments LEFT JOIN names USING (cluster_id)
 CUSTOMER_RULE_PERSONAS_SQL = f"""
 WITH {RFM}, {_ADVICE}
 SELECT *
-FROM (SELECT * EXCLUDE (last_purchase_date), {_RULE_PERSONA} AS persona_name, {_FREQUENCY_BIN} AS frequency_bin FROM rfm)
+FROM (
+    SELECT * EXCLUDE (last_purchase_date), {_RULE_PERSONA} AS persona_name, {_FREQUENCY_BIN} AS frequency_bin FROM rfm
+)
 JOIN advice USING (persona_name)
 """
 

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.jobs.quality import rfm_contract_report
+from tillwise.jobs.quality import QUARANTINED_CUSTOMERS, rfm_contract_report, screen_customers
 from tillwise.operators import expectations as expect
 from tillwise.operators.requests import parse_requests, rejected
-from tillwise.operators.rfm import FEATURES, rfm_base
+from tillwise.operators.rfm import FEATURES, customer_rfm, rfm_base
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.tables import STAR_TABLES, read_table, read_tables
@@ -26,6 +26,14 @@ def rfm_quality_gate(spark: SparkSession, data_dir: str, enforce: bool = False)
     return report
 
 
+def quarantine_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the buyers who are fit for modelling apart from the rest, and return the rest with the check they fail."""
+    store = Store(spark, out_dir)
+    with store.change() as change:
+        screen_customers(change, customer_rfm(read_table(spark, data_dir, "fact_sales")))
+    return store.read(QUARANTINED_CUSTOMERS)
+
+
 def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in each column of each delivery, before it is loaded."""
     feed = read_table(spark, data_dir, "invoice_feed")

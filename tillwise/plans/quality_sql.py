@@ -17,6 +17,17 @@ SELECT *, bool_and(success) OVER () AS suite_success
 FROM (SELECT check_name, {_VERDICT} FROM checked GROUP BY check_name)
 """
 
+QUARANTINE_CUSTOMERS_SQL = f"""
+WITH {RFM}
+SELECT *, CASE
+    WHEN last_purchase_date IS NULL THEN 'last_purchase_date_not_null'
+    WHEN monetary_value IS NULL THEN 'monetary_value_not_null'
+    WHEN frequency < 1 THEN 'frequency_at_least_1'
+    WHEN monetary_value < 0 THEN 'monetary_value_at_least_0'
+END AS failed_check
+FROM rfm WHERE failed_check IS NOT NULL
+"""
+
 EXPECT_NOT_NULL_SQL = f"""
 WITH checked AS (
     UNPIVOT (SELECT delivered_on, COLUMNS(* EXCLUDE (line_id, delivered_on)) IS NULL FROM invoice_feed)
@@ -53,7 +64,8 @@ WITH checked(column_name, value, is_bad) AS (
     SELECT 'customer_id', customer_id::VARCHAR, customer_id NOT IN (SELECT customer_id FROM dim_customers)
     FROM fact_sales
     UNION ALL
-    SELECT 'stock_code', stock_code, if(stock_code IS NULL, NULL, stock_code NOT IN (SELECT stock_code FROM dim_products))
+    SELECT 'stock_code', stock_code,
+           if(stock_code IS NULL, NULL, stock_code NOT IN (SELECT stock_code FROM dim_products))
     FROM fact_sales
 )
 SELECT column_name, {_VERDICT}, count(DISTINCT value) FILTER (is_bad) AS missing_keys FROM checked GROUP BY column_name

@@ -38,6 +38,12 @@ def stream_churn_scoring(
     return answer_requests(stream_table(spark, data_dir, "score_requests"), model, Store(spark, out_dir), every)
 
 
+def replay_score_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Answer all logged requests in one batch, to see what a candidate model would have said before it goes live."""
+    requests = accepted(parse_requests(read_table(spark, data_dir, "score_requests")))
+    return scoring.score(requests, _model(spark, model_dir or data_dir)).drop(*FEATURES)
+
+
 def rule_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged scoring requests by the rule of thumb, as happens when no model is available."""
     requests = accepted(parse_requests(read_table(spark, data_dir, "score_requests")))

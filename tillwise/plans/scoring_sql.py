@@ -3,7 +3,8 @@
 from tillwise.plans.shared_sql import CHURN_SET, REQUESTS, RFM
 
 _VERDICT = """(churn_probability > 0.5)::INT AS churn_prediction,
-    CASE WHEN churn_probability > 0.7 THEN 'High' WHEN churn_probability > 0.4 THEN 'Medium' ELSE 'Low' END AS risk_level"""
+    CASE WHEN churn_probability > 0.7 THEN 'High' WHEN churn_probability > 0.4 THEN 'Medium'
+         ELSE 'Low' END AS risk_level"""
 
 _RULE_PROBABILITY = "if(recency > 60, 0.85, 0.15)::DOUBLE"
 
@@ -14,14 +15,16 @@ _WORTHS = """nodes AS (
 ), branches AS (
     SELECT parent.tree_id, parent.pos, parent.feature_name, parent.threshold, child.pos AS child_pos,
            child.pos = parent.left_pos AS is_left, child.cover / parent.cover AS share
-    FROM nodes parent JOIN nodes child ON child.tree_id = parent.tree_id AND child.pos IN (parent.left_pos, parent.right_pos)
+    FROM nodes parent JOIN nodes child
+        ON child.tree_id = parent.tree_id AND child.pos IN (parent.left_pos, parent.right_pos)
 ), walks AS (
     SELECT cases.*, tree_id, 0::BIGINT AS pos, 1::DOUBLE AS weight FROM cases, churn_trees
     UNION ALL
     SELECT walks.* REPLACE (child_pos AS pos, weight * if(list_contains(known, feature_name), 1, share) AS weight)
     FROM walks JOIN branches ON walks.tree_id = branches.tree_id AND walks.pos = branches.pos
     WHERE NOT list_contains(known, feature_name) OR is_left = (
-        CASE feature_name WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary_value END < threshold
+        CASE feature_name WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary_value END
+        < threshold
     )
 ), worths AS (
     SELECT id, known, sum(weight * leaf_value ORDER BY tree_id, pos) AS worth
@@ -48,14 +51,17 @@ _EFFECTS = f"""{CHURN_SET}, features AS (
     SELECT [a.name, b.name, c.name] AS names, unnest([1, 2, 3]) AS turn
     FROM features a, features b, features c WHERE a.name <> b.name AND c.name NOT IN (a.name, b.name)
 ), steps AS (
-    SELECT names[turn] AS feature, list_sort(names[:turn - 1]) AS without_it, list_sort(names[:turn]) AS with_it FROM orders
+    SELECT names[turn] AS feature, list_sort(names[:turn - 1]) AS without_it, list_sort(names[:turn]) AS with_it
+    FROM orders
 ), cases AS (
     SELECT customer_id AS id, known, recency, frequency, monetary_value
     FROM churn_set, (SELECT without_it AS known FROM steps UNION SELECT with_it FROM steps)
 ), {_WORTHS}, effects AS (
     SELECT more.id, feature, avg(more.worth - fewer.worth) AS effect,
-           min(fewer.worth) FILTER (len(without_it) = 0) AS base_value, min(more.worth) FILTER (len(with_it) = 3) AS log_odds
-    FROM steps JOIN worths more ON more.known = with_it JOIN worths fewer ON fewer.known = without_it AND fewer.id = more.id
+           min(fewer.worth) FILTER (len(without_it) = 0) AS base_value,
+           min(more.worth) FILTER (len(with_it) = 3) AS log_odds
+    FROM steps JOIN worths more ON more.known = with_it
+        JOIN worths fewer ON fewer.known = without_it AND fewer.id = more.id
     GROUP BY ALL
 )"""
 
@@ -66,6 +72,8 @@ WITH RECURSIVE {REQUESTS}, subjects AS (SELECT request_id AS id, * FROM valid_re
 SELECT * EXCLUDE (id, recency, frequency, monetary_value) FROM scores
 """
 
+REPLAY_SCORE_REQUESTS_SQL = STREAM_CHURN_SCORING_SQL
+
 RULE_CHURN_SCORES_SQL = f"""
 WITH {REQUESTS}
 SELECT request_id, customer_id, {_RULE_PROBABILITY} AS churn_probability, {_VERDICT} FROM valid_requests

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.jobs import segmentation
 from tillwise.operators import centres, cluster_quality, kmeans, rfm
 from tillwise.operators.sampling import DEFAULT_SEED
-from tillwise.operators.scaling import AXES, LOGS, Scaling, log_features, principal_axes
+from tillwise.operators.scaling import AXES, LOGS, Scaling, log_features, principal_axes, project
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.summaries import summary_table
@@ -23,15 +23,21 @@ def scaled_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two principal axes of scaled RFM space and the share of the variance along each."""
-    loadings = ("recency_loading", "frequency_loading", "monetary_loading")
+    figures = ("recency_loading", "frequency_loading", "monetary_loading", "explained_share")
     records = [
-        {"component": number, **dict(zip(loadings, axis.loadings, strict=True)), "explained_share": axis.explained_share}
+        dict(zip(figures, (*axis.loadings, axis.explained_share), strict=True), component=number)
         for number, axis in enumerate(principal_axes(_points(spark, data_dir)), start=1)
     ]
-    schema = ", ".join(["component int", *(f"{name} double" for name in (*loadings, "explained_share"))])
+    schema = ", ".join(["component int", *(f"{name} double" for name in figures)])
     return summary_table(spark, records, schema)
 
 
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's place on the two principal axes with their stored segment: the data of the segment scatter plot."""
+    filed = _filed_points(spark, data_dir)
+    return project(filed, principal_axes(filed)).select("customer_id", "cluster_id", "pca1", "pca2")
+
+
 def segment_customers(
     spark: SparkSession,
     data_dir: str,

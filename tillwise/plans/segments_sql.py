@@ -43,10 +43,12 @@ WITH {_POINTS}, mean_distances AS (
            avg(list_distance(one.point, other.point) ** 2) FILTER (one.customer_id <> other.customer_id) AS distance
     FROM members one, members other GROUP BY ALL
 ), fits AS (
-    SELECT customer_id, cluster_id, first(other_id ORDER BY distance, other_id) FILTER (other_id <> cluster_id) AS nearest,
+    SELECT customer_id, cluster_id,
+           first(other_id ORDER BY distance, other_id) FILTER (other_id <> cluster_id) AS nearest,
            min(distance) FILTER (other_id = cluster_id) AS a, min(distance) FILTER (other_id <> cluster_id) AS b
     FROM mean_distances GROUP BY ALL
 )
-SELECT customer_id, cluster_id, nearest AS nearest_other_id, coalesce((b - a) / nullif(greatest(a, b), 0), 0) AS silhouette
+SELECT customer_id, cluster_id, nearest AS nearest_other_id,
+       coalesce((b - a) / nullif(greatest(a, b), 0), 0) AS silhouette
 FROM fits
 """

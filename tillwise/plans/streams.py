@@ -13,7 +13,9 @@ from tillwise.sources.tables import read_table, read_tables, stream_table
 from tillwise.streaming import lines, requests
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load arriving invoice lines into the warehouse, each exactly once.
 
     Returns the appended facts, each flagged if its customer or product was unknown before the stream began.

@@ -20,6 +20,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def children(self) -> list[str]:
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return [f"{self.uri}/{entry.getPath().getName()}" for entry in entries]
+
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def version(self) -> str:
         """A label that changes when files under this path are added or rewritten."""
         content = self._fs.getContentSummary(self._path)

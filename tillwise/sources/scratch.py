@@ -33,7 +33,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, so that a long-running job does not pile them up."""
+    """Remove the scratch tables made inside the block when it ends, so that long jobs do not pile them up."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     token = _scope_folder.set(folder)
     try:

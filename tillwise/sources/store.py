@@ -21,6 +21,9 @@ from tillwise.sources.scratch import shared_folder
 # A keyed table is rewritten whole after this many upserts, which keeps reading it cheap.
 MAX_PENDING_UPSERTS = 16
 
+# When appends leave a table with more folders than this, the smaller half of them is merged into one.
+MAX_APPENDED_FOLDERS = 64
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been delivered or built yet."""
@@ -48,9 +51,15 @@ class Store:
         return self._index["marks"].get(label, default)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table now, oldest first."""
+        """The folders that hold a table now."""
         return self._folders(self._entry(name))
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced tables and abandoned changes, which may be deleted once no job reads or writes here."""
+        in_use = {folder for name in self.names() for folder in self.folders(name)}
+        parents = [SharedPath(self.spark, f"{self.root}/{name}") for name in self.names()]
+        return sorted({child for parent in parents for child in parent.children()} - in_use)
+
     def read(self, name: str) -> DataFrame:
         return self._scan(self._entry(name))
 
@@ -108,7 +117,10 @@ class Change:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, creating it if it is absent."""
-        return self._write(name, rows, self._tables.get(name, {"parts": []}))
+        written = self._write(name, rows, self._tables.get(name, {"parts": []}))
+        if len(self._tables[name]["parts"]) > MAX_APPENDED_FOLDERS:
+            self._merge_small_parts(name)
+        return written
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Insert ``rows``, which hold each ``key`` once, in place of any stored rows with the same key."""
@@ -139,6 +151,13 @@ class Change:
         self.store._index_file(self._version).create_text(json.dumps(self._index, indent=1))
         self.store.version, self.store._index = self._version, self._index
 
+    def _merge_small_parts(self, name: str) -> None:
+        store, entry = self.store, self._tables[name]
+        parts = sorted(entry["parts"], key=lambda part: SharedPath(store.spark, f"{store.root}/{part}").size())
+        half = len(parts) // 2
+        small = store._scan({"parts": parts[:half], "schema": entry["schema"]})
+        self._write(name, small, entry | {"parts": parts[half:]})
+
     def _new_part(self, name: str) -> str:
         return f"{name}/{self._version:06d}-{uuid4().hex[:12]}"
 

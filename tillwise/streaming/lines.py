@@ -15,7 +15,7 @@ from tillwise.operators.ingest import FEED_ORDER, clean_lines, delivery_days, is
 from tillwise.operators.rfm import purchases
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.store import Change, Store
-from tillwise.streaming.sink import follow
+from tillwise.streaming.sink import follow, mirror
 
 LIVE_RFM = "live_rfm"
 MONTHLY_REVENUE = "monthly_revenue"
@@ -26,7 +26,8 @@ DELIVERY_DRIFT = "delivery_drift"
 
 def load_warehouse(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Append every cleaned line as a fact and insert each unseen customer and product once."""
-    follow(clean_lines(feed), store, warehouse.FACTS, partial(warehouse.write_load, arrival_order=FEED_ORDER), every=every)
+    load = partial(warehouse.write_load, arrival_order=FEED_ORDER)
+    follow(clean_lines(feed), store, warehouse.FACTS, load, every=every)
     return store.read(warehouse.FACTS)
 
 
@@ -70,8 +71,7 @@ def keep_monthly_revenue(feed: DataFrame, store: Store, every: str | None = None
         )
         .withColumn("invoice_month", month_label("invoice_month"))
     )
-    follow(totals, store, MONTHLY_REVENUE, lambda change, rows: change.replace(MONTHLY_REVENUE, rows), "complete", every)
-    return store.read(MONTHLY_REVENUE)
+    return mirror(totals, store, MONTHLY_REVENUE, every)
 
 
 def keep_cohort_counts(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:

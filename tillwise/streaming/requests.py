@@ -8,7 +8,7 @@ from tillwise.operators.scoring import score
 from tillwise.operators.trees import TreeEnsemble
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Change, Store
-from tillwise.streaming.sink import follow
+from tillwise.streaming.sink import follow, mirror
 
 RESPONSES = "responses"
 REQUEST_QUARANTINE = "request_quarantine"
@@ -29,6 +29,4 @@ def answer_requests(requests: DataFrame, model: TreeEnsemble, store: Store, ever
 
 def watch_traffic(requests: DataFrame, store: Store, every: str | None = None) -> DataFrame:
     """Keep each day's volume, rejects and feature means current."""
-    days = daily_traffic(parse_requests(requests))
-    follow(days, store, DAILY_TRAFFIC, lambda change, rows: change.replace(DAILY_TRAFFIC, rows), "complete", every)
-    return store.read(DAILY_TRAFFIC)
+    return mirror(daily_traffic(parse_requests(requests)), store, DAILY_TRAFFIC, every)

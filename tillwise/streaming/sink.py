@@ -51,3 +51,9 @@ def follow(
         with store.change() as change:
             write_batch(change, store.spark.createDataFrame([], stream.schema))
             change.mark(last_batch, -1)
+
+
+def mirror(aggregate: DataFrame, store: Store, name: str, every: str | None = None) -> DataFrame:
+    """Keep the table ``name`` equal to a streaming aggregate that has few rows, and return it."""
+    follow(aggregate, store, name, lambda change, rows: change.replace(name, rows), "complete", every)
+    return store.read(name)
