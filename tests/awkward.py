@@ -77,6 +77,7 @@ INVOICE_FEED = [
     (4, "3004", None, "no code", 1, "11/1/2010 9:00", None, 4, "Veld", date(2011, 12, 7)),
     (5, "C3005", "n1", "", -1, "12/7/2011 9:00", 2.0, 51, "", date(2012, 1, 2)),
     (6, None, "A1", "mug", None, "12/7/2011 9:00", 2.0, 3, "Veld", date(2012, 1, 2)),
+    (7, "3006", "A1", "mug", 1, "12/7/2011 9:00", 2.0, 2, "Veld", date.min),
     *(
         (100 + n, f"4{n % 3}", f"N{n % 9}", words, n, raw_date, 0.5 * n, 52 + n % 4, "Veld", date(2012, 1, 3 + n))
         for n, (raw_date, words) in enumerate(zip(_RAW_DATES, cycle(TEXTS)))

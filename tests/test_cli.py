@@ -23,6 +23,13 @@ def test_broken_contract_and_missing_table_fail_with_a_message(spark, awkward_di
     assert "data contract is broken" in caplog.text and "fact_sales was not found" in caplog.text
 
 
+def test_mistakes_are_caught_before_any_work(spark, awkward_dir, tmp_path, out_dir):
+    assert cli.main(["clean_transactions", awkward_dir, "--out-dir", out_dir, "--save", str(tmp_path)]) == 1
+    assert cli.main(["tables", out_dir]) == 1
+    with pytest.raises(ValueError, match="soon"):
+        cli.main(["churn_labels", awkward_dir, "--cutoff", "soon"])
+
+
 @pytest.mark.parametrize("job", cli.entry_points())
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

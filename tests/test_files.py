@@ -8,8 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests import awkward
-from tests.support import assert_rows, at, frame
-from tillwise.sources.files import FILE_FORMATS, read_deliveries, read_files, write_files
+from tests.support import assert_matches_sql, assert_rows, at, frame, write_tables
+from tillwise.plans import ingestion
+from tillwise.plans.ingestion_sql import LOAD_RECORD_SQL
+from tillwise.sources.files import FILE_FORMATS, read_files, write_files
+from tillwise.sources.tables import STAR_TABLES, read_deliveries
 
 
 def without_empty_text(rows):
@@ -37,6 +40,14 @@ def test_any_mix_of_special_characters_reads_back_whole(spark, out_dir, file_for
     assert_rows(read_files(spark, out_dir, file_format, schema), without_empty_text(rows))
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_jobs_take_their_input_in_text_formats_too(spark, awkward_dir, tmp_path, file_format):
+    data_dir = write_tables(tmp_path, {name: awkward.TABLES[name] for name in STAR_TABLES})
+    feed = frame(spark, awkward.INVOICE_FEED, "invoice_feed")
+    write_files(feed, f"{data_dir}/invoice_feed.{file_format}", file_format)
+    assert_matches_sql(ingestion.ingest_pending_deliveries(spark, data_dir), awkward_dir, LOAD_RECORD_SQL)
+
+
 def test_csv_is_understood_by_other_readers(spark, out_dir):
     write_files(frame(spark, enumerate(awkward.TEXTS), "id int, text string").coalesce(1), out_dir, "csv")
     with next(Path(out_dir).glob("*.csv")).open(encoding="utf-8", newline="") as file:

@@ -33,6 +33,8 @@ def test_means_round_halves_to_even(spark):
     members = [(0, int(n == 0), 3 * int(n == 0), 1.015) for n in range(8)]
     schema = "cluster_id bigint, recency bigint, frequency bigint, monetary_value double"
     assert_rows(rounded_means(frame(spark, members[:1], schema)).select("monetary_value"), [(1.02,)])
+    dusty_half = frame(spark, [(0, 1, 1, 189.72500000000002)], schema)
+    assert_rows(rounded_means(dusty_half).select("monetary_value"), [(189.72,)])
     assert_rows(rounded_means(frame(spark, members, schema)).select("recency", "frequency"), [(0.12, 0.38)])
 
 

@@ -1,6 +1,9 @@
 """Streams end up with the batch result, whatever the arrival order, the batch boundaries and the stops."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,6 +60,37 @@ def test_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, store):
     assert_matches_sql(result, data_dir, streams_sql.STREAM_RFM_SQL)
 
 
+def test_file_that_arrives_with_an_old_date_is_not_skipped(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, {"invoice_feed": awkward.INVOICE_FEED[:5]})
+    streams.stream_monthly_revenue(spark, data_dir, out_dir)
+    write_tables(tmp_path, {"invoice_feed": awkward.INVOICE_FEED[5:]})
+    os.utime(max((tmp_path / "invoice_feed.parquet").iterdir()), (1e9, 1e9))
+    result = streams.stream_monthly_revenue(spark, data_dir, out_dir)
+    assert_matches_sql(result, data_dir, streams_sql.STREAM_MONTHLY_REVENUE_SQL)
+
+
+def test_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, {"invoice_feed": awkward.INVOICE_FEED[:5]})
+    write_tables(tmp_path / "incoming", {"invoice_feed": awkward.INVOICE_FEED[5:]})
+
+    def wait_for_commit(version):
+        deadline = time.monotonic() + 60
+        while Store(spark, out_dir).version < version:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(streams.stream_rfm, spark, data_dir, out_dir, every="1 second")
+        try:
+            wait_for_commit(1)
+            next(tmp_path.glob("incoming/*/*.parquet")).rename(tmp_path / "invoice_feed.parquet" / "later.parquet")
+            wait_for_commit(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(Store(spark, out_dir).read(lines.LIVE_RFM), data_dir, streams_sql.STREAM_RFM_SQL)
+
+
 def test_stream_that_starts_before_any_input_has_an_empty_table(spark, tmp_path, out_dir):
     (tmp_path / "invoice_feed.parquet").mkdir()
     assert streams.stream_rfm(spark, str(tmp_path), out_dir).isEmpty()

@@ -23,6 +23,7 @@ from tillwise.plans import (
 )
 from tillwise.session import build_session
 from tillwise.sources.files import FILE_FORMATS, read_files, write_files
+from tillwise.sources.filesystem import SharedPath
 from tillwise.sources.store import MissingTableError, Store
 
 _PLAN_MODULES = (ingestion, quality, marts, segments, personas, churn, scoring, evaluation, drift, streams, reporting)
@@ -71,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             _list_tables(Store(spark, arguments.out_dir), arguments.unused)
         else:
             _run_job(spark, arguments)
-    except (MissingTableError, ContractViolation) as error:
+    except (MissingTableError, FileExistsError, ContractViolation) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -89,6 +90,8 @@ def _options(function: Callable) -> dict[str, dict]:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.save and SharedPath(spark, arguments.save).exists():
+        raise FileExistsError(f"{arguments.save} already exists; give --save a new folder.")
     function = entry_points()[arguments.command]
     result = function(spark, arguments.data_dir, **{name: getattr(arguments, name) for name in _options(function)})
     if arguments.save:
@@ -98,6 +101,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _list_tables(store: Store, unused: bool) -> None:
+    if not store.names():
+        raise MissingTableError(f"No job has stored anything in {store.root}.")
     lines = store.unused_folders() if unused else ["\t".join([name, *store.folders(name)]) for name in store.names()]
     for line in lines:
         print(line)

@@ -1,5 +1,7 @@
 """Invoice dates, months and elapsed days. Times are wall-clock times: the session's time zone plays no role."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ def parse_invoice_date(text: Column) -> Column:
 
 
 def midnight(day: str) -> Column:
-    """The start of an ISO date."""
-    return F.lit(day).cast("timestamp_ntz")
+    """The start of an ISO date. Other text raises ``ValueError`` rather than turning into null."""
+    return F.lit(date.fromisoformat(day).isoformat()).cast("timestamp_ntz")
 
 
 def month_start(time: str) -> Column:

@@ -7,7 +7,6 @@ small enough to broadcast.
 """
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +34,11 @@ def catch_up(store: Store, mart: str, merge: Merge, facts: DataFrame, feed: Data
             merge(change, facts)
 
     label = f"{mart}/deliveries"
-    applied = set(map(date.fromisoformat, store.mark(label, [])))
-    if pending := delivery_days(feed) - applied:
+    applied = store.mark(label, [])
+    if pending := delivery_days(feed, apart_from=applied):
         with store.change() as change:
             merge(change, clean_lines(feed.where(is_delivered_on(pending))))
-            change.mark(label, sorted(day.isoformat() for day in applied | pending))
+            change.mark(label, applied + pending)
 
 
 def merge_rfm(change: Change, lines: DataFrame) -> None:

@@ -6,7 +6,6 @@ Facts and dimensions only ever grow, so a load writes what it adds and never rew
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -94,13 +93,13 @@ def merge_dimension(store: Store, lines: DataFrame, dimension: Dimension) -> Dat
     return stored.withColumn("is_new", F.lit(False)).unionByName(inserted.withColumn("is_new", F.lit(True)))
 
 
-def pending_deliveries(store: Store, feed: DataFrame) -> list[date]:
+def pending_deliveries(store: Store, feed: DataFrame) -> list[str]:
     """The feed's delivery days that are not in the load record, earliest first."""
-    finished = delivery_days(store.read(LOAD_RECORD)) if LOAD_RECORD in store else set()
-    return sorted(delivery_days(feed) - finished)
+    finished = delivery_days(store.read(LOAD_RECORD)) if LOAD_RECORD in store else []
+    return delivery_days(feed, apart_from=finished)
 
 
-def write_deliveries(change: Change, feed: DataFrame, days: Sequence[date]) -> None:
+def write_deliveries(change: Change, feed: DataFrame, days: Sequence[str]) -> None:
     """Load the deliveries of ``days`` in one pass, and add a row for each to the load record."""
     raw = feed.where(is_delivered_on(days))
     load = write_load(change, clean_lines(raw), FEED_ORDER)
@@ -124,7 +123,7 @@ def write_deliveries(change: Change, feed: DataFrame, days: Sequence[date]) -> N
     change.append(LOAD_RECORD, flags.groupBy("delivered_on").agg(*counts))
 
 
-def load_deliveries(store: Store, feed: DataFrame, max_deliveries: int | None = None) -> list[date]:
+def load_deliveries(store: Store, feed: DataFrame, max_deliveries: int | None = None) -> list[str]:
     """Load the earliest pending deliveries, by default all, and return their days.
 
     The load record is committed with the rows it describes, so a run can be stopped and restarted at any point. A

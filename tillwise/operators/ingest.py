@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +54,15 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def delivery_days(rows: DataFrame) -> set[date]:
-    """The distinct ``delivered_on`` days, whose number the calendar bounds."""
-    return {day for (day,) in rows.select("delivered_on").distinct().collect()}
+def delivery_days(rows: DataFrame, apart_from: Iterable[str] = ()) -> list[str]:
+    """The distinct ``delivered_on`` days as ISO dates, earliest first. The calendar bounds their number."""
+    days = rows.select("delivered_on").distinct().select(F.col("delivered_on").cast("string"))
+    return sorted({day for (day,) in days.collect()}.difference(apart_from))
 
 
-def is_delivered_on(days: Iterable[date]) -> Column:
+def is_delivered_on(days: Iterable[str]) -> Column:
     """A filter that reaches the scan, so that the files of other deliveries are skipped."""
-    return F.col("delivered_on").isin(sorted(days))
+    return F.col("delivered_on").isin([F.lit(day).cast("date") for day in days])
 
 
 def unseen_members(

@@ -29,7 +29,9 @@ def segment_means(members: DataFrame, by: Sequence[str] = ("cluster_id",)) -> Da
 
 def rounded_means(members: DataFrame) -> DataFrame:
     """Segment means to two places, halves to even, which is how personas and prompts see them."""
-    return segment_means(members).select("cluster_id", *(F.bround(name, 2).alias(name) for name in FEATURES))
+    # The inner rounding keeps the order of summation from deciding on which side of a half a mean falls.
+    rounded = (F.bround(F.round(name, 9), 2).alias(name) for name in FEATURES)
+    return segment_means(members).select("cluster_id", *rounded)
 
 
 def parse_personas(texts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.text import finite_number, json_string, strict_json_object
+from tillwise.operators.copies import first_sightings
 from tillwise.operators.rfm import FEATURES
 
 # The id is read as a variant to tell "7" from 7. Features are read as text, since both spellings are welcome.
@@ -38,7 +39,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         )
     )
     # Copies of a request are identical. A stream remembers only their ids; a table merges them without sorting.
-    return parsed.dropDuplicates(["request_id"]) if requests.isStreaming else parsed.distinct()
+    return first_sightings(parsed, ["request_id"]) if requests.isStreaming else parsed.distinct()
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ SKETCH_SIZE_LOG2 = 14
 def sales_summary(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale with its customer's country, its product's description and its amount."""
     return (
-        facts.join(customers, "customer_id")
+        facts.drop("country", "description")
+        .join(customers, "customer_id")
         .join(products, "stock_code")
         .select(
             "invoice_no",

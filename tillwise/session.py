@@ -18,4 +18,9 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tillwise").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    # Streams keep a state store per shuffle partition, and Spark's default of 200 swamps a single machine.
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.tables import SCHEMAS
-
 # RFC 4180 as spreadsheets and BI tools expect it: quotes are doubled and a backslash is an ordinary character.
 _CSV_DIALECT = {
     "header": True,
@@ -47,11 +45,6 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: str) ->
     return rows.withColumns({name: F.nullif(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"})
 
 
-def read_deliveries(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """Raw invoice lines as a supplier delivered them, in any of ``FILE_FORMATS``."""
-    return read_files(spark, path, file_format, SCHEMAS["invoice_feed"])
-
-
 def _require_known(file_format: str) -> None:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; use one of {', '.join(FILE_FORMATS)}.")

@@ -49,7 +49,7 @@ class SharedPath:
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self.uri)
+            raise FileExistsError(f"{self.uri} has been created by another job.")
 
 
 class TemporaryFolder(SharedPath):

@@ -1,12 +1,15 @@
 """The input tables and their declared schemas.
 
-A table is the Parquet file or folder ``<data_dir>/<name>.parquet``. Failing that, it is looked for among the results
-stored in ``data_dir``, so the output folder of one job can be the input folder of the next.
+A table is the file or folder ``<data_dir>/<name>.parquet``, ``.csv`` or ``.json``. Failing that, it is looked for among
+the results stored in ``data_dir``, so the output folder of one job can be the input folder of the next.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise.sources.files import read_files
 from tillwise.sources.filesystem import SharedPath
 from tillwise.sources.store import MissingTableError, Store
 
@@ -43,33 +46,21 @@ EXTRACT_TABLES = ("download_ids", "download_features")
 # Result tables that contain an input table's columns under another table name.
 _STORED_AS = {"customer_segments": "customer_clusters", "persona_texts": "cluster_profiles"}
 
-# A backlog is worked off in micro-batches of this size, which also bounds what one hot key can send to a task.
+# A backlog is worked off in micro-batches of this size.
 MICRO_BATCH_BYTES = 4 * 1024**3
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The absolute locations of a table's Parquet files."""
-    path = table_path(data_dir, name)
-    folders = [path] if SharedPath(spark, path).exists() else Store(spark, data_dir).folders(name)
-    return [SharedPath(spark, folder).absolute() for folder in folders]
-
-
-def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A label for the present files of the named tables, by which a job knows input that it has already applied."""
-    return "+".join(f"{name}@{SharedPath(spark, table_path(data_dir, name)).version()}" for name in names)
-
-
 def read_optional_table(spark: SparkSession, data_dir: str, name: str, also: str = "") -> DataFrame | None:
     """A table, or None if it is missing. ``also`` declares more columns, which are null where a table lacks them."""
-    path, schema = table_path(data_dir, name), f"{SCHEMAS[name]}, {also}" if also else SCHEMAS[name]
-    if SharedPath(spark, path).exists():
-        return spark.read.schema(schema).parquet(path)
-    stored = Store(spark, data_dir).read_optional(_STORED_AS.get(name, name))
-    return None if stored is None else stored.to(StructType.fromDDL(schema))
+    schema = f"{SCHEMAS[name]}, {also}" if also else SCHEMAS[name]
+    match _locate(spark, data_dir, name):
+        case files, "parquet":
+            return spark.read.schema(schema).parquet(files.uri)
+        case files, text_format:
+            table = read_files(spark, files.uri, text_format, SCHEMAS[name])
+        case None:
+            table = Store(spark, data_dir).read_optional(_STORED_AS.get(name, name))
+    return None if table is None else table.to(StructType.fromDDL(schema))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,8 +74,36 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFr
     return tuple(read_table(spark, data_dir, name) for name in names)
 
 
+def read_deliveries(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """Raw invoice lines as a supplier delivered them, as CSV, JSON lines or Parquet."""
+    return read_files(spark, path, file_format, SCHEMAS["invoice_feed"])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-    """Follow a table as files are added to it."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).option("maxBytesPerTrigger", batch_bytes)
+    """Follow a Parquet table as files are added to it."""
+    if not _locate(spark, data_dir, name, ["parquet"]):
+        raise MissingTableError(f"{name}.parquet was not found in {data_dir}; create that folder first.")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the plain path of a single file, but follows a pattern to a file or a folder alike.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    # It also skips files dated a week before the newest unless told otherwise, and copied files keep their date.
+    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet")
+
+
+def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The absolute locations of a table's Parquet files."""
+    located = _locate(spark, data_dir, name, ["parquet"])
+    folders = [located[0].uri] if located else Store(spark, data_dir).folders(name)
+    return [SharedPath(spark, folder).absolute() for folder in folders]
+
+
+def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A label for the present files of delivered tables, by which a job knows input that it has seen before."""
+    return "+".join(f"{name}@{_locate(spark, data_dir, name)[0].version()}" for name in names)
+
+
+def _locate(
+    spark: SparkSession, data_dir: str, name: str, formats: Sequence[str] = ("parquet", "csv", "json")
+) -> tuple[SharedPath, str] | None:
+    """The files of a table and their format."""
+    candidates = ((SharedPath(spark, f"{data_dir.rstrip('/')}/{name}.{kind}"), kind) for kind in formats)
+    return next(((files, kind) for files, kind in candidates if files.exists()), None)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_label, month_start
 from tillwise.functions.measures import line_amount, total
 from tillwise.jobs import incremental, warehouse
+from tillwise.operators.copies import first_sightings
 from tillwise.operators.drift import DEFAULT_POLICY, DriftPolicy
 from tillwise.operators.drift_series import distribution_curve, histogram, wasserstein_by_period
 from tillwise.operators.ingest import FEED_ORDER, clean_lines, delivery_days, is_delivered_on
@@ -39,9 +40,9 @@ def keep_rfm(feed: DataFrame, store: Store, every: str | None = None) -> DataFra
     """
     lines = purchases(clean_lines(feed))
     spending = lines.select("customer_id", "invoice_date", line_amount().alias("amount"))
-    first_sightings = lines.select("customer_id", "invoice_no").dropna().dropDuplicates()
+    invoices = lines.select("customer_id", "invoice_no").dropna()
     changed_customers = (
-        spending.unionByName(first_sightings, allowMissingColumns=True)
+        spending.unionByName(first_sightings(invoices, invoices.columns), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
             F.max("invoice_date").alias("last_purchase_date"),
