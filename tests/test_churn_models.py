@@ -5,10 +5,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import add_file, assert_rows, frame, pairwise_auc, rows_of, run_sql, write_tables
+from tillwise.jobs.churn import train
 from tillwise.jobs.run_log import MODEL_RUNS
 from tillwise.operators import boosting
 from tillwise.operators.boosting import Setting, TrainingSet
@@ -66,6 +69,22 @@ def test_merging_customers_into_cells_does_not_change_the_model(spark):
     assert_rows(score(labelled, first), rows_of(score(labelled, second)))
 
 
+def test_stored_trees_give_the_probabilities_of_the_fitted_model(spark, store, monkeypatch):
+    fits, mllib_fit = [], GBTClassifier.fit
+
+    def recording_fit(classifier, cells):
+        fits.append((mllib_fit(classifier, cells), cells))
+        return fits[-1][0]
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
+    with store.change() as change:
+        train(change, planted(spark, 500, seed=8), QUICK)
+    ((original, cells),) = fits
+    compared = score(original.transform(cells), TreeEnsemble.from_table(store.read("churn_trees")))
+    error = F.abs(vector_to_array("probability")[1] - F.col("churn_probability"))
+    assert compared.agg(F.max(error)).first()[0] < 1e-12
+
+
 def test_covers_count_the_customers_that_the_raw_thresholds_send_to_each_node(spark):
     labelled = planted(spark, 500, seed=4)
 

@@ -12,7 +12,7 @@ from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
 from tillwise.plans import ingestion, quality, scoring, scoring_sql, streams, streams_sql
 from tillwise.sources.store import Change, Store
-from tillwise.sources.tables import stream_table
+from tillwise.sources.tables import STAR_TABLES, stream_table
 from tillwise.streaming import lines
 from tillwise.streaming.requests import REQUEST_QUARANTINE
 
@@ -98,10 +98,12 @@ def test_stream_that_starts_before_any_input_has_an_empty_table(spark, tmp_path,
     assert_matches_sql(streams.stream_rfm(spark, data_dir, out_dir), data_dir, streams_sql.STREAM_RFM_SQL)
 
 
-def test_streamed_load_builds_the_same_dimensions_as_a_batch(spark, awkward_dir, out_dir):
-    streams.stream_ingest(spark, awkward_dir, out_dir)
-    for name, merge in (("dim_customers", ingestion.load_dim_customers), ("dim_products", ingestion.load_dim_products)):
-        assert_rows(Store(spark, out_dir).read(name), rows_of(merge(spark, awkward_dir).drop("is_new")))
+def test_streamed_load_builds_the_same_warehouse_as_a_batch(spark, awkward_dir, tmp_path):
+    streamed, batched = str(tmp_path / "streamed"), str(tmp_path / "batched")
+    streams.stream_ingest(spark, awkward_dir, streamed)
+    ingestion.ingest_pending_deliveries(spark, awkward_dir, batched)
+    for name in STAR_TABLES:
+        assert_rows(Store(spark, streamed).read(name), rows_of(Store(spark, batched).read(name)))
 
 
 def test_scoring_stream_quarantines_each_bad_request_once(spark, awkward_dir, out_dir):

@@ -1,6 +1,7 @@
 """Loads and incremental marts are all-or-nothing and safe to repeat."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PySparkException
@@ -96,6 +97,21 @@ def test_growing_feed_is_applied_only_once(spark, tmp_path, out_dir):
     assert_rows(mart.drop("change_kind"), rows_of(rfm_base(lines)))
 
 
+def test_lines_added_to_a_finished_delivery_are_reported(spark, tmp_path, out_dir, caplog):
+    data_dir = write_tables(tmp_path, awkward.TABLES)
+    ingestion.ingest_pending_deliveries(spark, data_dir, out_dir)
+    write_tables(tmp_path, {"invoice_feed": [(999, *awkward.INVOICE_FEED[0][1:])]})
+    ingestion.ingest_pending_deliveries(spark, data_dir, out_dir)
+    assert "['2011-12-06'] have gained lines" in caplog.text
+
+
+def test_rebuilt_facts_lie_in_files_of_separate_time_spans(spark, small_dir, out_dir, many_slices):
+    ingestion.ingest_warehouse(spark, small_dir, out_dir)
+    files = Store(spark, out_dir).read(warehouse.FACTS).groupBy("_metadata.file_name")
+    spans = sorted(rows_of(files.agg(F.min("invoice_date"), F.max("invoice_date")).dropna()))
+    assert len(spans) > 1 and all(earlier[2] <= later[1] for earlier, later in pairwise(spans))
+
+
 def test_rfm_upsert_writes_only_the_customers_of_the_delivery(spark, awkward_dir, out_dir):
     mart = marts.incremental_rfm_upsert(spark, awkward_dir, out_dir)
     assert_matches_sql(mart, awkward_dir, INCREMENTAL_RFM_UPSERT_SQL)

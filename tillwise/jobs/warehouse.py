@@ -1,6 +1,6 @@
 """Loading the star-schema warehouse and publishing its marts.
 
-Facts and dimensions only ever grow, so a load writes what it adds and never rewrites what is stored.
+Facts and dimensions only ever grow, so a load writes just the rows that it adds.
 """
 
 import logging
@@ -80,6 +80,10 @@ def write_load(change: Change, lines: DataFrame, arrival_order: Sequence[str], r
         return write(dimension.table, unseen_members(staged, dimension, arrival_order, stored))
 
     facts = staged.select(F.col(arrival_order[-1]).alias("line_id"), *FACT_COLUMNS)
+    if rebuild:
+        # Deliveries come in time order by themselves. Giving a whole history that order lets date filters skip files,
+        # and keeps an invoice's lines together, so that later jobs can combine them before they shuffle.
+        facts = facts.repartitionByRange("invoice_date", "line_id").sortWithinPartitions("invoice_date", "line_id")
     writes = [partial(insert_unseen, CUSTOMERS), partial(insert_unseen, PRODUCTS), partial(write, FACTS, facts)]
     new_customers, new_products, _ = concurrently(staged.sparkSession, writes)
     return Load(staged, new_customers, new_products)
@@ -129,6 +133,8 @@ def load_deliveries(store: Store, feed: DataFrame, max_deliveries: int | None =
     The load record is committed with the rows it describes, so a run can be stopped and restarted at any point. A
     delivery must be complete when it is picked up; for lines that trickle in, use the streaming load.
     """
+    if LOAD_RECORD in store and (grown := _grown_deliveries(store, feed)):
+        log.warning("Deliveries %s have gained lines since they were loaded; those lines are not loaded.", grown)
     days = pending_deliveries(store, feed)[:max_deliveries]
     if days or LOAD_RECORD not in store:
         with store.change() as change:
@@ -143,3 +149,8 @@ def publish_marts(store: Store) -> None:
     sales_summary(facts, customers, products).createOrReplaceTempView(SALES_VIEW)
     rfm_base(facts).createOrReplaceTempView(RFM_VIEW)
     cohort_counts(facts).createOrReplaceTempView(COHORT_VIEW)
+
+
+def _grown_deliveries(store: Store, feed: DataFrame) -> list[str]:
+    compared = feed.groupBy("delivered_on").count().join(store.read(LOAD_RECORD), "delivered_on")
+    return delivery_days(compared.where(F.col("count") > F.col("lines_read")))

@@ -73,7 +73,8 @@ class TrainingSet:
             .groupBy(*cell)
             .agg(F.count("*").alias("customers"), *(F.min(feature).alias(feature) for feature in FEATURES))
         )
-        # A fixed order fixes the order of summation, so the same customers always give the same model.
+        # The cells fit one small file, as MAX_BINS bounds them. Its fixed order fixes the order of summation, so the
+        # same customers always give the same model.
         return cls(materialize(cells.repartition(1).sortWithinPartitions(*cell)), edges)
 
 

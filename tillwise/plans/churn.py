@@ -3,12 +3,14 @@
 A customer has churned if they bought before the cutoff and never from it on. Their features come from before it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.jobs import churn
-from tillwise.operators import rfm, sampling
-from tillwise.operators.boosting import LABEL, SHALLOW_SETTING, STANDARD_SETTING, TrainingSet, fit_trees
+from tillwise.operators import boosting, rfm, sampling
+from tillwise.operators.boosting import LABEL, SEARCH_GRID, SHALLOW_SETTING, STANDARD_SETTING, Setting
 from tillwise.operators.rfm import DEFAULT_CUTOFF
 from tillwise.operators.sampling import DEFAULT_SEED
 from tillwise.operators.scoring import churn_probability, explain, score
@@ -61,22 +63,30 @@ def train_churn_model(
 
 
 def tune_churn_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    grid: Sequence[Setting] = SEARCH_GRID,
 ) -> DataFrame:
-    """Cross-validate twelve boosted-tree settings on the training customers, then refit and save the best."""
+    """Cross-validate a grid of boosted-tree settings on the training customers, then refit and save the best."""
     training = churn.hold_out(churn_labels(spark, data_dir, cutoff)).where(F.col("side") == "train")
     store = Store(spark, out_dir)
     with store.change() as change:
-        churn.train(change, training, churn.tune(change, training))
+        churn.train(change, training, churn.tune(change, training, grid))
     return store.read(churn.CHURN_TUNING)
 
 
 def churn_training_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    grid: Sequence[Setting] = SEARCH_GRID,
 ) -> DataFrame:
     """Tune, fit and save the churn model, store its evaluation on held-out customers, and score the churn set."""
     with Store(spark, out_dir).change() as change:
-        return churn.training_run(change, churn_labels(spark, data_dir, cutoff))
+        return churn.training_run(change, churn_labels(spark, data_dir, cutoff), grid)
 
 
 def churn_out_of_time_validation(
@@ -97,4 +107,4 @@ def explain_trained_model(spark: SparkSession, data_dir: str, cutoff: str = DEFA
 
 
 def _shallow_model(labelled: DataFrame) -> TreeEnsemble:
-    return TreeEnsemble.from_table(fit_trees(TrainingSet.of(labelled), SHALLOW_SETTING))
+    return TreeEnsemble.from_table(boosting.fit_trees(boosting.TrainingSet.of(labelled), SHALLOW_SETTING))

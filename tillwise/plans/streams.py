@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.jobs.warehouse import adopt_history
 from tillwise.sources.store import Store
-from tillwise.sources.tables import read_table, read_tables, stream_table
+from tillwise.sources.tables import STAR_TABLES, read_optional_table, read_table, read_tables, stream_table
 from tillwise.streaming import lines, requests
 
 
@@ -18,11 +18,13 @@ def stream_ingest(
 ) -> DataFrame:
     """Load arriving invoice lines into the warehouse, each exactly once.
 
-    Returns the appended facts, each flagged if its customer or product was unknown before the stream began.
+    Returns the appended facts, each flagged if its customer or product was unknown before the stream began. A feed
+    should be loaded either by this stream or by the batch loads, which keep a separate record.
     """
     dimensions = ("dim_customers", "dim_products")
     customers, products = read_tables(spark, data_dir, *dimensions)
-    store = adopt_history(Store(spark, out_dir), data_dir, dimensions)
+    has_facts = read_optional_table(spark, data_dir, "fact_sales") is not None
+    store = adopt_history(Store(spark, out_dir), data_dir, STAR_TABLES if has_facts else dimensions)
     facts = lines.load_warehouse(stream_table(spark, data_dir, "invoice_feed"), store, every)
     return (
         facts.join(customers.select("customer_id", F.lit(False).alias("new_customer")), "customer_id", "left")

@@ -66,6 +66,10 @@ class Store:
     def read_optional(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self else None
 
+    def read_additions(self, name: str) -> DataFrame:
+        """The rows of a table that were written here, without any that it adopted."""
+        return self._scan(self._entry(name) | {"adopted": []})
+
     def change(self) -> "Change":
         return Change(self)
 

@@ -26,10 +26,10 @@ DELIVERY_DRIFT = "delivery_drift"
 
 
 def load_warehouse(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
-    """Append every cleaned line as a fact and insert each unseen customer and product once."""
+    """Append every cleaned line as a fact and insert each unseen customer and product once; returns those facts."""
     load = partial(warehouse.write_load, arrival_order=FEED_ORDER)
     follow(clean_lines(feed), store, warehouse.FACTS, load, every=every)
-    return store.read(warehouse.FACTS)
+    return store.read_additions(warehouse.FACTS)
 
 
 def keep_rfm(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
