@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of, run_sql
 from tillwise.operators import evaluation, sales
+from tillwise.operators.quantiles import sketched_quantiles
 from tillwise.plans import drift, marts
 from tillwise.plans.evaluation import approx_gains_curve
 
@@ -72,6 +73,14 @@ def test_monthly_kpis(spark, request, tables):
         assert estimate[2:] == pytest.approx(exact[2:], rel=0.05)
 
 
+def test_merged_quantile_sketches_keep_their_accuracy(spark):
+    count, shares = 1_000_000, [0.001, 0.25, 0.5, 0.999]
+    rows = spark.range(count, numPartitions=12).selectExpr("'all' AS group", "double(id) AS value")
+    _, value_count, quantiles = sketched_quantiles(rows, "value", ["group"], shares).first()
+    assert value_count == count
+    assert [quantile / count for quantile in quantiles] == pytest.approx(shares, abs=0.002)
+
+
 def test_repeating_lines_changes_no_distinct_estimate(spark):
     facts = spark.range(90_000, numPartitions=3).select(
         F.col("id").alias("customer_id"),

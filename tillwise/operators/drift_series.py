@@ -21,11 +21,10 @@ from tillwise.operators.drift import (
     jensen_shannon_distance,
 )
 from tillwise.operators.ordering import running_totals
+from tillwise.operators.quantiles import sketched_quantiles
 from tillwise.sources.scratch import materialize
 
-# A KLL sketch of this size (Karnin, Lang and Liberty 2016) misplaces a value by under 0.001 in rank, with 99%
-# confidence, and reading this many quantiles from it adds 0.0005. The gap between two curves is thus within 0.003.
-SKETCH_SIZE = 4000
+# This many quantiles trace a distribution curve to 0.0015, sketch error included, and the gap between two to 0.003.
 SKETCH_QUANTILES = 1000
 
 
@@ -115,27 +114,24 @@ def approx_ks_by_period(rows: DataFrame, features: Sequence[str], period: str, m
     One scan builds a fixed-size quantile sketch per feature and period; no rows are sorted or shuffled. Features
     listed in ``money`` are compared as settled amounts. Rounding keeps order, so only the quantiles need it.
     """
-    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / SKETCH_QUANTILES}D' for step in range(SKETCH_QUANTILES))})")
-    quantiles = F.transform(
-        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", SKETCH_SIZE), shares),
-        lambda value: F.when(F.col("feature").isin(list(money)), settled(value)).otherwise(value),
-    )
+    values = feature_values(rows.where(F.isnotnull(period)), features, [period])
+    shares = [(step + 0.5) / SKETCH_QUANTILES for step in range(SKETCH_QUANTILES)]
+    quantile = F.when(F.col("feature").isin(list(money)), settled("quantile")).otherwise(F.col("quantile"))
     in_order = Window.partitionBy("feature").orderBy(period)
     pair = ["feature", period, "previous", "reference_count", "current_count"]
     lead = F.sum(F.when(F.col("position") < SKETCH_QUANTILES, 1).otherwise(-1))
     return (
-        feature_values(rows.where(F.isnotnull(period)), features, [period])
-        .groupBy("feature", period)
-        .agg(F.count("*").alias("current_count"), quantiles.alias("sketch"))
+        sketched_quantiles(values, "value", ["feature", period], shares)
+        .withColumnRenamed("value_count", "current_count")
         .withColumns(
             {
                 "previous": F.lag(period).over(in_order),
                 "reference_count": F.lag("current_count").over(in_order),
-                "both_sketches": F.concat(F.lag("sketch").over(in_order), "sketch"),
+                "both_sketches": F.concat(F.lag("quantiles").over(in_order), "quantiles"),
             }
         )
         .select(*pair, F.posexplode("both_sketches").alias("position", "quantile"))
-        .withColumn("lead", lead.over(Window.partitionBy("feature", period).orderBy("quantile")))
+        .withColumn("lead", lead.over(Window.partitionBy("feature", period).orderBy(quantile)))
         .groupBy(*pair)
         .agg((F.max(F.abs("lead")) / SKETCH_QUANTILES).alias("statistic"))
     )

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tillwise.functions.measures import ratio
 from tillwise.functions.rules import predicted_class, risk_level
 from tillwise.operators.ordering import running_totals
+from tillwise.operators.quantiles import sketched_quantiles
 from tillwise.sources.scratch import materialize
 
 CLASSES = (0, 1)
 SCORES = ("precision_score", "recall_score", "f1_score")
 
-# The approximate gains curve cuts the churners' scores into 2^8 equal shares, which bounds its error by 0.005.
+# The approximate gains curve cuts the churners' scores into 2^8 equal shares, which keeps its error near 0.005 or less.
 GAINS_BANDS_LOG2 = 8
-GAINS_SKETCH_ACCURACY = 2000
 
 
 def judged(predictions: DataFrame) -> DataFrame:
@@ -157,8 +157,8 @@ def _with_score_band(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``band``, which rises with the score: odd for a score that is a quantile of the churners', even between."""
     band_count = 2**GAINS_BANDS_LOG2
     shares = [step / band_count for step in range(1, band_count)]
-    quantiles = F.percentile_approx("y_prob", shares, GAINS_SKETCH_ACCURACY).alias("edges")
-    edges = materialize(rows.where(F.col("y_true") == 1).groupBy(*by).agg(quantiles))
+    sketched = sketched_quantiles(rows.where(F.col("y_true") == 1), "y_prob", by, shares)
+    edges = materialize(sketched.select(*by, F.col("quantiles").alias("edges")))
 
     below = F.col("edges_below")
     searched = rows.join(edges, list(by)).withColumn("edges_below", F.lit(0))

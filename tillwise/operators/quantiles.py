@@ -1,29 +1,47 @@
-"""The spread of features within groups, which their means hide."""
+"""Approximate quantiles within groups of any size, from mergeable sketches."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.drift import feature_values
 
+# A KLL sketch of this size (Karnin, Lang and Liberty 2016) is exact up to as many values. Beyond that it misplaces a
+# value by under 0.001 of the rows in rank, with 99% confidence.
+SKETCH_SIZE = 4000
+
+# Every task that scans part of a group sends a sketch of it. These are merged on this many tasks before they meet.
+MERGE_SHARDS = 256
+
+
+def merge_shard() -> Column:
+    return (F.spark_partition_id() % MERGE_SHARDS).alias("merge_shard")
+
+
+def sketched_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per group, the exact ``value_count`` and a list of ``quantiles``: an observed value near each of ``shares``."""
+    ranks = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
+    return (
+        rows.where(F.isnotnull(value))
+        .groupBy(*by, merge_shard())
+        .agg(F.count("*").alias("values"), F.kll_sketch_agg_double(value, SKETCH_SIZE).alias("sketch"))
+        .groupBy(*by)
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), ranks).alias("quantiles"),
+        )
+    )
+
 
 def approx_quantiles(
-    rows: DataFrame,
-    features: Sequence[str],
-    by: Sequence[str],
-    percent_points: Sequence[int] = (5, 25, 50, 75, 95),
-    accuracy: int = 1000,
+    rows: DataFrame, features: Sequence[str], by: Sequence[str], percent_points: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
-    """One observed value per group, feature and percent point, off by at most ``1 / accuracy`` of the rows in rank.
-
-    Only fixed-size sketches are shuffled, however large a group is.
-    """
-    estimates = F.percentile_approx("value", [point / 100 for point in percent_points], accuracy)
+    """The spread that means hide: an ``estimate`` for each group, feature and percent point."""
+    shares = [point / 100 for point in percent_points]
+    estimates = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "quantiles"))
     return (
-        feature_values(rows, features, by)
-        .groupBy(*by, "feature")
-        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percent_points)), estimates).alias("at"))
-        .select(*by, "feature", "value_count", F.explode("at").alias("percent_point", "estimate"))
+        sketched_quantiles(feature_values(rows, features, by), "value", [*by, "feature"], shares)
+        .select("*", estimates.alias("percent_point", "estimate"))
         .select(*by, "feature", "percent_point", "value_count", "estimate")
     )

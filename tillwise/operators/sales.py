@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_label, month_start
 from tillwise.functions.measures import is_purchase, line_amount, total
+from tillwise.operators.quantiles import merge_shard
 
 # Distinct-count sketches keep 2^14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -141,12 +142,17 @@ def approx_monthly_kpis(facts: DataFrame) -> DataFrame:
         F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), SKETCH_SIZE_LOG2).alias(name)
         for name, column in counted.items()
     ]
-    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_LOG2)).alias(name) for name in counted]
+    merged = [
+        F.coalesce(F.sum("line_count"), F.lit(0)).alias("line_count"),
+        *(F.theta_union_agg(name, SKETCH_SIZE_LOG2).alias(name) for name in counted),
+    ]
     monthly = (
         facts.where(is_purchase() & F.col("invoice_date").isNotNull())
-        .groupBy(month_start("invoice_date").alias("month"))
-        .agg(F.count("*").alias("lines"), *sketches)
+        .groupBy(month_start("invoice_date").alias("month"), merge_shard())
+        .agg(F.count("*").alias("line_count"), *sketches)
+        .groupBy(month_label("month").alias("invoice_month"))
+        .agg(*merged)
+    )
+    return monthly.unionByName(monthly.agg(F.lit("all").alias("invoice_month"), *merged)).withColumns(
+        {name: F.theta_sketch_estimate(name) for name in counted}
     )
-    figures = [F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count"), *estimates]
-    by_month = monthly.groupBy(month_label("month").alias("invoice_month")).agg(*figures)
-    return by_month.unionByName(monthly.agg(F.lit("all").alias("invoice_month"), *figures))
