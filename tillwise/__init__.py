@@ -3,3 +3,10 @@
 ``plans`` holds the ready-to-run entry points. They are assembled from ``operators`` (DataFrame in, DataFrame out),
 ``functions`` (column expressions), ``jobs`` and ``streaming`` (work that stores results) and ``sources`` (I/O).
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside tasks travel with them, so executors need no copy of it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
