@@ -24,7 +24,8 @@ def test_no_window_is_missed_among_tied_hashes(spark, configure, max_broadcast_b
     items += [items[0], (None, "A, " * 10)]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     rows = find_contamination(documents(spark, texts), benchmark, max_broadcast_bytes=max_broadcast_bytes).collect()
-    assert {row.doc_id: (row.n_words, row.n_hit, row.leaked_items) for row in rows} == leaks(dict(enumerate(texts)), items)
+    found = {row.doc_id: (row.n_words, row.n_hit, row.leaked_items) for row in rows}
+    assert found == leaks(dict(enumerate(texts)), items)
 
 
 def test_hits_extend_to_the_whole_shared_span_and_need_ten_words(spark):

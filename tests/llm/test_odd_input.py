@@ -36,6 +36,10 @@ def contamination(docs):
     return find_contamination(docs, docs.sparkSession.createDataFrame([(1, LONG[-200:])], "item_id int, text string"))
 
 
+def tokens(docs):
+    return encode_texts(docs, load_processor(PIECE_MODEL))
+
+
 def main_text(docs):
     return extract_main_text(docs.withColumns({"html": F.col("text"), "url": F.col("source")}))
 
@@ -46,7 +50,7 @@ CASES = {
     "secrets": (lambda docs: scan_secrets(docs, "doc_id", "source"), "secrets", len, [0] * 8 + [1]),
     "licenses": (scan_licenses, "licenses", len, [0] * 8 + [1]),
     "main_text": (main_text, "text", bool, [False, False, True, True, True, True, False, True, True]),
-    "tokens": (lambda docs: encode_texts(docs, load_processor(PIECE_MODEL)), "n_tokens", bool, [False] * 2 + [True] * 7),
+    "tokens": (tokens, "n_tokens", bool, [False] * 2 + [True] * 7),
     "passages": (remove_repeated_passages, "n_repeated_words", int, [0, 0, 0, 0, 60, 0, 0, 0, 0]),
     "near_duplicates": (cluster_near_duplicates, "component_id", str, [*"1233355", "None", "6"]),
     "contamination": (contamination, "n_hit", bool, [False] * 8 + [True]),

@@ -7,7 +7,7 @@ from tillwise.llm.passages import remove_repeated_passages, wide_nodes
 
 
 def test_compact_windows_hold_each_long_subsequence_once_under_its_min_hash():
-    tokens = Ragged.of_sizes(mix(np.random.default_rng(0).integers(1, 40, 300).astype(np.uint64)), np.array([200, 0, 100]))
+    tokens = Ragged.of_sizes(mix(np.random.default_rng(0).integers(1, 40, 300, np.uint64)), np.array([200, 0, 100]))
     seen = []
     for left, centre, right in zip(*wide_nodes(tokens, np.uint64(1), 12), strict=True):
         for start in range(max(left, centre - 11), min(centre, right - 12) + 1):
@@ -41,7 +41,8 @@ def test_near_copies_go_and_short_quotations_stay(spark, many_slices):
 
 def test_a_repeat_is_found_although_every_phrase_of_it_occurs_earlier(spark):
     passage = prose("passage", 50)
-    decoys = [f"{prose(n, 60)} {' '.join(run)} {prose(-n - 1, 60)}" for n, run in enumerate(runs(passage.split(), 5) * 6)]
+    phrases = [" ".join(run) for run in runs(passage.split(), 5)] * 6
+    decoys = [f"{prose(n, 60)} {phrase} {prose(-n - 1, 60)}" for n, phrase in enumerate(phrases)]
     texts = [*decoys, f"one {passage} two", f"three {passage} four"]
     rows = remove_repeated_passages(documents(spark, texts)).where("n_repeated_words > 0").collect()
     assert [(row.doc_id, row.deduplicated_text) for row in rows] == [(len(texts) - 1, "three four")]

@@ -46,8 +46,9 @@ def test_furniture_goes_although_it_differs_on_every_page(spark):
         return (
             f"<div class='page has-sidebar'><header><h1>{noise}</h1></header><div id=cookieNotice>{noise}</div>"
             f"<main><article><header><h1>Title {number}</h1></header><p>{prose(number, 200)}</p>"
-            f"<div class='ad-slot'>{noise}</div><ul><li><a href=/x>{noise}</a></ul><ul class=steps><li>Step {number}</ul>"
-            f"</article><section id=comments><article><p>{noise}</article></section></main>"
+            f"<div class='ad-slot'>{noise}</div><ul><li><a href=/x>{noise}</a></ul>"
+            f"<ul class=steps><li>Step {number}</ul></article>"
+            f"<section id=comments><article><p>{noise}</article></section></main>"
             f"<div>{noise}</div><form>{noise}</form></div>"
         )
 

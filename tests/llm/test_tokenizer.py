@@ -12,7 +12,7 @@ def unigram_model(scores):
     """A model file with these pieces, written out by hand as a protocol buffer."""
 
     def entry(piece, score, kind):
-        body = bytes([10, len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        body = bytes([10, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 21, score, 24, kind)
         return bytes([10, len(body)]) + body
 
     pieces = [entry("<unk>", 0, 2), *(entry(piece, score, 1) for piece, score in scores.items())]
@@ -30,7 +30,8 @@ def test_ids_equal_those_of_sentencepiece_and_decode_to_the_text(spark, corpus_d
 def test_pieces_written_together_ties_and_long_words(spark, processor):
     draw = random.Random(2)
     glued = [processor.decode(draw.choices(range(259, len(processor)), k=30)).replace(" ", "") for _ in range(300)]
-    texts = [*glued, *(" " * count + "x" for count in range(40)), "a" * 3001, "=" * 777, "𝔘\U0010ffff中文", "a▁b"]
+    indented = [" " * count + "x" for count in range(40)]
+    texts = [*glued, *indented, "a" * 3001, "=" * 777, "𝔘\U0010ffff中文", "a▁b"]
     rows = encode_texts(documents(spark, texts), processor).collect()
     assert [row.token_ids for row in rows] == processor.encode(texts)
     assert [row.text for row in rows if not row.is_lossless] == ["a▁b"]
@@ -38,7 +39,8 @@ def test_pieces_written_together_ties_and_long_words(spark, processor):
 
 def test_a_unigram_model_gets_its_likeliest_path(spark):
     draw = random.Random(3)
-    pieces = {"▁", *"abc", *(draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60))}
+    longer = [draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60)]
+    pieces = {*"▁abc", *longer}
     unigram = unigram_model({piece: -draw.uniform(1, 12) for piece in sorted(pieces)})
     texts = ["".join(draw.choices("aabbcc  ?é", k=40)) for _ in range(200)]
 

@@ -6,6 +6,7 @@ looked up. Each hit is then extended to the window around it, which is compared
 functions are used.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -93,11 +94,12 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int)
     is_whole = length == window_words
     short_gram = F.pow(2, F.length(F.bin(F.least(length, F.lit(gram_words)))) - 1).cast("int")
     grams = _grams(F.col("window"), F.col("gram"), F.col("reach"))
+    windows = _for_each(F.size(words) - length + 1, lambda at: F.slice(words, at + 1, length))
     return (
         benchmark.select("item_id", _words().alias("words"))
         .withColumn("length", F.least(F.size(words), F.lit(window_words)))
         .where(length > 0)
-        .withColumn("window", F.explode(_for_each(F.size(words) - length + 1, lambda at: F.slice(words, at + 1, length))))
+        .withColumn("window", F.explode(windows))
         .withColumn("gram", F.when(is_whole, gram_words).otherwise(short_gram))
         .withColumn("reach", F.when(is_whole, window_words - gram_words + 1).otherwise(1))
         .withColumn("chosen", F.array_min(grams))
@@ -148,7 +150,7 @@ def _unpack(position_name: str) -> list[Column]:
     ]
 
 
-def _for_each(count: Column, element) -> Column:
+def _for_each(count: Column, element: Callable[[Column], Column]) -> Column:
     """The list of ``element(0)`` to ``element(count - 1)``, which is empty unless ``count`` is positive."""
     return F.transform(F.array_repeat(F.lit(0), count), lambda _, at: element(at))
 

@@ -37,7 +37,7 @@ SIGNATURES: dict[Priority, dict[str, tuple[str, ...]]] = {
             r"permission is hereby granted free of charge to any person obtaining a copy of this software",
             r"the above copyright notice and this permission notice shall be included in all copies",
         ),
-        "isc": (r"permission to use copy modify and (or )?distribute this software for any purpose with or without fee",),
+        "isc": (r"permission to use copy modify and (or )?distribute this software for any purpose with or without",),
         "hpnd": (r"permission to use copy modify and distribute this software and its documentation for any purpose",),
         "bsd": (
             r"redistribution and use in source and binary forms with or without modification are permitted",
@@ -146,7 +146,11 @@ SIGNATURES: dict[Priority, dict[str, tuple[str, ...]]] = {
             r"attribution pas d utilisation commerciale",
             r"atribución no ?comercial",
         ),
-        "cc-by-nd": (r"cc by nd", r"attribution no ?deriv(s|atives|ative works)", r"creativecommons org licenses by nd"),
+        "cc-by-nd": (
+            r"cc by nd",
+            r"attribution no ?deriv(s|atives|ative works)",
+            r"creativecommons org licenses by nd",
+        ),
         "cc0-1.0": (r"cc0", r"creative commons zero", r"creativecommons org publicdomain zero"),
         "odbl-1.0": (r"open database licen[sc]e", r"odbl"),
         "odc-by-1.0": (r"open data commons attribution", r"odc by"),

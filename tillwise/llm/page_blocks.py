@@ -51,7 +51,7 @@ class Element:
 
 @dataclass
 class Block:
-    """A run of text directly inside ``element``, and how many of its characters are links."""
+    """A run of text directly inside ``element``, and how many of its characters are links; a title's never are."""
 
     element: Element
     text: str
@@ -71,7 +71,7 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
             link_chars += in_link * len(pieces[-1].strip())
         tag = tag and tag.lower()
         if tag == "a":
-            in_link = not is_end and "href" in attributes.lower()
+            in_link = not is_end and "href" in attributes.lower() and not open_tags["h1"]
         elif tag == "br":
             pieces.append(" ")
         if tag not in _BLOCKS:

@@ -44,7 +44,7 @@ TOKEN_SHAPES = (
     Detector("stripe", r"\b[rs]k_live_[A-Za-z0-9]{20,}", "k_live_"),
     Detector("google", r"\bAIza[A-Za-z0-9_-]{35}", "AIza"),
     Detector("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+", ".eyJ"),
-    Detector("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{40,}+(?:-----END [A-Z ]++-----)?", "KEY-"),
+    Detector("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]{40,}+(?:-----END [A-Z ]++-----)?", "KEY-"),
 )
 
 

@@ -10,6 +10,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+type Excerpt = Callable[[Column, Column], Column]
+
 # Without this mark in front, the decoder would swallow a U+FEFF at the start of an excerpt.
 _UTF32_MARK = b"\x00\x00\xfe\xff"
 
@@ -62,7 +64,7 @@ def matches(text: Column, pattern: str) -> Column:
     return let(values, lambda found: F.when(F.size(found) > 0, place(found)).otherwise(nothing))
 
 
-def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
     """Give ``body`` a function from a start and an end to that part of ``text``.
 
     It cuts a fixed-width copy, since ``substring`` on UTF-8 walks the text from its beginning every time.
@@ -80,7 +82,7 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """``text`` with each span, in order of start, replaced. A span is first cut down to what no earlier one covers."""
 
-    def rewrite(excerpt: Callable[[Column, Column], Column], covered: Column) -> Column:
+    def rewrite(excerpt: Excerpt, covered: Column) -> Column:
         def piece(span: Column, number: Column) -> Column:
             start = F.greatest(span["start"], covered[number])
             filling = F.when(span["end"] > start, replacement(span.withField("start", start))).otherwise("")

@@ -36,6 +36,7 @@ _FURNITURE_NAMES = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+_ARTICLE_NAMES = frozenset(("article", "entry", "post", "story"))
 _OUTLINE = (
     "shape bigint, nodes array<struct<path: array<bigint>, style: bigint, is_furniture: boolean>>, "
     "features array<struct<node: bigint, text_hash: bigint, chars: bigint, link_chars: bigint>>"
@@ -87,7 +88,9 @@ def _importance(outlines: DataFrame) -> DataFrame:
     """The style trees: each node of each site with the importance of its ``content`` and its overall ``importance``."""
     furniture = F.transform(F.filter("nodes", lambda node: node["is_furniture"]), lambda node: _node(node["path"]))
     own_texts = F.filter("features", lambda feature: ~F.array_contains("furniture", feature["node"]))["text_hash"]
-    articles = outlines.withColumn("furniture", F.explode(F.array(furniture))).withColumn("article", F.xxhash64(own_texts))
+    # The generator keeps Spark from listing the furniture anew for every text of a page.
+    listed = outlines.withColumn("furniture", F.explode(F.array(furniture)))
+    articles = listed.withColumn("article", F.xxhash64(own_texts))
 
     count = F.col("count")
     nodes = stored(
@@ -123,7 +126,8 @@ def _importance(outlines: DataFrame) -> DataFrame:
     content_share = F.pow(ATTENUATION, "styles")
     blend = content_share * F.col("content") + (1 - content_share) * presentation
     prior = F.when(F.col("is_furniture"), FURNITURE_PRIOR).otherwise(1.0)
-    return nodes.join(branches, ["site", "node"]).select("site", "node", "path", "content", (prior * blend).alias("importance"))
+    importance = (prior * blend).alias("importance")
+    return nodes.join(branches, ["site", "node"]).select("site", "node", "path", "content", importance)
 
 
 def _site() -> Column:
@@ -144,7 +148,10 @@ def _outline(html: str) -> tuple:
     elements, blocks = read_page(html)
     furniture = _furniture(elements, blocks)
     paths = _paths(elements, furniture)
-    layouts = {(paths[each], tuple(paths[child][-1] for child in each.children), each in furniture) for each in elements}
+    layouts = {
+        (paths[element], tuple(paths[child][-1] for child in element.children), element in furniture)
+        for element in elements
+    }
     nodes = {path: (path, _hash(layout), is_furniture) for path, layout, is_furniture in sorted(layouts)}
     features = [
         (paths[block.element][-1], xxh3_64_intdigest(block.text.encode()) >> 1, len(block.text), block.link_chars)
@@ -193,7 +200,8 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     for element in elements:
         marks = _FURNITURE_NAMES.intersection(element.names) | _FURNITURE_TAGS.intersection([element.tag])
         is_wrapper = element in holds_title and 2 * chars[element] > chars[elements[0]]
-        is_title = marks == {"header"} and element.parent in in_article
+        is_of_article = element.parent in in_article or not _ARTICLE_NAMES.isdisjoint(element.names)
+        is_title = marks == {"header"} and is_of_article
         if element.parent in furniture or (marks and not is_wrapper and not is_title):
             furniture.add(element)
         elif element.parent in in_article:
