@@ -89,6 +89,17 @@ def test_small_appends_are_merged_and_large_ones_left_alone(spark, store, monkey
     assert sorted(in_use + store.unused_folders()) == on_disk
 
 
+def test_a_store_frees_only_what_it_wrote_itself_and_only_after_a_grace(spark, store):
+    with Store(spark, store.root).change() as change:
+        change.replace("a", pairs(spark, (0, "from an earlier run")))
+    store = Store(spark, store.root)
+    for number in range(1, 5):
+        with store.change() as change:
+            change.replace("a", pairs(spark, (number, "own")))
+        store.free_replaced(grace_commits=1)
+    assert_rows(spark.read.parquet(f"{store.root}/a/*").select("id"), [(0,), (3,), (4,)])
+
+
 def test_missing_table_is_named(store):
     with pytest.raises(MissingTableError, match="scores was not found"):
         store.read("scores")
@@ -103,8 +114,9 @@ def test_scratch_lives_in_the_shared_folder_until_its_scope_ends(spark):
     assert lasting.count() == 3
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 

@@ -41,7 +41,7 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create a UTF-8 file that appears whole or not at all, and never in place of an existing one."""
+        """Create a UTF-8 file that appears whole or not at all, unless one is seen to exist already."""
         draft = self._hadoop_path(self._path.getParent(), f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
@@ -51,6 +51,17 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} has been created by another job.")
 
+    def move_to(self, uri: str) -> None:
+        """Give this file or folder a name that is not in use."""
+        target = self._hadoop_path(uri)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(f"{self.uri} could not be moved to {uri}; another job may be writing there.")
+
+    def remove(self) -> None:
+        """Delete a folder. Only for one that the caller has made, under a random name, in this run."""
+        self._fs.delete(self._path, True)
+
 
 class TemporaryFolder(SharedPath):
     """A new folder with a random name under ``parent``, removed when the application ends if not before."""
@@ -61,5 +72,5 @@ class TemporaryFolder(SharedPath):
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

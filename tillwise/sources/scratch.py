@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,17 @@ _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session falls back to a temporary one."""
+    """The folder that every executor can reach.
+
+    A session that runs in one process and names none gets a temporary folder, which goes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    context.setCheckpointDir(TemporaryFolder(spark, Path(tempfile.gettempdir()).as_uri()).uri)
     return context.getCheckpointDir()
 
 

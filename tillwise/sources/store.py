@@ -24,6 +24,8 @@ MAX_PENDING_UPSERTS = 16
 # When appends leave a table with more folders than this, the smaller half of them is merged into one.
 MAX_APPENDED_FOLDERS = 64
 
+_SPARE = "_spare"
+
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been delivered or built yet."""
@@ -37,6 +39,7 @@ class Store:
         self.root = (root or f"{shared_folder(spark)}/results-{uuid4().hex}").rstrip("/")
         self.version = self._newest_version()
         self._index = {"tables": {}, "marks": {}}
+        self._last_used: dict[str, int] = {}
         if self.version:
             self._index = json.loads(self._index_file(self.version).read_text())
 
@@ -56,9 +59,22 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and abandoned changes, which may be deleted once no job reads or writes here."""
-        in_use = {folder for name in self.names() for folder in self.folders(name)}
-        parents = [SharedPath(self.spark, f"{self.root}/{name}") for name in self.names()]
-        return sorted({child for parent in parents for child in parent.children()} - in_use)
+        parents = [SharedPath(self.spark, f"{self.root}/{name}") for name in [*self.names(), _SPARE]]
+        return sorted({child for parent in parents for child in parent.children()} - self._folders_in_use())
+
+    def spare_folder(self, label: str) -> str:
+        """An unused path for files that belong to no table, such as a draft or a retired export."""
+        return f"{self.root}/{_SPARE}/{label}-{uuid4().hex[:12]}"
+
+    def free_replaced(self, grace_commits: int) -> None:
+        """Remove the folders that this very object wrote and that no table has needed for ``grace_commits`` commits."""
+        in_use = self._folders_in_use()
+        for folder, version in list(self._last_used.items()):
+            if folder in in_use:
+                self._last_used[folder] = self.version
+            elif self.version - version > grace_commits:
+                SharedPath(self.spark, folder).remove()
+                del self._last_used[folder]
 
     def read(self, name: str) -> DataFrame:
         return self._scan(self._entry(name))
@@ -73,6 +89,10 @@ class Store:
     def change(self) -> "Change":
         return Change(self)
 
+    def _folders_in_use(self) -> set[str]:
+        entries = [*self._index["tables"].values(), {"parts": self._index.get("pinned", [])}]
+        return {folder for entry in entries for folder in self._folders(entry)}
+
     def _entry(self, name: str) -> dict:
         if name not in self:
             raise MissingTableError(f"{name} was not found in {self.root}; run the job that writes it first.")
@@ -84,6 +104,8 @@ class Store:
     def _scan(self, entry: dict) -> DataFrame:
         reader = self.spark.read.schema(entry["schema"])
         oldest, *later = self._folders(entry)
+        if entry.get("partition_by"):
+            return reduce(DataFrame.unionByName, map(reader.parquet, [oldest, *later]))
         if "key" not in entry or not later:
             return reader.parquet(oldest, *later)
         return _overlay(reader.parquet(oldest), [reader.parquet(folder) for folder in later], entry["key"])
@@ -115,13 +137,13 @@ class Change:
         if error_type is None:
             self.commit()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Like the other writes, this returns the rows as read back."""
-        return self._write(name, rows, {"parts": []})
+        return self._write(name, rows, {"parts": [], "partition_by": partition_by})
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` to a table, creating it if it is absent."""
-        written = self._write(name, rows, self._tables.get(name, {"parts": []}))
+        written = self._write(name, rows, self._tables.get(name, {"parts": []}) | {"partition_by": partition_by})
         if len(self._tables[name]["parts"]) > MAX_APPENDED_FOLDERS:
             self._merge_small_parts(name)
         return written
@@ -142,16 +164,25 @@ class Change:
         self._tables.pop(name, None)
 
     def replace_files(self, name: str) -> str:
-        """An unused path for the caller to fill, with CSV files or a model, that replaces ``name`` on commit."""
+        """An unused path for the caller to fill, such as with a model, that replaces ``name`` on commit."""
         part = self._new_part(name)
         self._tables[name] = {"parts": [part]}
         return f"{self.store.root}/{part}"
 
+    def pin(self, name: str) -> str:
+        """Keep the one folder of a table in use even after the table is replaced, and return its path."""
+        (part,) = self._tables[name]["parts"]
+        self._index.setdefault("pinned", []).append(part)
+        return f"{self.store.root}/{part}"
+
     def mark(self, label: str, value: Any = True) -> None:
         self._index["marks"][label] = value
 
     def commit(self) -> None:
-        """Publish all writes at once. Raises ``FileExistsError`` if another change was committed in the meantime."""
+        """Publish all writes at once. Raises ``FileExistsError`` if it finds another change committed meanwhile.
+
+        That catches mistakes but is no lock: outside HDFS, two commits in the same instant can both succeed.
+        """
         self.store._index_file(self._version).create_text(json.dumps(self._index, indent=1))
         self.store.version, self.store._index = self._version, self._index
 
@@ -159,7 +190,7 @@ class Change:
         store, entry = self.store, self._tables[name]
         parts = sorted(entry["parts"], key=lambda part: SharedPath(store.spark, f"{store.root}/{part}").size())
         half = len(parts) // 2
-        small = store._scan({"parts": parts[:half], "schema": entry["schema"]})
+        small = store._scan(entry | {"parts": parts[:half], "adopted": []})
         self._write(name, small, entry | {"parts": parts[half:]})
 
     def _new_part(self, name: str) -> str:
@@ -168,7 +199,8 @@ class Change:
     def _write(self, name: str, rows: DataFrame, entry: dict) -> DataFrame:
         part = self._new_part(name)
         path = f"{self.store.root}/{part}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=entry.get("partition_by"))
+        self.store._last_used[path] = self._version
         self._tables[name] = entry | {"parts": [*entry["parts"], part], "schema": rows.schema.toDDL()}
         return self.store.spark.read.schema(rows.schema).parquet(path)
 

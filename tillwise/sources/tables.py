@@ -43,6 +43,9 @@ SCHEMAS = {
 STAR_TABLES = ("fact_sales", "dim_customers", "dim_products")
 EXTRACT_TABLES = ("download_ids", "download_features")
 
+# The partition column of facts that a load has stored. It is null for undated and for adopted facts.
+FACT_MONTH = "sales_month"
+
 # Result tables that contain an input table's columns under another table name.
 _STORED_AS = {"customer_segments": "customer_clusters", "persona_texts": "cluster_profiles"}
 
@@ -74,6 +77,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> tuple[DataFr
     return tuple(read_table(spark, data_dir, name) for name in names)
 
 
+def read_partitioned_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, with ``FACT_MONTH`` if they come from a warehouse, for jobs that read only some months."""
+    store = Store(spark, data_dir)
+    if "fact_sales" in store and not _locate(spark, data_dir, "fact_sales"):
+        return store.read("fact_sales")
+    return read_table(spark, data_dir, "fact_sales")
+
+
+def read_segments_for_export(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The segment table, if there is one, with the coordinates that it has if it comes from a clustering."""
+    return read_optional_table(spark, data_dir, "customer_segments", also="pca1 double, pca2 double")
+
+
 def read_deliveries(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """Raw invoice lines as a supplier delivered them, as CSV, JSON lines or Parquet."""
     return read_files(spark, path, file_format, SCHEMAS["invoice_feed"])

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.store import Change, Store
 
+# Tables that a running stream has written and replaced stay readable for this many more batches, and are then freed.
+GRACE_BATCHES = 10
+
 
 def follow(
     stream: DataFrame,
@@ -33,6 +36,7 @@ def follow(
         with scratch_scope(store.spark), store.change() as change:
             write_batch(change, batch)
             change.mark(last_batch, batch_no)
+        store.free_replaced(GRACE_BATCHES)
 
     query = (
         stream.writeStream.outputMode(output_mode)
