@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,8 +13,9 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
 from tillwise.jobs import incremental, warehouse
 from tillwise.operators.cohorts import cohort_counts
 from tillwise.operators.ingest import FEED_ORDER, clean_lines
-from tillwise.operators.rfm import rfm_base
-from tillwise.plans import ingestion, marts
+from tillwise.operators.rfm import rfm_base, split_by_time
+from tillwise.plans import ingestion, marts, scoring, streams
+from tillwise.plans.ingestion_sql import LOAD_RECORD_SQL
 from tillwise.plans.marts_sql import INCREMENTAL_RFM_UPSERT_SQL
 from tillwise.sources.store import Store
 from tillwise.sources.tables import STAR_TABLES, read_table
@@ -97,17 +99,58 @@ def test_growing_feed_is_applied_only_once(spark, tmp_path, out_dir):
     assert_rows(mart.drop("change_kind"), rows_of(rfm_base(lines)))
 
 
-def test_lines_added_to_a_finished_delivery_are_reported(spark, tmp_path, out_dir, caplog):
+def test_lines_added_to_a_finished_delivery_reach_the_facts_the_record_and_both_marts(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, awkward.TABLES)
-    ingestion.ingest_pending_deliveries(spark, data_dir, out_dir)
-    write_tables(tmp_path, {"invoice_feed": [(999, *awkward.INVOICE_FEED[0][1:])]})
-    ingestion.ingest_pending_deliveries(spark, data_dir, out_dir)
-    assert "['2011-12-06'] have gained lines" in caplog.text
+    late_line = (999, "9001", "NEW", "Vase", 1, "2011-12-05 10:00:00", 100.0, 777, "Veld", awkward.INVOICE_FEED[0][-1])
+    for later in ([], [late_line]):
+        write_tables(tmp_path, {"invoice_feed": later})
+        record = ingestion.ingest_pending_deliveries(spark, data_dir, out_dir)
+        mart = marts.incremental_rfm_upsert(spark, data_dir, out_dir)
+        marts.incremental_cohort_refresh(spark, data_dir, out_dir)
+
+    lines = all_lines(spark, data_dir)
+    assert_rows(read_table(spark, out_dir, "fact_sales"), rows_of(lines))
+    assert_matches_sql(record, data_dir, LOAD_RECORD_SQL)
+    assert_rows(mart.drop("change_kind"), rows_of(rfm_base(lines)))
+    assert_rows(Store(spark, out_dir).read(incremental.COHORT_COUNTS), rows_of(cohort_counts(lines)))
+
+
+def test_a_feed_whose_loaded_files_are_cleared_away_loses_no_line(spark, awkward_dir, store):
+    feed = read_table(spark, awkward_dir, "invoice_feed")
+    for remainder in (0, 1):
+        warehouse.load_deliveries(store, feed.where(F.col("line_id") % 2 == remainder))
+    assert warehouse.load_deliveries(store, feed.where("line_id % 3 = 0")) == []
+    assert_rows(store.read(warehouse.FACTS).select("line_id"), rows_of(clean_lines(feed).select("line_id")))
+
+
+def test_batches_and_a_stream_take_turns_without_doubling_a_line(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, awkward.TABLES | {"invoice_feed": []})
+    for part, load in enumerate([ingestion.ingest_pending_deliveries, streams.stream_ingest] * 2):
+        write_tables(tmp_path, {"invoice_feed": awkward.INVOICE_FEED[part::4]})
+        load(spark, data_dir, out_dir)
+    assert_rows(read_table(spark, out_dir, "fact_sales"), rows_of(all_lines(spark, data_dir)))
+
+
+def test_features_as_of_a_cutoff_never_open_the_files_of_later_months(spark, small_dir, out_dir):
+    ingestion.ingest_warehouse(spark, small_dir, out_dir)
+    before = rows_of(scoring.churn_attributions(spark, out_dir, small_dir))
+    later_files = list(Path(out_dir).glob("fact_sales/*/sales_month=2011-1?-01/*.parquet"))
+    for file in later_files:
+        file.write_bytes(b"corrupted on purpose for the test")
+    assert later_files
+    assert_rows(scoring.churn_attributions(spark, out_dir, small_dir), before)
+
+
+def test_adopted_and_loaded_facts_are_split_alike(spark, awkward_dir, out_dir):
+    ingestion.ingest_pending_deliveries(spark, awkward_dir, out_dir)
+    stored, plain = Store(spark, out_dir).read(warehouse.FACTS), all_lines(spark, awkward_dir)
+    for side, expected in zip(split_by_time(stored, "2011-12-06"), split_by_time(plain, "2011-12-06"), strict=True):
+        assert_rows(side.select(plain.columns), rows_of(expected))
 
 
 def test_rebuilt_facts_lie_in_files_of_separate_time_spans(spark, small_dir, out_dir, many_slices):
     ingestion.ingest_warehouse(spark, small_dir, out_dir)
-    files = Store(spark, out_dir).read(warehouse.FACTS).groupBy("_metadata.file_name")
+    files = Store(spark, out_dir).read(warehouse.FACTS).groupBy("_metadata.file_path")
     spans = sorted(rows_of(files.agg(F.min("invoice_date"), F.max("invoice_date")).dropna()))
     assert len(spans) > 1 and all(earlier[2] <= later[1] for earlier, later in pairwise(spans))
 

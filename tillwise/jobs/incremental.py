@@ -7,13 +7,16 @@ small enough to broadcast.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import concurrently
 from tillwise.functions.measures import line_amount
+from tillwise.jobs.ledger import LineLedger
 from tillwise.operators.cohorts import CELL, active_months, count_changes
-from tillwise.operators.ingest import clean_lines, delivery_days, is_delivered_on
+from tillwise.operators.ingest import clean_lines
 from tillwise.operators.rfm import purchases
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Change, Store
@@ -28,17 +31,17 @@ type Merge = Callable[[Change, DataFrame], None]
 
 
 def catch_up(store: Store, mart: str, merge: Merge, facts: DataFrame, feed: DataFrame) -> None:
-    """Build ``mart`` from ``facts`` if it is absent, then merge in those deliveries of ``feed`` that it lacks."""
+    """Build ``mart`` from ``facts`` if it is absent, then merge in those lines of ``feed`` that it lacks."""
     if mart not in store:
         with store.change() as change:
             merge(change, facts)
 
-    label = f"{mart}/deliveries"
-    applied = store.mark(label, [])
-    if pending := delivery_days(feed, apart_from=applied):
+    merged = LineLedger(f"{mart}_lines")
+    if pending := merged.pending_days(store, feed):
+        lines = merged.unseen(store, feed, pending)
         with store.change() as change:
-            merge(change, clean_lines(feed.where(is_delivered_on(pending))))
-            change.mark(label, applied + pending)
+            writes = [partial(merge, change, clean_lines(lines)), partial(merged.record, change, lines)]
+            concurrently(store.spark, writes)
 
 
 def merge_rfm(change: Change, lines: DataFrame) -> None:

@@ -12,27 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
+from tillwise.functions.dates import month_start
+from tillwise.jobs.ledger import LineLedger
 from tillwise.operators.cohorts import cohort_counts
-from tillwise.operators.ingest import (
-    CUSTOMERS,
-    FEED_ORDER,
-    PRODUCTS,
-    Dimension,
-    clean_lines,
-    delivery_days,
-    is_delivered_on,
-    unseen_members,
-)
+from tillwise.operators.ingest import CUSTOMERS, FEED_ORDER, PRODUCTS, Dimension, clean_lines, unseen_members
 from tillwise.operators.rfm import rfm_base
 from tillwise.operators.sales import sales_summary
 from tillwise.sources.store import Change, Store
-from tillwise.sources.tables import SCHEMAS, STAR_TABLES, table_folders
+from tillwise.sources.tables import FACT_MONTH, SCHEMAS, STAR_TABLES, table_folders
 
 log = logging.getLogger(__name__)
 
 STAGING = "raw_transactions"
 FACTS = "fact_sales"
 LOAD_RECORD = "load_record"
+LOADED_LINES = LineLedger("loaded_lines")
 FACT_COLUMNS = ("invoice_no", "stock_code", "customer_id", "quantity", "invoice_date", "unit_price")
 
 SALES_VIEW = "v_sales_summary"
@@ -67,11 +61,13 @@ def star(store: Store) -> tuple[DataFrame, ...]:
 def write_load(change: Change, lines: DataFrame, arrival_order: Sequence[str], rebuild: bool = False) -> Load:
     """Stage cleaned lines, insert their unseen customers and products, and append them as facts.
 
-    Each fact keeps the last ``arrival_order`` column as its ``line_id``, so it can be traced to its source. With
-    ``rebuild``, the lines replace the warehouse instead of adding to it, and all deliveries are pending again.
+    Facts are partitioned by month. Each keeps the last ``arrival_order`` column as its ``line_id``, so it can be
+    traced to its source. With ``rebuild``, the lines replace the warehouse instead of adding to it, and all
+    deliveries are pending again.
     """
     if rebuild:
         change.withdraw(LOAD_RECORD)
+        LOADED_LINES.forget(change)
     staged = change.replace(STAGING, lines)
     write = change.replace if rebuild else change.append
 
@@ -80,11 +76,14 @@ def write_load(change: Change, lines: DataFrame, arrival_order: Sequence[str], r
         return write(dimension.table, unseen_members(staged, dimension, arrival_order, stored))
 
     facts = staged.select(F.col(arrival_order[-1]).alias("line_id"), *FACT_COLUMNS)
-    if rebuild:
-        # Deliveries come in time order by themselves. Giving a whole history that order lets date filters skip files,
-        # and keeps an invoice's lines together, so that later jobs can combine them before they shuffle.
-        facts = facts.repartitionByRange("invoice_date", "line_id").sortWithinPartitions("invoice_date", "line_id")
-    writes = [partial(insert_unseen, CUSTOMERS), partial(insert_unseen, PRODUCTS), partial(write, FACTS, facts)]
+    # In time order a task writes to few months, and an invoice's lines stay together for later jobs to combine.
+    facts = (
+        facts.withColumn(FACT_MONTH, month_start("invoice_date"))
+        .repartitionByRange("invoice_date", "line_id")
+        .sortWithinPartitions(FACT_MONTH, "invoice_date", "line_id")
+    )
+    write_facts = partial(write, FACTS, facts, partition_by=FACT_MONTH)
+    writes = [partial(insert_unseen, CUSTOMERS), partial(insert_unseen, PRODUCTS), write_facts]
     new_customers, new_products, _ = concurrently(staged.sparkSession, writes)
     return Load(staged, new_customers, new_products)
 
@@ -98,14 +97,13 @@ def merge_dimension(store: Store, lines: DataFrame, dimension: Dimension) -> Dat
 
 
 def pending_deliveries(store: Store, feed: DataFrame) -> list[str]:
-    """The feed's delivery days that are not in the load record, earliest first."""
-    finished = delivery_days(store.read(LOAD_RECORD)) if LOAD_RECORD in store else []
-    return delivery_days(feed, apart_from=finished)
+    """The delivery days on which the feed has lines that are not loaded, earliest first."""
+    return LOADED_LINES.pending_days(store, feed)
 
 
 def write_deliveries(change: Change, feed: DataFrame, days: Sequence[str]) -> None:
-    """Load the deliveries of ``days`` in one pass, and add a row for each to the load record."""
-    raw = feed.where(is_delivered_on(days))
+    """Load the lines delivered on ``days`` that the warehouse lacks, and add them to those days in the load record."""
+    raw = LOADED_LINES.unseen(change.store, feed, days)
     load = write_load(change, clean_lines(raw), FEED_ORDER)
 
     def additions(dimension: Dimension, inserted: DataFrame, figure: str) -> DataFrame:
@@ -123,18 +121,21 @@ def write_deliveries(change: Change, feed: DataFrame, days: Sequence[str]) -> No
             additions(PRODUCTS, load.new_products, "products_added"),
         ],
     )
-    counts = (F.count_if(figure).alias(figure) for figure in flags.columns[1:])
-    change.append(LOAD_RECORD, flags.groupBy("delivered_on").agg(*counts))
+    figures = flags.columns[1:]
+    record = flags.groupBy("delivered_on").agg(*(F.count_if(figure).alias(figure) for figure in figures))
+    if LOAD_RECORD in change.store:
+        both = record.unionByName(change.store.read(LOAD_RECORD))
+        record = both.groupBy("delivered_on").agg(*(F.sum(figure).alias(figure) for figure in figures))
+    writes = [partial(change.replace, LOAD_RECORD, record), partial(LOADED_LINES.record, change, raw)]
+    concurrently(feed.sparkSession, writes)
 
 
 def load_deliveries(store: Store, feed: DataFrame, max_deliveries: int | None = None) -> list[str]:
     """Load the earliest pending deliveries, by default all, and return their days.
 
     The load record is committed with the rows it describes, so a run can be stopped and restarted at any point. A
-    delivery must be complete when it is picked up; for lines that trickle in, use the streaming load.
+    delivery that gains lines after it was loaded is pending again, for those lines only.
     """
-    if LOAD_RECORD in store and (grown := _grown_deliveries(store, feed)):
-        log.warning("Deliveries %s have gained lines since they were loaded; those lines are not loaded.", grown)
     days = pending_deliveries(store, feed)[:max_deliveries]
     if days or LOAD_RECORD not in store:
         with store.change() as change:
@@ -149,8 +150,3 @@ def publish_marts(store: Store) -> None:
     sales_summary(facts, customers, products).createOrReplaceTempView(SALES_VIEW)
     rfm_base(facts).createOrReplaceTempView(RFM_VIEW)
     cohort_counts(facts).createOrReplaceTempView(COHORT_VIEW)
-
-
-def _grown_deliveries(store: Store, feed: DataFrame) -> list[str]:
-    compared = feed.groupBy("delivered_on").count().join(store.read(LOAD_RECORD), "delivered_on")
-    return delivery_days(compared.where(F.col("count") > F.col("lines_read")))

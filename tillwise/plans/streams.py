@@ -18,8 +18,8 @@ def stream_ingest(
 ) -> DataFrame:
     """Load arriving invoice lines into the warehouse, each exactly once.
 
-    Returns the appended facts, each flagged if its customer or product was unknown before the stream began. A feed
-    should be loaded either by this stream or by the batch loads, which keep a separate record.
+    Returns the appended facts, each flagged if its customer or product was unknown before the stream began. Lines
+    that a batch load has put into the same folder are not loaded again.
     """
     dimensions = ("dim_customers", "dim_products")
     customers, products = read_tables(spark, data_dir, *dimensions)

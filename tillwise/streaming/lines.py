@@ -1,7 +1,6 @@
 """Streams of raw invoice lines. Each job returns its stored table once the available lines are processed."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from tillwise.jobs import incremental, warehouse
 from tillwise.operators.copies import first_sightings
 from tillwise.operators.drift import DEFAULT_POLICY, DriftPolicy
 from tillwise.operators.drift_series import distribution_curve, histogram, wasserstein_by_period
-from tillwise.operators.ingest import FEED_ORDER, clean_lines, delivery_days, is_delivered_on
+from tillwise.operators.ingest import clean_lines, delivery_days, is_delivered_on
 from tillwise.operators.rfm import purchases
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.store import Change, Store
+from tillwise.sources.tables import FACT_MONTH
 from tillwise.streaming.sink import follow, mirror
 
 LIVE_RFM = "live_rfm"
@@ -26,10 +26,17 @@ DELIVERY_DRIFT = "delivery_drift"
 
 
 def load_warehouse(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
-    """Append every cleaned line as a fact and insert each unseen customer and product once; returns those facts."""
-    load = partial(warehouse.write_load, arrival_order=FEED_ORDER)
-    follow(clean_lines(feed), store, warehouse.FACTS, load, every=every)
-    return store.read_additions(warehouse.FACTS)
+    """Append every cleaned line as a fact and insert each unseen customer and product once; returns those facts.
+
+    The record of loaded lines is the one that batch loads keep, so the two can take turns on the same warehouse.
+    """
+
+    def load(change: Change, batch: DataFrame) -> None:
+        warehouse.write_deliveries(change, batch, delivery_days(batch))
+
+    follow(feed, store, warehouse.FACTS, load, every=every)
+    warehouse.publish_marts(store)
+    return store.read_additions(warehouse.FACTS).drop(FACT_MONTH)
 
 
 def keep_rfm(feed: DataFrame, store: Store, every: str | None = None) -> DataFrame:
