@@ -45,6 +45,15 @@ def many_slices(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def job_count(spark, request):
+    """A function that tells how many Spark jobs the test has run so far."""
+    context, group = spark.sparkContext, request.node.nodeid
+    context.setJobGroup(group, "counted")
+    yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

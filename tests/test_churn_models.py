@@ -5,13 +5,11 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import add_file, assert_rows, frame, pairwise_auc, rows_of, run_sql, write_tables
-from tillwise.jobs.churn import train
+from tillwise.jobs.churn import rescore, train
 from tillwise.jobs.run_log import MODEL_RUNS
 from tillwise.operators import boosting
 from tillwise.operators.boosting import Setting, TrainingSet
@@ -21,7 +19,7 @@ from tillwise.operators.scoring import attribution_summary, explain, score
 from tillwise.operators.trees import EFFECTS, TreeEnsemble
 from tillwise.plans import churn, scoring
 from tillwise.plans.churn_sql import CHURN_LABELS_SQL
-from tillwise.sources.store import Store
+from tillwise.sources.store import MissingTableError, Store
 
 LABELLED = "customer_id bigint, recency bigint, frequency bigint, monetary_value double, is_churned int"
 QUICK = Setting(learning_rate=0.1, max_depth=3, tree_count=6)
@@ -69,20 +67,42 @@ def test_merging_customers_into_cells_does_not_change_the_model(spark):
     assert_rows(score(labelled, first), rows_of(score(labelled, second)))
 
 
-def test_stored_trees_give_the_probabilities_of_the_fitted_model(spark, store, monkeypatch):
-    fits, mllib_fit = [], GBTClassifier.fit
+def plainly_boosted(rows, edges, setting):
+    """The probabilities of boosting one node at a time on the customers themselves."""
+    values, label = rows[list(FEATURES)].to_numpy(), rows.is_churned.to_numpy()
+    cuts = [values[:, feature] < edge for feature, inner in enumerate(edges) for edge in inner]
 
-    def recording_fit(classifier, cells):
-        fits.append((mllib_fit(classifier, cells), cells))
-        return fits[-1][0]
+    def worth(inside):
+        return gradient[inside].sum() ** 2 / (curvature[inside].sum() + 1) if curvature[inside].sum() >= 1 else -np.inf
 
-    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
+    def steps(inside, depth):
+        best = max(cuts, key=lambda cut: worth(inside & cut) + worth(inside & ~cut))
+        if depth and worth(inside & best) + worth(inside & ~best) > worth(inside):
+            return steps(inside & best, depth - 1) + steps(inside & ~best, depth - 1)
+        return inside * -gradient[inside].sum() / (curvature[inside].sum() + 1)
+
+    log_odds = np.full(len(rows), np.log((label.sum() + 0.5) / (len(rows) - label.sum() + 0.5)))
+    for _ in range(setting.tree_count):
+        chance = 1 / (1 + np.exp(-log_odds))
+        gradient, curvature = chance - label, chance * (1 - chance)
+        log_odds += setting.learning_rate * steps(np.ones(len(rows), bool), setting.max_depth)
+    return 1 / (1 + np.exp(-log_odds))
+
+
+@pytest.mark.parametrize("bins", [4, 64])
+def test_stored_trees_give_the_probabilities_of_plain_boosting(spark, store, bins):
+    labelled = planted(spark, 500, seed=8)
     with store.change() as change:
-        train(change, planted(spark, 500, seed=8), QUICK)
-    ((original, cells),) = fits
-    compared = score(original.transform(cells), TreeEnsemble.from_table(store.read("churn_trees")))
-    error = F.abs(vector_to_array("probability")[1] - F.col("churn_probability"))
-    assert compared.agg(F.max(error)).first()[0] < 1e-12
+        train(change, labelled, [QUICK], bins=bins)
+    scored = score(labelled, TreeEnsemble.from_table(store.read("churn_trees"))).toPandas()
+    expected = plainly_boosted(scored, boosting.quantile_edges(labelled, bins), QUICK)
+    np.testing.assert_allclose(scored.churn_probability, expected, atol=1e-5)
+
+
+def test_a_group_far_below_a_hundredth_of_the_customers_gets_its_own_leaf(spark):
+    features = ("int(id < 100) AS recency", "1 AS frequency", "1D AS monetary_value")
+    labelled = spark.range(50_000).selectExpr(*features, "int(id < 100 OR id % 3 = 0) AS is_churned")
+    assert [node[-1] for node in fit(labelled).trees[0]] == [50_000, 49_900, 100]
 
 
 def test_covers_count_the_customers_that_the_raw_thresholds_send_to_each_node(spark):
@@ -101,7 +121,7 @@ def test_covers_count_the_customers_that_the_raw_thresholds_send_to_each_node(sp
 
 def test_fit_ignores_partitioning_and_a_shorter_model_is_the_start_of_a_longer_one(spark):
     labelled = planted(spark, 500, seed=5)
-    assert fit(labelled.repartition(7), replace(QUICK, tree_count=3)) == fit(labelled.coalesce(1)).first(3)
+    assert fit(labelled.repartition(7), replace(QUICK, tree_count=3)).trees == fit(labelled.coalesce(1)).trees[:3]
 
 
 def test_one_class_gives_a_confident_model(spark):
@@ -113,7 +133,7 @@ def test_cross_validation_equals_fitting_and_scoring_each_fold_apart(spark):
     coarse = {"recency": F.floor(F.col("recency") / 20), "monetary_value": F.signum("monetary_value")}
     labelled = planted(spark, 600, seed=7).withColumns(coarse)
     grid = [replace(QUICK, tree_count=1), QUICK]
-    results = boosting.cross_validate(labelled, grid).orderBy("setting_no").collect()
+    results = boosting.cross_validate(labelled, grid).results.orderBy("setting_no").collect()
 
     folds = stratified_folds(labelled, "customer_id", "is_churned")
     for (setting, result), fold in product(zip(grid, results), range(3)):
@@ -163,8 +183,9 @@ def test_training_run_tunes_evaluates_and_stores(spark, medium_dir, out_dir):
     assert {name: store.read(name).count() for name in sizes} == sizes
 
 
-def test_tuning_compares_twelve_settings_and_saves_the_best(spark, medium_dir, out_dir):
+def test_tuning_compares_twelve_settings_and_saves_the_best(spark, medium_dir, out_dir, job_count):
     results = churn.tune_churn_model(spark, medium_dir, out_dir).orderBy("setting_no").collect()
+    assert job_count() < 700
     customers = run_sql(medium_dir, CHURN_LABELS_SQL).df()
 
     assert [result[1:4] for result in results] == list(product((0.05, 0.1), (3, 4, 5), (50, 100)))
@@ -201,8 +222,51 @@ def test_feature_that_no_tree_uses_has_no_effect(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("model", [{}, {"churn_trees": []}], ids=["missing", "empty"])
-def test_rule_scores_when_there_is_no_model(spark, tmp_path, model):
+def test_rule_scores_when_there_is_no_model(spark, tmp_path, caplog, model):
     data_dir = write_tables(tmp_path, {"fact_sales": awkward.FACT_SALES, **model})
     scores = scoring.score_customers(spark, data_dir)
     verdicts = scores.select(F.col("recency") > 60, *scores.columns[-4:]).distinct()
     assert_rows(verdicts, [(True, 0.85, 1, "High", "mock"), (False, 0.15, 0, "Low", "mock")])
+    assert "rule of thumb scores instead" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        scoring.model_vs_rule_backtest,
+        scoring.retention_campaign_list,
+        scoring.value_at_risk_by_segment,
+        scoring.churn_attributions,
+        scoring.attribution_summary,
+        scoring.replay_score_requests,
+    ],
+)
+def test_jobs_about_the_model_refuse_to_run_without_one(spark, awkward_dir, tmp_path, plan):
+    with pytest.raises(MissingTableError, match="churn_trees"):
+        plan(spark, awkward_dir, model_dir=str(tmp_path))
+
+
+def test_model_without_trees_is_undecided_rather_than_the_rule(spark, awkward_dir, empty_dir):
+    chosen = scoring.retention_campaign_list(spark, awkward_dir, model_dir=empty_dir)
+    assert set(rows_of(chosen.select("churn_probability"))) == {(0.5,)}
+
+
+def test_each_retraining_is_a_run_whose_model_stays_loadable(spark, small_dir, out_dir):
+    in_service = scoring.score_customers(spark, small_dir).select("customer_id", "churn_probability")
+    second = churn.retrain_and_rescore(spark, small_dir, out_dir)
+    assert_rows(second.where("run_no = 2").select("customer_id", "previous_probability"), rows_of(in_service))
+
+    store = Store(spark, out_dir)
+    with store.change() as change:
+        train(change, planted(spark, 100, seed=9), [QUICK])
+    third = rescore(store, second.select("customer_id", *FEATURES)).where("run_no = 3")
+    assert_rows(third.select("previous_probability"), rows_of(second.select("churn_probability")))
+    runs = store.read(MODEL_RUNS).orderBy("run_no").collect()
+    assert [spark.read.parquet(run.location).count() for run in runs] == [50, 50, QUICK.tree_count]
+    assert not any("churn_trees" in folder for folder in store.unused_folders())
+
+
+def test_rescoring_without_a_recorded_model_warns_and_uses_the_rule(spark, store, caplog):
+    scores = rescore(store, frame(spark, [(1, 61, 1, 1.0, 0)], LABELLED))
+    assert_rows(scores.select("run_no", "churn_probability"), [(None, 0.85)])
+    assert "rule of thumb stands in" in caplog.text

@@ -1,5 +1,6 @@
 """Training, evaluating and storing churn models."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -7,25 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
-from tillwise.jobs.run_log import record_run
+from tillwise.jobs.run_log import latest_runs, record_run
 from tillwise.operators import boosting, evaluation
-from tillwise.operators.boosting import LABEL, SEARCH_GRID, Setting, TrainingSet
+from tillwise.operators.boosting import DEFAULT_BINS, LABEL, SEARCH_GRID, Setting, TrainingSet
 from tillwise.operators.rfm import FEATURES, churn_rate
 from tillwise.operators.sampling import DEFAULT_SEED, stratified_split
-from tillwise.operators.scoring import attribution_summary, explain, score
+from tillwise.operators.scoring import attribution_summary, churn_probability, explain, score
 from tillwise.operators.trees import TreeEnsemble
 from tillwise.sources.scratch import materialize
-from tillwise.sources.store import Change
+from tillwise.sources.store import Change, Store
+
+log = logging.getLogger(__name__)
 
 CHURN_TREES = "churn_trees"
 CHURN_TUNING = "churn_tuning"
 CHURN_SET_SCORES = "churn_set_scores"
+RESCORED_CUSTOMERS = "rescored_customers"
 
 
-def train(change: Change, labelled: DataFrame, setting: Setting, seed: int = DEFAULT_SEED) -> TreeEnsemble:
-    """Fit on all of ``labelled``, store the model where scoring jobs look for it, and return the reloaded copy."""
-    model = _store_model(change, labelled, setting, seed)
-    record_run(change, CHURN_TREES, asdict(setting) | {"seed": seed}, churn_rate(labelled).first().asDict())
+def train(
+    change: Change, labelled: DataFrame, grid: Sequence[Setting], seed: int = DEFAULT_SEED, bins: int = DEFAULT_BINS
+) -> TreeEnsemble:
+    """Fit the best of ``grid`` on all of ``labelled``, store it for scoring jobs, and return the reloaded copy."""
+    model, parameters = _store_best_model(change, labelled, grid, seed, bins)
+    record_run(change, CHURN_TREES, parameters, churn_rate(labelled).first().asDict())
     return model
 
 
@@ -34,35 +40,67 @@ def hold_out(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return materialize(stratified_split(labelled, "customer_id", LABEL, seed=seed))
 
 
-def tune(
-    change: Change, labelled: DataFrame, grid: Sequence[Setting] = SEARCH_GRID, seed: int = DEFAULT_SEED
-) -> Setting:
-    """Cross-validate the grid, store the comparison and return the best setting."""
-    return boosting.best_setting(change.replace(CHURN_TUNING, boosting.cross_validate(labelled, grid, seed=seed)))
-
-
 def training_run(
-    change: Change, labelled: DataFrame, grid: Sequence[Setting] = SEARCH_GRID, seed: int = DEFAULT_SEED
+    change: Change,
+    labelled: DataFrame,
+    grid: Sequence[Setting] = SEARCH_GRID,
+    seed: int = DEFAULT_SEED,
+    bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Hold out a fifth, choose and fit a model on the rest, and report on the held-out customers.
 
-    Returns every customer with their ``side`` and score. A grid of one setting needs no search.
+    Returns every customer with their ``side`` and score.
     """
     customers = hold_out(labelled, seed)
-    training = customers.where(F.col("side") == "train")
-    setting = tune(change, training, grid, seed) if len(grid) > 1 else grid[0]
-    model = _store_model(change, training, setting, seed)
+    model, parameters = _store_best_model(change, customers.where(F.col("side") == "train"), grid, seed, bins)
     scored = change.replace(CHURN_SET_SCORES, score(customers, model).drop("risk_level", "scoring_mode"))
     test_metrics = _report_on_test(change, scored.where(F.col("side") == "test"), model)
     metrics = churn_rate(customers).first().asDict() | {f"test_{name}": value for name, value in test_metrics.items()}
-    record_run(change, CHURN_TREES, asdict(setting) | {"seed": seed}, metrics)
+    record_run(change, CHURN_TREES, parameters, metrics)
     return scored
 
 
-def _store_model(change: Change, labelled: DataFrame, setting: Setting, seed: int) -> TreeEnsemble:
-    parameters = {name: F.lit(value) for name, value in (asdict(setting) | {"seed": seed}).items()}
-    trees = boosting.fit_trees(TrainingSet.of(labelled), setting, seed).withColumns(parameters)
-    return TreeEnsemble.from_table(change.replace(CHURN_TREES, trees))
+def adopt_model(store: Store, trees: DataFrame) -> None:
+    """Record a model that was made elsewhere as the first run, unless there are runs already."""
+    if not latest_runs(store, CHURN_TREES, 1):
+        with store.change() as change:
+            change.replace(CHURN_TREES, trees)
+            record_run(change, CHURN_TREES, {}, {})
+
+
+def rescore(store: Store, buyers: DataFrame) -> DataFrame:
+    """Replace the scores of ``buyers`` under the latest recorded model and the one before it.
+
+    The models are found through the run record. The rule of thumb stands in for any that the record lacks.
+    """
+    runs = latest_runs(store, CHURN_TREES, 2)
+    if len(runs) < 2:
+        log.warning("%s records %d churn models, so the rule of thumb stands in.", store.root, len(runs))
+    models = [TreeEnsemble.from_table(store.spark.read.parquet(run.location)) for run in runs]
+    latest, previous = [*models, None, None][:2]
+    scores = {
+        "previous_probability": churn_probability(previous),
+        "run_no": F.lit(runs[0].run_no if runs else None).cast("int"),
+        "churn_probability": churn_probability(latest),
+    }
+    with store.change() as change:
+        return change.replace(RESCORED_CUSTOMERS, buyers.dropna(subset=FEATURES).withColumns(scores))
+
+
+def _store_best_model(
+    change: Change, labelled: DataFrame, grid: Sequence[Setting], seed: int, bins: int
+) -> tuple[TreeEnsemble, dict[str, float]]:
+    """Store the model with its parameters and, unless the grid has one setting only, the comparison behind it."""
+    if len(grid) > 1:
+        tuning = boosting.cross_validate(labelled, grid, seed=seed, bins=bins)
+        change.replace(CHURN_TUNING, tuning.results)
+        setting, trees = tuning.best, tuning.trees
+    else:
+        change.withdraw(CHURN_TUNING)
+        setting, trees = grid[0], boosting.fit_trees(TrainingSet.of(labelled, bins), grid[0])
+    parameters = asdict(setting) | {"seed": seed}
+    described = trees.withColumns({name: F.lit(value) for name, value in (parameters | {"bins": bins}).items()})
+    return TreeEnsemble.from_table(change.replace(CHURN_TREES, described)), parameters
 
 
 def _report_on_test(change: Change, test: DataFrame, model: TreeEnsemble) -> dict[str, float | None]:

@@ -1,22 +1,37 @@
-"""The history of model fits: one row per run with its parameters and metrics."""
+"""The history of model fits: one row per run with its parameters, its metrics and where its model lies."""
 
 import logging
 from collections.abc import Mapping
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tillwise.sources.store import Change
+from tillwise.sources.filesystem import SharedPath
+from tillwise.sources.store import Change, Store
 from tillwise.sources.summaries import summary_table
 
 log = logging.getLogger(__name__)
 
 MODEL_RUNS = "model_runs"
-_SCHEMA = "model string, parameters map<string, double>, metrics map<string, double>"
+_SCHEMA = "model string, run_no int, location string, parameters map<string, double>, metrics map<string, double>"
 
 
 def record_run(
     change: Change, model: str, parameters: Mapping[str, float], metrics: Mapping[str, float | None]
 ) -> None:
-    log.info("Fitted %s with %s: %s", model, parameters, metrics)
-    run = summary_table(change.store.spark, [{"model": model, "parameters": parameters, "metrics": metrics}], _SCHEMA)
+    """Add the next run of the table ``model``, which ``change`` has written. Its files stay when it is replaced."""
+    log.info("Recording %s with %s: %s", model, parameters, metrics)
+    counter = f"{MODEL_RUNS}/{model}"
+    run_no = change.store.mark(counter, 0) + 1
+    change.mark(counter, run_no)
+    location = SharedPath(change.store.spark, change.pin(model)).absolute()
+    record = {"model": model, "run_no": run_no, "location": location, "parameters": parameters, "metrics": metrics}
+    run = summary_table(change.store.spark, [record], _SCHEMA)
     change.append(MODEL_RUNS, run.withColumn("recorded_at", F.current_timestamp()))
+
+
+def latest_runs(store: Store, model: str, count: int) -> list[Row]:
+    """Up to ``count`` recorded runs of a model, newest first."""
+    if MODEL_RUNS not in store:
+        return []
+    return store.read(MODEL_RUNS).where(F.col("model") == model).orderBy(F.desc("run_no")).take(count)

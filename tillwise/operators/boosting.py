@@ -1,42 +1,41 @@
-"""Training and tuning the gradient-boosted churn classifier with MLlib.
+"""Training and tuning the gradient-boosted churn classifier.
 
-Boosting scans its input once per level of every tree, thousands of times for a parameter search. Trees only ever
-split between feature bins, though, so customers who share all bins and their label cannot be told apart. One
-aggregation therefore merges them into weighted ``cells``, and MLlib trains on those: every customer counts, and
-the cost of a fit does not grow with their number.
+Boosting scans its input once per level of every tree. Trees only ever split between feature bins, though, so
+customers who share all bins and their label cannot be told apart. One aggregation therefore merges them into weighted
+``cells``, and the trees grow on those: every customer counts, and the cost of a pass does not grow with their number.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
-from itertools import product
+from dataclasses import asdict, dataclass
+from itertools import accumulate, product
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import concurrently
 from tillwise.operators.evaluation import roc_auc
+from tillwise.operators.passes import Blocks
 from tillwise.operators.rfm import FEATURES
 from tillwise.operators.sampling import DEFAULT_SEED, stratified_folds
-from tillwise.operators.trees import TreeEnsemble
-from tillwise.sources.scratch import materialize, scratch_path
+from tillwise.operators.tree_growth import NO_FOLD, UNSPLIT, Penalty, Trial, grow, leaf_values
+from tillwise.sources.scratch import materialize
 from tillwise.sources.summaries import summary_table
 from tillwise.sources.tables import SCHEMAS
 
 LABEL = "is_churned"
 
-# MLlib's own default. With three features and two classes it allows 65,536 cells per fold.
-MAX_BINS = 32
+# Bins per feature unless the caller asks for more. With three features and two classes, 65,536 cells per fold.
+DEFAULT_BINS = 32
+
+# A pass gives each task about this many cells, as long as there are cores for them.
+CELLS_PER_TASK = 3000
 
 # Bin edges lie on a signed log scale with this many steps per e-fold. All doubles fit into 91,000 such steps.
 EDGE_STEPS = 64
 
-# No leaf may rest on less than this share of the customers, which keeps the trees from fitting noise.
-MIN_LEAF_SHARE = 0.01
-
 _BINS = [f"{feature}_bin" for feature in FEATURES]
 
 
@@ -57,29 +56,38 @@ SEARCH_GRID = tuple(Setting(*values) for values in product((0.05, 0.1), (3, 4, 5
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled customers merged by bin. A cell has its bins, label, ``customers`` and one value from each bin."""
+    """Labelled customers merged by bin. A cell has its bins, its label, its ``customers`` and their ``fold``."""
 
     cells: DataFrame
     edges: tuple[list[float], ...]
 
     @classmethod
-    def of(cls, labelled: DataFrame, apart_by: Sequence[str] = ()) -> "TrainingSet":
-        edges = quantile_edges(labelled)
+    def of(cls, labelled: DataFrame, bins: int = DEFAULT_BINS) -> "TrainingSet":
+        edges = quantile_edges(labelled, bins)
         splits = [[-np.inf, *inner, np.inf] for inner in edges]
         binned = Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=_BINS).transform(labelled)
-        cell = [*apart_by, *_BINS, LABEL]
-        cells = (
-            binned.withColumns({name: F.col(name).cast("int").alias(name, metadata={}) for name in _BINS})
-            .groupBy(*cell)
-            .agg(F.count("*").alias("customers"), *(F.min(feature).alias(feature) for feature in FEATURES))
-        )
-        # The cells fit one small file, as MAX_BINS bounds them. Its fixed order fixes the order of summation, so the
-        # same customers always give the same model.
-        return cls(materialize(cells.repartition(1).sortWithinPartitions(*cell)), edges)
+        fold = F.col("fold") if "fold" in labelled.columns else F.lit(0).alias("fold")
+        cells = binned.groupBy(*_BINS, LABEL, fold).agg(F.count("*").alias("customers"))
+        return cls(materialize(cells.select(*_BINS, LABEL, "customers", "fold")), edges)
+
+    def grow(self, trials: Sequence[Trial], tree_count: int, penalty: Penalty) -> np.ndarray:
+        cores = self.cells.sparkSession.sparkContext.defaultParallelism
+        tasks = max(2, min(cores, math.ceil(self.cells.count() / CELLS_PER_TASK)))
+        with Blocks(self.cells.repartition(tasks)) as blocks:
+            return grow(blocks, trials, tree_count, max(map(len, self.edges)) + 1, penalty)
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """A row of ``results`` per setting, the ``best`` of them, and its ``trees`` as fitted on all folds."""
 
+    results: DataFrame
+    best: Setting
+    trees: DataFrame
 
-def quantile_edges(rows: DataFrame) -> tuple[list[float], ...]:
-    """For each feature, the edges that cut its values into at most ``MAX_BINS`` bins of about equal size.
+
+def quantile_edges(rows: DataFrame, bins: int) -> tuple[list[float], ...]:
+    """For each feature, the edges that cut its values into at most ``bins`` bins of about equal size.
 
     They come from exact counts on a fine fixed scale. Unlike those of a sample or a sketch, they do not depend on
     how the rows are partitioned.
@@ -95,50 +103,43 @@ def quantile_edges(rows: DataFrame) -> tuple[list[float], ...]:
     def edges_of(position: int) -> list[float]:
         tally = sorted((step, count) for feature, step, count in histogram if feature == position)
         steps, counts = np.array(tally or [(0, 1)]).T
-        if len(steps) >= MAX_BINS:
-            quantiles = np.arange(1, MAX_BINS) * counts.sum() / MAX_BINS
+        if len(steps) >= bins:
+            quantiles = np.arange(1, bins) * counts.sum() / bins
             steps = np.unique(steps[np.searchsorted(counts.cumsum(), quantiles)])
         return (np.sign(steps + 0.5) * np.expm1(np.abs(steps + 0.5) / EDGE_STEPS)).tolist()
 
     return tuple(map(edges_of, range(len(FEATURES))))
 
 
-def fit_trees(training: TrainingSet, setting: Setting, seed: int = DEFAULT_SEED) -> DataFrame:
+def fit_trees(training: TrainingSet, setting: Setting, penalty: Penalty = Penalty()) -> DataFrame:
     """Fit boosted trees with logistic loss and return them in the ``churn_trees`` layout; none for no customers."""
-    spark = training.cells.sparkSession
-    if training.cells.isEmpty():
-        return summary_table(spark, [], SCHEMAS["churn_trees"])
-    classifier = GBTClassifier(
-        labelCol=LABEL,
-        weightCol="customers",
-        stepSize=setting.learning_rate,
-        maxDepth=setting.max_depth,
-        maxIter=setting.tree_count,
-        maxBins=MAX_BINS,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
-        seed=seed,
-    )
-    model = classifier.fit(VectorAssembler(inputCols=_BINS, outputCol="features").transform(training.cells))
-    return _tree_table(spark, model, training.edges)
+    trees = training.grow([Trial(setting.learning_rate, setting.max_depth)], setting.tree_count, penalty)
+    return _tree_table(training.cells.sparkSession, trees[:, 0], training.edges)
 
 
 def cross_validate(
-    labelled: DataFrame, grid: Sequence[Setting] = SEARCH_GRID, folds: int = 3, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """One row per setting with its held-out ROC-AUC in each stratified fold, their mean, and which one ``is_best``.
-
-    Settings that differ only in tree count share one fit, as the shorter model is the start of the longer one.
+    labelled: DataFrame,
+    grid: Sequence[Setting] = SEARCH_GRID,
+    folds: int = 3,
+    seed: int = DEFAULT_SEED,
+    bins: int = DEFAULT_BINS,
+    penalty: Penalty = Penalty(),
+) -> Tuning:
+    """Compare settings by their held-out ROC-AUC in each stratified fold; the highest mean ``is_best``.
+
+    All folds of all settings grow in the same passes, and so do the fits on all folds, of which the winner's is kept.
+    Settings that differ only in tree count share a fit, as the shorter model is the start of the longer one.
     """
     spark = labelled.sparkSession
-    training = TrainingSet.of(materialize(stratified_folds(labelled, "customer_id", LABEL, folds, seed)), ["fold"])
-    families: dict[tuple[int, float], dict[int, Setting]] = {}
-    for setting_no, setting in enumerate(grid, start=1):
-        families.setdefault((setting.max_depth, setting.learning_rate), {})[setting_no] = setting
+    training = TrainingSet.of(materialize(stratified_folds(labelled, "customer_id", LABEL, folds, seed)), bins)
+    shapes = sorted({(setting.learning_rate, setting.max_depth) for setting in grid})
+    trials = [Trial(*shape, fold) for shape in shapes for fold in (*range(folds), NO_FOLD)]
+    trees = training.grow(trials, max(setting.tree_count for setting in grid), penalty)
+    trees = trees.reshape(len(trees), len(shapes), folds + 1, trees.shape[-1])
+    models = [(setting.tree_count, shapes.index((setting.learning_rate, setting.max_depth))) for setting in grid]
 
-    deepest_first = [families[shape] for shape in sorted(families, reverse=True)]
-    trials = (partial(_held_out_scores, training, *trial, seed) for trial in product(deepest_first, range(folds)))
     aucs = (
-        roc_auc(reduce(DataFrame.unionByName, concurrently(spark, trials)), ["setting_no", "fold"], "customers")
+        roc_auc(_held_out_scores(training.cells, trees[:, :, :folds], models), ["setting_no", "fold"], "customers")
         .groupBy("setting_no")
         .agg(
             F.array(*(F.max(F.when(F.col("fold") == n, F.col("roc_auc"))) for n in range(folds))).alias("fold_aucs"),
@@ -147,50 +148,51 @@ def cross_validate(
     )
     records = [{"setting_no": number, **asdict(setting)} for number, setting in enumerate(grid, start=1)]
     best_first = Window.orderBy(F.desc_nulls_last("mean_auc"), "setting_no")
-    return (
+    results = materialize(
         summary_table(spark, records, f"setting_no int, {SETTING_SCHEMA}")
         .withColumn("train_rows", labelled.agg(F.count("*")).scalar())
         .join(aucs, "setting_no", "left")
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
-
-
-def best_setting(results: DataFrame) -> Setting:
-    """The winner in a result of ``cross_validate``."""
-    return Setting(*results.where("is_best").select("learning_rate", "max_depth", "tree_count").first())
-
-
-def _held_out_scores(training: TrainingSet, settings: dict[int, Setting], fold: int, seed: int) -> DataFrame:
-    """The cells of one fold, scored under each numbered setting by a model fitted on the other folds."""
-    is_held_out = F.col("fold") == fold
-    rest = replace(training, cells=training.cells.where(~is_held_out))
-    longest = TreeEnsemble.from_table(fit_trees(rest, max(settings.values()), seed))
-    scores = [
-        F.struct(F.lit(number).alias("setting_no"), longest.first(setting.tree_count).log_odds().alias("y_prob"))
-        for number, setting in settings.items()
-    ]
-    held_out = training.cells.where(is_held_out).withColumn("scores", F.array(*scores))
-    return held_out.select("fold", "customers", F.col(LABEL).alias("y_true"), F.inline("scores"))
-
-
-def _tree_table(spark: SparkSession, model: GBTClassificationModel, edges: Sequence[list[float]]) -> DataFrame:
-    """Restate an MLlib model over bins as trees over the raw features whose leaves add up to log-odds."""
-    saved = scratch_path(spark)
-    model.write().save(saved)
-
-    node = F.col("nodeData")
-    is_split, feature = node["leftChild"] >= 0, node["split"]["featureIndex"]
-    last_left_bin = F.floor(F.get(node["split"]["leftCategoriesOrThreshold"], 0)).cast("int")
-    # MLlib's log-odds are twice the weighted sum of its trees.
-    leaf_scale = F.get(F.lit([2.0 * weight for weight in model.treeWeights]), F.col("treeID"))
-    restated = F.struct(
-        F.when(is_split, F.get(F.lit(list(FEATURES)), feature)).alias("feature_name"),
-        F.when(is_split, F.get(F.get(F.lit(list(edges)), feature), last_left_bin)).alias("threshold"),
-        F.when(is_split, node["leftChild"]).alias("left_pos"),
-        F.when(is_split, node["rightChild"]).alias("right_pos"),
-        F.when(~is_split, node["prediction"] * leaf_scale).alias("leaf_value"),
-        F.rint(node["impurityStats"][0]).cast("bigint").alias("cover"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(node["id"], restated.alias("node"))))["node"]
-    nodes = spark.read.parquet(f"{saved}/data")
-    return nodes.groupBy(F.col("treeID").cast("bigint").alias("tree_id")).agg(in_order.alias("nodes"))
+    best = results.where("is_best").first().setting_no - 1
+    tree_count, shape = models[best]
+    return Tuning(results, grid[best], _tree_table(spark, trees[:tree_count, shape, folds], training.edges))
+
+
+def _held_out_scores(cells: DataFrame, trees: np.ndarray, models: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each cell's score under each model, given as tree count and shape, from the fit that has not seen its fold."""
+
+    @F.pandas_udf("array<double>")
+    def scores(bins: pd.DataFrame, folds: pd.Series) -> pd.Series:
+        log_odds = np.zeros((len(folds), len(models)))
+        for fold in folds.unique():
+            is_own = folds.to_numpy() == fold
+            binned = np.ascontiguousarray(bins.to_numpy()[is_own].T)
+            for count, totals in enumerate(accumulate(leaf_values(tree, binned) for tree in trees[:, :, fold]), 1):
+                for column, (tree_count, shape) in enumerate(models):
+                    if tree_count == count:
+                        log_odds[is_own, column] = totals[shape]
+        return pd.Series(list(log_odds))
+
+    by_setting = F.posexplode(scores(F.struct(*_BINS), "fold")).alias("setting_no", "y_prob")
+    scored = cells.select("fold", "customers", F.col(LABEL).alias("y_true"), by_setting)
+    return materialize(scored.withColumn("setting_no", F.col("setting_no") + 1))
+
+
+def _tree_table(spark: SparkSession, trees: np.ndarray, edges: Sequence[list[float]]) -> DataFrame:
+    """Restate trees over bins as trees over the raw features."""
+
+    def restate(tree: list[tuple]) -> list[dict]:
+        nodes, positions = [], [1]
+        for position in positions:
+            feature, last_left, value, cover = tree[position]
+            if last_left == UNSPLIT:
+                nodes.append({"leaf_value": value, "cover": cover})
+                continue
+            split = {"feature_name": FEATURES[feature], "threshold": edges[feature][last_left], "cover": cover}
+            nodes.append(split | {"left_pos": len(positions), "right_pos": len(positions) + 1})
+            positions += [2 * position, 2 * position + 1]
+        return nodes
+
+    records = ({"tree_id": number, "nodes": restate(tree.tolist())} for number, tree in enumerate(trees))
+    return summary_table(spark, records, SCHEMAS["churn_trees"])

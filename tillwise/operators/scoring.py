@@ -12,12 +12,12 @@ from tillwise.operators.trees import EFFECTS, TreeEnsemble, probability
 FLAT_COVARIANCE = 1e-12
 
 
-def churn_probability(model: TreeEnsemble) -> Column:
-    """The model's probability for a row, or the rule of thumb's if the model has no trees."""
-    return probability(model.log_odds()) if model.trees else rules.rule_churn_probability(F.col("recency"))
+def churn_probability(model: TreeEnsemble | None) -> Column:
+    """The model's probability for a row, or without a model that of the rule of thumb."""
+    return rules.rule_churn_probability(F.col("recency")) if model is None else probability(model.log_odds())
 
 
-def score(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
+def score(rows: DataFrame, model: TreeEnsemble | None) -> DataFrame:
     """Add probability, class, risk level and ``scoring_mode`` to the rows that have all features.
 
     The mode is 'production' for a model and 'mock' for the rule of thumb. Works on tables and on streams.
@@ -27,7 +27,7 @@ def score(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
         {
             "churn_prediction": rules.predicted_class(F.col("churn_probability")),
             "risk_level": rules.risk_level(F.col("churn_probability")),
-            "scoring_mode": F.lit("production" if model.trees else "mock"),
+            "scoring_mode": F.lit("mock" if model is None else "production"),
         }
     )
 

@@ -29,18 +29,12 @@ class TreeEnsemble:
     trees: tuple[tuple[tuple, ...], ...] = ()
 
     @classmethod
-    def from_table(cls, table: DataFrame | None) -> "TreeEnsemble":
-        """Load a model; a missing or empty table gives one without trees."""
-        if table is None:
-            return cls()
+    def from_table(cls, table: DataFrame) -> "TreeEnsemble":
+        """Load a model; an empty table gives one without trees, whose log-odds are 0."""
         nodes = table.select("tree_id", F.posexplode("nodes").alias("position", "node"))
         rows = collect_summary(nodes, ["tree_id", "position"], MAX_NODES, "tree nodes")
         return cls(tuple(tuple(tuple(row.node) for row in tree) for _, tree in groupby(rows, itemgetter(0))))
 
-    def first(self, tree_count: int) -> "TreeEnsemble":
-        """The model as it stood after this many boosting steps."""
-        return TreeEnsemble(self.trees[:tree_count])
-
     def log_odds(self) -> Column:
         """The score of a row, whose features must not be null."""
         worth = self._worth()
@@ -80,8 +74,7 @@ class TreeEnsemble:
     def _worth(self) -> Callable[[pd.DataFrame, Collection[str]], np.ndarray]:
         """The expected log-odds of each row when only some features are known (Lundberg et al. 2020).
 
-        A split on any other feature takes both branches, weighted by the training rows that took them. The function
-        returned refers to nothing in this package, so tasks can run it without importing it.
+        A split on any other feature takes both branches, weighted by the training rows that took them.
         """
         trees = self.trees
 

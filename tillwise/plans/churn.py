@@ -17,7 +17,7 @@ from tillwise.operators.scoring import churn_probability, explain, score
 from tillwise.operators.trees import EFFECTS, TreeEnsemble, probability
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_optional_table, read_partitioned_facts, read_table
 
 
 def churn_labels(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -53,12 +53,16 @@ def stratified_folds(
 
 
 def train_churn_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    bins: int = boosting.DEFAULT_BINS,
 ) -> DataFrame:
     """Fit the standard boosted-tree model on the whole churn set, save it, and score the set with the saved copy."""
     labelled = materialize(churn_labels(spark, data_dir, cutoff))
     with Store(spark, out_dir).change() as change:
-        model = churn.train(change, labelled, STANDARD_SETTING)
+        model = churn.train(change, labelled, [STANDARD_SETTING], bins=bins)
     return score(labelled, model).drop("risk_level", "scoring_mode")
 
 
@@ -68,12 +72,13 @@ def tune_churn_model(
     out_dir: str | None = None,
     cutoff: str = DEFAULT_CUTOFF,
     grid: Sequence[Setting] = SEARCH_GRID,
+    bins: int = boosting.DEFAULT_BINS,
 ) -> DataFrame:
     """Cross-validate a grid of boosted-tree settings on the training customers, then refit and save the best."""
     training = churn.hold_out(churn_labels(spark, data_dir, cutoff)).where(F.col("side") == "train")
     store = Store(spark, out_dir)
     with store.change() as change:
-        churn.train(change, training, churn.tune(change, training, grid))
+        churn.train(change, training, grid, bins=bins)
     return store.read(churn.CHURN_TUNING)
 
 
@@ -83,17 +88,33 @@ def churn_training_run(
     out_dir: str | None = None,
     cutoff: str = DEFAULT_CUTOFF,
     grid: Sequence[Setting] = SEARCH_GRID,
+    bins: int = boosting.DEFAULT_BINS,
 ) -> DataFrame:
     """Tune, fit and save the churn model, store its evaluation on held-out customers, and score the churn set."""
     with Store(spark, out_dir).change() as change:
-        return churn.training_run(change, churn_labels(spark, data_dir, cutoff), grid)
+        return churn.training_run(change, churn_labels(spark, data_dir, cutoff), grid, bins=bins)
+
+
+def retrain_and_rescore(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Retrain the churn model as a new recorded run, and score today's buyers with it and with the run before.
+
+    The model in service becomes the first run of a new ``out_dir``. The models of all runs stay loadable.
+    """
+    store, facts = Store(spark, out_dir), read_table(spark, data_dir, "fact_sales")
+    if (in_service := read_optional_table(spark, data_dir, "churn_trees")) is not None:
+        churn.adopt_model(store, in_service)
+    with store.change() as change:
+        churn.train(change, materialize(rfm.churn_set(facts, cutoff)), [STANDARD_SETTING])
+    return churn.rescore(store, rfm.customer_rfm(facts).drop("last_purchase_date"))
 
 
 def churn_out_of_time_validation(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, training_cutoff: str = "2011-06-01"
 ) -> DataFrame:
     """Score the churn set with a model trained at an earlier cutoff that has seen nothing from the later one on."""
-    facts = read_table(spark, data_dir, "fact_sales")
+    facts = read_partitioned_facts(spark, data_dir)
     history, _ = rfm.split_by_time(facts, cutoff)
     model = _shallow_model(materialize(rfm.churn_set(history, training_cutoff)))
     return rfm.churn_set(facts, cutoff).withColumn("churn_probability", churn_probability(model))

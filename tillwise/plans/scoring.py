@@ -1,9 +1,11 @@
 """Putting the churn model in service to work.
 
-The model is the ``churn_trees`` table of ``model_dir``, by default of ``data_dir``. Where there is none, the rule
-of thumb scores instead.
+The model is the ``churn_trees`` table of ``model_dir``, by default of ``data_dir``. Where there is none, the two
+jobs that must keep answering warn and use the rule of thumb. All others raise ``MissingTableError``.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,19 @@ from tillwise.operators.rfm import DEFAULT_CUTOFF, FEATURES, churn_set, customer
 from tillwise.operators.trees import TreeEnsemble
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
-from tillwise.sources.tables import read_optional_table, read_table, stream_table
+from tillwise.sources.tables import read_optional_table, read_partitioned_facts, read_table, stream_table
 from tillwise.streaming.requests import answer_requests
 
+log = logging.getLogger(__name__)
+
 
 def score_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Replace the table of every current buyer's churn probability, class and risk level."""
+    model = _model_if_any(spark, model_dir or data_dir)
     with Store(spark, out_dir).change() as change:
-        return change.replace("customer_scores", _scored_buyers(spark, data_dir, model_dir))
+        return change.replace("customer_scores", scoring.score(_buyers(spark, data_dir), model))
 
 
 def stream_churn_scoring(
@@ -34,7 +39,7 @@ def stream_churn_scoring(
     every: str | None = None,
 ) -> DataFrame:
     """Answer scoring requests as they arrive, each once across restarts, and quarantine the invalid ones."""
-    model = _model(spark, model_dir or data_dir)
+    model = _model_if_any(spark, model_dir or data_dir)
     return answer_requests(stream_table(spark, data_dir, "score_requests"), model, Store(spark, out_dir), every)
 
 
@@ -47,7 +52,7 @@ def replay_score_requests(spark: SparkSession, data_dir: str, model_dir: str | N
 def rule_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged scoring requests by the rule of thumb, as happens when no model is available."""
     requests = accepted(parse_requests(read_table(spark, data_dir, "score_requests")))
-    return scoring.score(requests, TreeEnsemble()).drop(*FEATURES, "scoring_mode")
+    return scoring.score(requests, None).drop(*FEATURES, "scoring_mode")
 
 
 def churn_attributions(
@@ -83,7 +88,7 @@ def model_vs_rule_backtest(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Judge the model and the rule of thumb side by side against who really churned after the cutoff."""
-    scorers = {"model": _model(spark, model_dir or data_dir), "rule": TreeEnsemble()}
+    scorers = {"model": _model(spark, model_dir or data_dir), "rule": None}
     scores = churn_set(read_table(spark, data_dir, "fact_sales"), cutoff).select(
         F.col("is_churned").alias("y_true"),
         *(scoring.churn_probability(model).alias(scorer) for scorer, model in scorers.items()),
@@ -92,14 +97,26 @@ def model_vs_rule_backtest(
 
 
 def _model(spark: SparkSession, folder: str) -> TreeEnsemble:
-    return TreeEnsemble.from_table(read_optional_table(spark, folder, "churn_trees"))
+    return TreeEnsemble.from_table(read_table(spark, folder, "churn_trees"))
+
+
+def _model_if_any(spark: SparkSession, folder: str) -> TreeEnsemble | None:
+    table = read_optional_table(spark, folder, "churn_trees")
+    if table is not None and (model := TreeEnsemble.from_table(table)).trees:
+        return model
+    log.warning("There is no churn model in %s, so the rule of thumb scores instead.", folder)
+    return None
+
+
+def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_rfm(read_table(spark, data_dir, "fact_sales")).drop("last_purchase_date")
 
 
 def _scored_buyers(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    features = customer_rfm(read_table(spark, data_dir, "fact_sales")).drop("last_purchase_date")
-    return scoring.score(features, _model(spark, model_dir or data_dir))
+    model = _model(spark, model_dir or data_dir)
+    return scoring.score(_buyers(spark, data_dir), model)
 
 
 def _explained_buyers(spark: SparkSession, data_dir: str, model_dir: str | None, cutoff: str) -> DataFrame:
-    features = rfm_as_of(read_table(spark, data_dir, "fact_sales"), cutoff)
+    features = rfm_as_of(read_partitioned_facts(spark, data_dir), cutoff)
     return scoring.explain(features, _model(spark, model_dir or data_dir))

@@ -48,6 +48,7 @@ def ask(requests: DataFrame, transport: Transport | None, concurrent_calls: int
     The answers are stored at once, so using the result twice does not pay for the calls twice.
     """
     if transport is None:
+        logging.getLogger(__name__).warning("%s is not set, so no language model is asked.", ENDPOINT_SETTING)
         return requests.withColumn("reply_body", F.lit(None).cast("string"))
 
     def call(request_json: str) -> str | None:
