@@ -87,11 +87,12 @@ def test_segment_customers_finds_tight_clusters_and_stores_everything(spark, med
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "awkward_dir"])
-def test_sweep_is_near_the_best_for_every_count(spark, request, tables):
+def test_sweep_is_near_the_best_for_every_count(spark, request, job_count, tables):
     data_dir = request.getfixturevalue(tables)
     points, _ = scaled_points(data_dir)
     fits = segments.kmeans_sweep(spark, data_dir).collect()
 
+    assert job_count() < 200
     assert [(fit.k, len(fit.centres), fit.customers) for fit in fits] == [(k, k, len(points)) for k in range(2, 7)]
     assert all(np.diff([fit.inertia for fit in fits]) < 0)
     for fit in fits:
@@ -101,6 +102,14 @@ def test_sweep_is_near_the_best_for_every_count(spark, request, tables):
         assert fit.silhouette == pytest.approx(exact_silhouettes(points, gaps.argmin(axis=1)).mean(), abs=0.01)
 
 
+@pytest.mark.parametrize("subset", range(8))
+def test_search_is_near_the_best_on_a_few_customers(spark, medium_dir, subset):
+    points = scaled_points(medium_dir)[0][subset::8][:205]
+    for k, found in kmeans.search_centres(members_frame(spark, points, [0] * 205), range(2, 7)).items():
+        inertia = (distances(points, [centre.point for centre in found]).min(axis=1) ** 2).sum()
+        assert inertia <= 1.02 * best_inertia(points, k)
+
+
 def test_saved_segmentation_labels_both_times_on_the_scale_of_the_past(spark, medium_dir):
     def logs(lines):
         sql = f"WITH facts AS ({lines}) SELECT * FROM ({SCALED_LOG_FEATURES_SQL.replace('fact_sales', 'facts')})"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillwise.concurrency import concurrently
 from tillwise.functions.measures import total
 from tillwise.jobs.run_log import record_run
-from tillwise.operators.centres import Centre, assign
+from tillwise.operators.centres import Centre, nearest_cluster_sql, squared_distances_sql
 from tillwise.operators.cluster_quality import estimated_silhouettes
-from tillwise.operators.kmeans import DEFAULT_STARTS, refine_centres, search_centres, segmentation_model
+from tillwise.operators.kmeans import DEFAULT_STARTS, search_centres, segmentation_model
 from tillwise.operators.sampling import DEFAULT_SEED
 from tillwise.operators.scaling import AXES, Scaling, principal_axes, project, unscalable
 from tillwise.sources.store import Change, Store
@@ -50,7 +50,6 @@ def segment_customers(
     scaling = Scaling.fit(rfm)
     points = scaling.transform(rfm)
     fits = search_centres(points, sorted({k, *compare_with}), seed=seed)
-    fits[k] = refine_centres(points, fits[k])
     model = segmentation_model(scaling, fits[k])
 
     def store_clusters() -> DataFrame:
@@ -75,7 +74,7 @@ def fit_model(change: Change, rfm: DataFrame, k: int = SEGMENT_COUNT, seed: int
     """Fit and store only the model, from a stored or materialized RFM table."""
     scaling = Scaling.fit(rfm)
     points = scaling.transform(rfm)
-    centres = refine_centres(points, search_centres(points, [k], seed=seed)[k])
+    centres = search_centres(points, [k], seed=seed)[k]
     segmentation_model(scaling, centres).save(change.replace_files(SEGMENT_MODEL))
 
 
@@ -86,14 +85,24 @@ def load_model(store: Store) -> PipelineModel:
 
 
 def _measure(points: DataFrame, fits: Mapping[int, Sequence[Centre]]) -> dict[int, dict]:
-    """Judge each fit on all points, each assigned to its nearest centre."""
-
-    def measure(k: int) -> dict:
-        figures = estimated_silhouettes(assign(points, fits[k])).agg(
+    """Judge all fits in the same passes over the points, each point assigned to its nearest centre."""
+    assignments = [
+        F.struct(
+            F.lit(k).alias("k"),
+            F.expr(nearest_cluster_sql(centres)).alias("cluster_id"),
+            F.array_min(F.expr(squared_distances_sql(centres))).alias("squared_distance"),
+        )
+        for k, centres in fits.items()
+    ]
+    figures = (
+        estimated_silhouettes(points.select(*AXES, F.inline(F.array(*assignments))), by="k")
+        .groupBy("k")
+        .agg(
             F.count("*").alias("customers"),
             total("squared_distance").alias("inertia"),
             F.avg("silhouette").alias("silhouette"),
         )
-        return {"k": k, "centres": [centre.point for centre in fits[k]], **figures.first().asDict()}
-
-    return dict(zip(fits, concurrently(points.sparkSession, (partial(measure, k) for k in fits)), strict=True))
+    )
+    measured = {row.k: row.asDict() for row in figures.collect()}
+    unmeasured = {"customers": 0, "inertia": 0.0, "silhouette": None}
+    return {k: {"k": k, "centres": [centre.point for centre in fits[k]], **measured.get(k, unmeasured)} for k in fits}

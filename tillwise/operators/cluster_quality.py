@@ -58,15 +58,19 @@ def squared_silhouettes(members: DataFrame) -> DataFrame:
     )
 
 
-def estimated_silhouettes(members: DataFrame, clusters_per_pass: int = CLUSTERS_PER_PASS) -> DataFrame:
+def estimated_silhouettes(
+    members: DataFrame, clusters_per_pass: int = CLUSTERS_PER_PASS, by: str | None = None
+) -> DataFrame:
     """Add an estimate of each member's Euclidean ``silhouette``, in time linear in the number of members.
 
     Every member is measured against the outline of every cluster, in which all its members are counted, so nothing
     is sampled. The only error is that of treating the members of one small cell as a cloud around their mean.
+    Several clusterings are measured in the same passes if the numeric column ``by`` tells them apart.
     """
     unknown = F.lit(None).cast("double")
-    measured = members.withColumns({"_within": unknown, "_between": unknown})
-    for done, outlines in enumerate(batched(_outlines(members).toLocalIterator(), clusters_per_pass)):
+    clustering = F.col(by) if by else F.lit(0)
+    measured = members.withColumns({"_clustering": clustering, "_within": unknown, "_between": unknown})
+    for done, outlines in enumerate(batched(_outlines(measured).toLocalIterator(), clusters_per_pass)):
         measured = (
             (materialize(measured) if done else measured)
             .withColumn("_pass", _mean_distances(outlines))
@@ -97,7 +101,8 @@ def _silhouette(within: Column, between: Column, noise: float) -> Column:
 
 def _outlines(members: DataFrame) -> DataFrame:
     """Per cluster, the ``moments`` of its members in each cell of a grid fitted to the cluster's own extent."""
-    extents = members.groupBy("cluster_id").agg(
+    cluster = ["_clustering", "cluster_id"]
+    extents = members.groupBy(*cluster).agg(
         F.array(*map(F.avg, AXES)).alias("_mean"), F.array(*map(F.stddev_pop, AXES)).alias("_deviation")
     )
 
@@ -106,36 +111,37 @@ def _outlines(members: DataFrame) -> DataFrame:
         return F.least(F.floor(F.tanh(offset / 2) * OUTLINE_STEPS), F.lit(OUTLINE_STEPS - 1)).alias(f"_{axis}")
 
     return (
-        members.join(materialize(extents), "cluster_id")
-        .groupBy("cluster_id", *(step(position, axis) for position, axis in enumerate(AXES)))
+        members.join(materialize(extents), cluster)
+        .groupBy(*cluster, *(step(position, axis) for position, axis in enumerate(AXES)))
         .agg(F.struct(*moments()).alias("cell"))
-        .groupBy("cluster_id")
+        .groupBy(*cluster)
         .agg(F.collect_list("cell").alias("cells"))
     )
 
 
 def _mean_distances(outlines: Sequence[Row]) -> Column:
     """A row's mean distance ``within`` its own cluster, if that is outlined here, and the lowest one to another."""
-    clusters = [(cluster_id, *map(np.array, zip(*cells, strict=True))) for cluster_id, cells in outlines]
+    clusters = [(*ids, *map(np.array, zip(*cells, strict=True))) for *ids, cells in outlines]
     rows_at_once = 64
 
     @F.pandas_udf("within double, between double")
-    def measure(own_ids: pd.Series, coordinates: pd.DataFrame) -> pd.DataFrame:
+    def measure(clusterings: pd.Series, own_ids: pd.Series, coordinates: pd.DataFrame) -> pd.DataFrame:
         points = coordinates.to_numpy()
-        within, between, summed = np.full((3, len(points)), np.nan)
-        for cluster_id, means, sizes, spreads in clusters:
+        within, between = np.full((2, len(points)), np.nan)
+        for clustering, cluster_id, means, sizes, spreads in clusters:
+            rows = np.flatnonzero(clusterings.to_numpy() == clustering)
             # |x - c|^2 = x.x - 2 x.c + c.c as one matrix product, with the origin in the cluster for precision.
             # Of a cell's spread, the two thirds that lie across the line of sight add to that.
-            x, c = points - means[0], means - means[0]
+            x, c, summed = points[rows] - means[0], means - means[0], np.empty(len(rows))
             of_points = np.column_stack([(x * x).sum(axis=1), x, np.ones(len(x))])
             of_cells = np.vstack([np.ones(len(c)), -2 * c.T, (c * c).sum(axis=1) + spreads * (2 / 3)])
-            for first in range(0, len(points), rows_at_once):
+            for first in range(0, len(rows), rows_at_once):
                 some = slice(first, first + rows_at_once)
                 squares = of_points[some] @ of_cells
                 summed[some] = np.sqrt(np.abs(squares, out=squares), out=squares) @ sizes
-            is_own, size = own_ids.to_numpy() == cluster_id, sizes.sum()
-            within[is_own] = summed[is_own] / (size - 1) if size > 1 else np.nan
-            between[~is_own] = np.fmin(between[~is_own], summed[~is_own] / size)
+            is_own, size = own_ids.to_numpy()[rows] == cluster_id, sizes.sum()
+            within[rows[is_own]] = summed[is_own] / (size - 1) if size > 1 else np.nan
+            between[rows[~is_own]] = np.fmin(between[rows[~is_own]], summed[~is_own] / size)
         return pd.DataFrame({"within": within, "between": between})
 
-    return measure("cluster_id", F.struct(*AXES))
+    return measure("_clustering", "cluster_id", F.struct(*AXES))

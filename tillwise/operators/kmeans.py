@@ -1,27 +1,24 @@
 """K-means over customers in scaled RFM space.
 
-Trying ten starts for each of five cluster counts would read every customer about a thousand times. Instead one
-aggregation gathers the customers into the cells of a fine grid, MLlib runs all starts on those weighted cells, and
-only the winner is refined against the customers themselves.
+Ten starts for each of five cluster counts would read every customer about a thousand times if they ran one by one.
+Here all of them are seeded and moved together, so a pass over the customers serves every run that has not settled.
 """
 
 import math
 from collections.abc import Sequence
 from functools import partial
-from itertools import batched, product
+from itertools import batched
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import concurrently
-from tillwise.operators.centres import NOISE, Centre, assign, cluster_centres, moments, nearest_cluster_sql
+from tillwise.operators.centres import Centre, assign, cluster_centres, nearest_cluster_sql
+from tillwise.operators.passes import Blocks
 from tillwise.operators.sampling import DEFAULT_SEED
 from tillwise.operators.scaling import AXES, IS_SCALABLE, Scaling
-from tillwise.sources.scratch import materialize
 
 DEFAULT_STARTS = 10
 MAX_ITERATIONS = 300
@@ -29,31 +26,22 @@ MAX_ITERATIONS = 300
 # Centres have settled once none moves further than this many standard deviations.
 TOLERANCE = 0.003
 
-# The grid has this many cells on each side of the mean along each axis, so about 125,000 however many points there
-# are. A cell is a fifth of a standard deviation wide at the mean and widens outwards.
-GRID_STEPS = 25
-
-# Points that fill fewer cells than this would be blurred by the grid; they get a finer one.
-MIN_CELLS = 500
+# Each seed is the best of this many customers, drawn with a chance that grows with their squared distance.
+SEED_CANDIDATES = 3
 
 
 def search_centres(
     points: DataFrame, cluster_counts: Sequence[int], starts: int = DEFAULT_STARTS, seed: int = DEFAULT_SEED
 ) -> dict[int, list[Centre]]:
     """For each cluster count, the centres of the best of ``starts`` runs, numbered by recency, most recent first."""
-    cells = _grid_cells(points)
-    if cells.isEmpty():
-        return {k: [] for k in cluster_counts}
-
-    def run(k: int, start: int) -> tuple[float, list[tuple[float, ...]]]:
-        # The default block solver fails when there are fewer distinct points than clusters.
-        kmeans = KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, tol=TOLERANCE, weightCol="size", solver="row")
-        model = kmeans.fit(cells)
-        return model.summary.trainingCost, sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
-
-    runs = concurrently(points.sparkSession, (partial(run, *each) for each in product(cluster_counts, range(starts))))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "customer_id"), 12)
+    with Blocks(points.select(*AXES, ticket)) as blocks:
+        seeds = _draw_seeds(blocks, max(cluster_counts), starts, np.random.default_rng(seed))
+        if seeds is None:
+            return {k: [] for k in cluster_counts}
+        runs = _settle(blocks, [sequence[:k] for k in cluster_counts for sequence in seeds])
     return {
-        k: [Centre(cluster_id, point) for cluster_id, point in enumerate(min(attempts)[1])]
+        k: [Centre(cluster_id, tuple(point)) for cluster_id, point in enumerate(min(attempts)[1])]
         for k, attempts in zip(cluster_counts, batched(runs, starts), strict=True)
     }
 
@@ -63,7 +51,7 @@ def refine_centres(
 ) -> list[Centre]:
     """Move each centre to the mean of the points nearest to it until all settle; a centre without points stays.
 
-    Each move is one scan that shuffles a row per cluster and task. MLlib cannot start from given centres.
+    Each move is one scan that shuffles a row per cluster and task.
     """
     centres = list(centres)
     for _ in range(max_moves):
@@ -95,19 +83,66 @@ def segmentation_model(scaling: Scaling, centres: Sequence[Centre]) -> PipelineM
     return PipelineModel([SQLTransformer(statement=scale), SQLTransformer(statement=label)])
 
 
-def _grid_cells(points: DataFrame) -> DataFrame:
-    """The mean ``features`` and ``size`` of each occupied grid cell, in an order that makes seeded fits repeatable."""
-    names = [f"{axis}_cell" for axis in AXES]
-    # Each finer grid cuts a cell into 8^3, so it holds at most that many times ``MIN_CELLS``.
-    for steps in (GRID_STEPS * 8**refinement for refinement in range(10)):
-        cells = materialize(
-            points.groupBy(*(F.floor(F.tanh(F.col(axis) / 5) * steps).alias(f"{axis}_cell") for axis in AXES))
-            .agg(*moments())
-            .repartition(1)
-            .sortWithinPartitions(*names)
-            .select(array_to_vector("point").alias("features"), "size", "spread")
-        )
-        count, blurred = cells.agg(F.count("*"), F.count_if(F.col("spread") > NOISE**2)).first()
-        if count >= MIN_CELLS or not blurred:
+def _draw_seeds(blocks: Blocks, count: int, starts: int, random: np.random.Generator) -> np.ndarray | None:
+    """Greedy k-means++ (Arthur and Vassilvitskii 2007): ``count`` seeds per start, of which any first k suit k."""
+    seeds = np.empty((starts, 0, len(AXES)))
+    for _ in range(count):
+        draws = SEED_CANDIDATES if seeds.size else 1
+        scramblers = random.integers(1 << 64, size=(starts, draws, 1), dtype=np.uint64) | np.uint64(1)
+        winners = blocks.reduce(partial(_race, seeds, scramblers), _faster)
+        if winners is None:
+            return None
+        candidates = winners[..., 1:]
+        best = blocks.reduce(partial(_inertia_with, seeds, candidates)).argmin(axis=1) if seeds.size else 0
+        seeds = np.concatenate([seeds, candidates[np.arange(starts), best, None]], axis=1)
+    return seeds
+
+
+def _settle(blocks: Blocks, runs: list[np.ndarray]) -> list[tuple[float, list[list[float]]]]:
+    """Lloyd's moves for all runs; returns the inertia and the sorted centres of each."""
+    inertias, moving = [0.0] * len(runs), list(range(len(runs)))
+    for _ in range(MAX_ITERATIONS):
+        current = [runs[run] for run in moving]
+        tallies = np.split(blocks.reduce(partial(_cluster_tallies, current)), np.cumsum([*map(len, current)])[:-1])
+        for run, centres, tally in zip(list(moving), current, tallies, strict=True):
+            sizes, squares, sums = tally[:, :1], tally[:, 1], tally[:, 2:]
+            runs[run] = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+            shifts = ((runs[run] - centres) ** 2).sum(axis=1)
+            inertias[run] = squares.sum() - sizes[:, 0] @ shifts
+            if shifts.max() <= TOLERANCE**2:
+                moving.remove(run)
+        if not moving:
             break
-    return cells
+    return [(inertia, sorted(centres.tolist())) for inertia, centres in zip(inertias, runs, strict=True)]
+
+
+def _squared_distances(centres: np.ndarray, block: np.ndarray) -> np.ndarray:
+    return sum((block[axis] - centres[..., axis, None]) ** 2 for axis in range(centres.shape[-1]))
+
+
+def _race(seeds: np.ndarray, scramblers: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """A weighted draw as a race, in which a customer's speed is their weight: each winner's time and point."""
+    speeds = _squared_distances(seeds, block).min(axis=1, keepdims=True) if seeds.size else 1.0
+    luck = (block[-1].astype(np.uint64) * scramblers + 0.5) / 2.0**64
+    times = -np.log(luck) / np.maximum(speeds, 1e-300)
+    return np.concatenate([times.min(axis=-1, keepdims=True), block[:-1].T[times.argmin(axis=-1)]], axis=-1)
+
+
+def _faster(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.where(one[..., :1] <= other[..., :1], one, other)
+
+
+def _inertia_with(seeds: np.ndarray, candidates: np.ndarray, block: np.ndarray) -> np.ndarray:
+    nearest = _squared_distances(seeds, block).min(axis=1, keepdims=True)
+    return np.minimum(nearest, _squared_distances(candidates, block)).sum(axis=-1)
+
+
+def _cluster_tallies(runs: Sequence[np.ndarray], block: np.ndarray) -> np.ndarray:
+    """For each centre of each run: the number of points nearest to it, their squared distances and their sum."""
+    tallies = []
+    for centres in runs:
+        distances = _squared_distances(centres, block)
+        nearest = distances.argmin(axis=0)
+        amounts = (None, distances.min(axis=0), *block[:-1])
+        tallies.append(np.column_stack([np.bincount(nearest, amount, len(centres)) for amount in amounts]))
+    return np.vstack(tallies)

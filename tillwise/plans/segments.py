@@ -13,7 +13,7 @@ from tillwise.operators.scaling import AXES, LOGS, Scaling, log_features, princi
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
 from tillwise.sources.summaries import summary_table
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_partitioned_facts, read_table
 
 
 def scaled_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def segment_customers(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cluster the buyers into segments, place them on two principal axes, and store the table and the model."""
-    features = materialize(rfm.customer_rfm(read_table(spark, data_dir, "fact_sales")))
+    features = rfm.customer_rfm(read_table(spark, data_dir, "fact_sales"))
     with Store(spark, out_dir).change() as change:
         return segmentation.segment_customers(change, features, k, seed=seed)
 
@@ -60,9 +60,9 @@ def apply_saved_segmentation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = rfm.DEFAULT_CUTOFF
 ) -> DataFrame:
     """Fit and save segments on the time before the cutoff, then label past and present with the reloaded model."""
-    facts = read_table(spark, data_dir, "fact_sales")
+    facts = read_partitioned_facts(spark, data_dir)
     history, _ = rfm.split_by_time(facts, cutoff)
-    past = materialize(rfm.customer_rfm(history))
+    past = rfm.customer_rfm(history)
     store = Store(spark, out_dir)
     with store.change() as change:
         segmentation.fit_model(change, past)
@@ -104,9 +104,8 @@ def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled(features: DataFrame) -> DataFrame:
-    """Scale features that are stored first, since fitting the scale and every later step read them again."""
-    stored = materialize(features.drop("last_purchase_date"))
-    return Scaling.fit(stored).transform(stored)
+    """Scale features that are stored, since fitting the scale and every later step read them again."""
+    return Scaling.fit(features).transform(features.drop("last_purchase_date"))
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +115,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 def _filed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scaled buyers with their stored ``cluster_id``, null for those who have none."""
     features = rfm.customer_rfm(read_table(spark, data_dir, "fact_sales"))
-    return _scaled(features.join(read_table(spark, data_dir, "customer_segments"), "customer_id", "left"))
+    return _scaled(materialize(features.join(read_table(spark, data_dir, "customer_segments"), "customer_id", "left")))
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
