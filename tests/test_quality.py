@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import assert_rows, at, frame
-from tillwise.jobs.quality import QUARANTINED_CUSTOMERS, rfm_contract_report, screen_customers
+from tests.support import assert_rows, at, frame, write_tables
+from tillwise.jobs.quality import ACCEPTED_CUSTOMERS, QUARANTINED_CUSTOMERS, rfm_contract_report, screen_customers
 from tillwise.operators import expectations as expect
 from tillwise.operators.requests import parse_requests
+from tillwise.operators.scaling import unscalable
 from tillwise.plans import marts, quality
 from tillwise.sources.store import MissingTableError, Store
 
@@ -106,3 +107,11 @@ def test_rejected_requests_keep_their_body(spark, awkward_dir, out_dir):
     quarantine = Store(spark, out_dir).read("quarantined_requests")
     assert quarantine.count() == 10
     assert '"12,5"' in quarantine.where("reject_reason = 'monetary_value'").first().request_body
+
+
+def test_gate_and_quarantine_agree_on_a_total_of_zero(spark, tmp_path, out_dir):
+    lines = [("1", "A", 1, 1, at("2011-01-01"), price) for price in (0.3, -0.1, -0.2)]
+    data_dir = write_tables(tmp_path, {"fact_sales": lines})
+    quality.rfm_quality_gate(spark, data_dir, enforce=True)
+    assert quality.quarantine_customers(spark, data_dir, out_dir).isEmpty()
+    assert unscalable(Store(spark, out_dir).read(ACCEPTED_CUSTOMERS)).isEmpty()

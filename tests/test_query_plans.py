@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide whether they hold up on large, skewed data."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillwise.operators import rfm, sales
-from tillwise.plans import churn, marts, personas, scoring
+from tillwise.plans import churn, marts, personas, quality, scoring
 from tillwise.sources.tables import read_table
 
 
@@ -50,6 +51,29 @@ def test_facts_are_scanned_once_and_joined_to_nothing(spark, small_dir, final_pl
     assert text.count("FileScan") == 1 and "Join" not in text
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        marts.customer_rfm,
+        marts.rfm_monthly_snapshots,
+        marts.retention_by_segment,
+        personas.persona_migration,
+        personas.segment_value_rollup,
+        quality.expect_references,
+    ],
+)
+def test_facts_are_scanned_once_counting_intermediate_tables(spark, small_dir, final_plan, monkeypatch, plan):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    plans.append(final_plan(plan(spark, small_dir)))
+    assert "".join(plans).count("fact_sales.parquet") == 1
+
+
 def test_model_is_evaluated_once_per_row(spark, small_dir, final_plan):
     assert final_plan(scoring.value_at_risk_by_segment(spark, small_dir)).count("ArrowEvalPython") == 1
 

@@ -1,10 +1,12 @@
-"""Eleven invoice lines and six predictions whose results were worked out by hand."""
+"""Eleven invoice lines and a few predictions whose results were worked out by hand."""
 
+import math
 from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, at, frame, write_tables
+from tillwise.cli import entry_points
 from tillwise.operators import cohorts, evaluation, ingest, rfm, sales
 
 LINES = [
@@ -21,6 +23,100 @@ LINES = [
     (11, "1009", "C3", "Gift", 1, "2011-09-30 12:00:00", 0.0, 4, "UK"),
 ]
 
+# Score and outcome of four predictions made in August and four made in September.
+PREDICTIONS = [(0.9, 1), (0.7, 1), (0.7, 0), (0.6, 0), (0.5, 1), (0.4, 0), (0.1, 0), (0.8, None)]
+
+# Spend below 50 gives a churn probability of 0.75, and any other 0.25.
+TREE = [
+    ("monetary_value", 50.0, 1, 2, None, 2),
+    (None, None, None, None, math.log(3), 1),
+    (None, None, None, None, -math.log(3), 1),
+]
+
+JANUARY, FEBRUARY, AUGUST, SEPTEMBER, OCTOBER = (date(2011, month, 1) for month in (1, 2, 8, 9, 10))
+
+# Customer 4 is in neither the dimension nor a segment. Customers 1 and 2 form segment 0, and customer 3 segment 1.
+RESULTS = {
+    "revenue_reconciliation": [
+        ("2011-01", 70.0, 0.0, 0.0, 70.0),
+        ("2011-02", 0.0, -25.0, 0.0, -25.0),
+        ("2011-08", 6.0, 0.0, 6.0, 0.0),
+        ("2011-09", 40.0, -5.0, 0.0, 35.0),
+    ],
+    "cohort_revenue": [
+        (JANUARY, 0, 2, 70.0, 35.0),
+        (JANUARY, 1, 2, -5.0, 32.5),
+        (JANUARY, 8, 2, 35.0, 50.0),
+        (FEBRUARY, 0, 1, -20.0, -20.0),
+    ],
+    "rfm_monthly_snapshots": [
+        (FEBRUARY, 1, 21, 1, 50.0),
+        (FEBRUARY, 2, 0, 1, 20.0),
+        (SEPTEMBER, 1, 233, 1, 50.0),
+        (SEPTEMBER, 2, 0, 2, 26.0),
+        (OCTOBER, 1, 30, 2, 90.0),
+        (OCTOBER, 2, 30, 2, 26.0),
+        (OCTOBER, 4, 0, 1, 0.0),
+    ],
+    "retention_by_segment": [
+        *((0, period, 2, active, active / 2) for period, active in enumerate([2, 1, 0, 0, 0, 0, 0, 1, 2])),
+        *((1, period, 1, active, active / 1) for period, active in enumerate([1, 0, 0, 0, 0, 0, 0, 0])),
+    ],
+    "persona_migration": [
+        ("At Risk / Lost", "New / Promising", 1, 1.0),
+        ("New / Promising", "New / Promising", 1, 1.0),
+        ("Not Yet Buying", "New / Promising", 1, 1.0),
+    ],
+    "churn_rate_by_cutoff": [(AUGUST, 2, 0, 0.0), (SEPTEMBER, 2, 1, 0.5)],
+    "segment_value_rollup": [
+        ("bin", "Regulars", "2-3 Purchases", 2, 116.0),
+        ("persona", "Regulars", "All", 2, 116.0),
+        ("total", "All Customers", "All", 2, 116.0),
+    ],
+    "expect_references": [("customer_id", 10, 1, 10.0, False, 1), ("stock_code", 10, 0, 0.0, True, 0)],
+    "confusion_matrix": [("v", 0, 0, 2), ("v", 0, 1, 2), ("v", 1, 0, 1), ("v", 1, 1, 2)],
+    "classification_report": [
+        ("v", "0", 2 / 3, 1 / 2, 4 / 7, 4),
+        ("v", "1", 1 / 2, 2 / 3, 4 / 7, 3),
+        ("v", "accuracy", 4 / 7, 4 / 7, 4 / 7, 7),
+        ("v", "macro_avg", 7 / 12, 7 / 12, 4 / 7, 7),
+        ("v", "weighted_avg", 25 / 42, 4 / 7, 4 / 7, 7),
+    ],
+    "risk_tier_outcomes": [
+        ("v", "High", 2, 0.85, 1, 1.0),
+        ("v", "Medium", 4, 0.625, 4, 0.5),
+        ("v", "Low", 2, 0.25, 2, 0.0),
+    ],
+    "retention_campaign_list": [(2, 0, 1, 0.75, "High", "discount")],
+    "value_at_risk_by_segment": [
+        (0, "High", 1, 0.75, 26.0, 19.5),
+        (0, "Low", 1, 0.25, 90.0, 22.5),
+        (None, "High", 1, 0.75, 0.0, 0.0),
+    ],
+    "proportion_drift": [
+        ("v", "actual", 1 / 2, 1 / 3, -math.sqrt(7) / 6, math.erfc(math.sqrt(7 / 72)), False),
+        ("v", "predicted", 1.0, 1 / 4, -math.sqrt(4.8), math.erfc(math.sqrt(2.4)), True),
+    ],
+}
+
+
+@pytest.fixture(scope="module")
+def worked_dir(spark, tmp_path_factory):
+    tables = {
+        "fact_sales": [
+            (invoice, code, customer, quantity, at(time), price)
+            for _, invoice, code, _, quantity, time, price, customer, _ in LINES
+            if customer
+        ],
+        "dim_customers": [(1, "UK"), (2, "France"), (3, "Spain")],
+        "dim_products": [("A1", "Mug"), ("B2", "Lamp"), ("C3", "Gift")],
+        "customer_segments": [(1, 0), (2, 0), (3, 1)],
+        "persona_texts": [(0, "[Regulars]: keep buying"), (1, "[Returners]: send things back")],
+        "prediction_log": [(n, "v", at(f"2011-0{8 + n // 4}-01"), *each) for n, each in enumerate(PREDICTIONS)],
+        "churn_trees": [(0, TREE)],
+    }
+    return write_tables(tmp_path_factory.mktemp("worked"), tables)
+
 
 @pytest.fixture(scope="module")
 def facts(spark):
@@ -69,3 +165,8 @@ def test_tied_scores_count_half(spark):
     assert_rows(evaluation.scorecard(predictions), [(6, 7.5 / 9, 2 / 3, 2 / 3, 2 / 3)])
     gains = evaluation.cumulative_gains(predictions, "id").select("id", "cumulative_positives")
     assert_rows(gains, enumerate([1, 2, 2, 3, 3, 3], start=1))
+
+
+@pytest.mark.parametrize("name", RESULTS)
+def test_reports(spark, worked_dir, name):
+    assert_rows(entry_points()[name](spark, worked_dir), RESULTS[name])

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import settled
 from tillwise.operators import expectations as expect
-from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Change
 
 ACCEPTED_CUSTOMERS = "accepted_customers"
@@ -23,10 +22,12 @@ def rfm_contract_report(mart: DataFrame) -> DataFrame:
 def screen_customers(change: Change, rfm: DataFrame) -> DataFrame:
     """Quarantine the buyers unfit for modelling, each with a reason, and return the rest.
 
-    Raises ``ContractViolation`` if the rest still break the contract.
+    Spend is judged and passed on as a settled amount, as the contract sees it. Raises ``ContractViolation`` if the
+    rest still break the contract.
     """
     rules = [expect.not_null("last_purchase_date"), expect.not_null("monetary_value"), *_value_rules()]
-    screened = materialize(rfm).withColumn("failed_check", expect.first_broken_rule(rules))
+    buyers = rfm.withColumn("monetary_value", settled("monetary_value"))
+    screened = buyers.withColumn("failed_check", expect.first_broken_rule(rules))
     change.replace(QUARANTINED_CUSTOMERS, screened.where(F.isnotnull("failed_check")))
     accepted = change.replace(ACCEPTED_CUSTOMERS, screened.where(F.isnull("failed_check")).drop("failed_check"))
     expect.enforce(change.replace(QUALITY_REPORT, rfm_contract_report(accepted)))

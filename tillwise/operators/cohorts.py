@@ -114,16 +114,17 @@ def cohort_revenue(ledger: DataFrame) -> DataFrame:
 
 def retention_by_segment(facts: DataFrame, segments: DataFrame) -> DataFrame:
     """Retention per segment and period, among the customers who joined early enough to have reached that period."""
-    last_month = facts.agg(F.max("invoice_date").alias("latest")).select(month_start("latest")).scalar()
+    last_month = F.max(F.add_months("cohort_month", "active_in")).over(Window.partitionBy())
     active_in, customers = F.col("active_in"), F.col("customers")
     # The period-0 cell is the whole cohort, so it is carried into every period that the cohort has reached.
     periods = F.when(active_in == 0, F.sequence(F.lit(0), months_apart("cohort_month", "last_month")))
     return (
         monthly_activity(facts)
-        .join(segments, "customer_id")
-        .groupBy("cluster_id", "cohort_month", F.col("period_index").alias("active_in"))
+        .join(segments.withColumn("is_filed", F.lit(True)), "customer_id", "left")
+        .groupBy("is_filed", "cluster_id", "cohort_month", F.col("period_index").alias("active_in"))
         .agg(F.count("*").alias("customers"))
         .withColumn("last_month", last_month)
+        .where("is_filed")
         .withColumn("period_index", F.explode(periods.otherwise(F.array(active_in))))
         .groupBy("cluster_id", "period_index")
         .agg(

@@ -5,7 +5,7 @@ A report has the columns ``check_name``, ``column_name``, ``element_count``, ``u
 the percentage.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.measures import ratio
+from tillwise.sources.scratch import materialize
 
 
 class ContractViolation(ValueError):
@@ -67,16 +68,27 @@ def check(rows: DataFrame, expectations: Sequence[Expectation], by: Sequence[str
     return reduce(DataFrame.unionByName, reports)
 
 
-def check_references(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Report the rows whose ``key`` has no row in ``dimension``, with the distinct such keys as ``missing_keys``."""
-    is_orphan = F.col(key).isNotNull() & F.col("_found").isNull()
-    tally = (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("_rows"))
-        .join(dimension.select(key).distinct().withColumn("_found", F.lit(True)), key, "left")
-        .agg(*_tally_of_values(f"{key}_has_dimension_row", key, is_orphan), F.count_if(is_orphan).alias("missing_keys"))
-    )
-    return tally.select(*_verdict(), "missing_keys")
+def check_references(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """For each key, report the rows that have no row in its dimension, and the distinct ``missing_keys``.
+
+    One scan counts the rows of every value of every key.
+    """
+    keys = list(dimensions)
+    counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("_key")
+    by_each_key = rows.groupingSets([[key] for key in keys], *keys)
+    counts = materialize(by_each_key.agg(counted_key, F.count("*").alias("_rows")))
+
+    def report(key: str) -> DataFrame:
+        is_orphan = F.col(key).isNotNull() & F.col("_found").isNull()
+        figures = _tally_of_values(f"{key}_has_dimension_row", key, is_orphan)
+        return (
+            counts.where(F.col("_key") == key)
+            .join(dimensions[key].select(key).distinct().withColumn("_found", F.lit(True)), key, "left")
+            .agg(*figures, F.count_if(is_orphan).alias("missing_keys"))
+            .select(*_verdict(), "missing_keys")
+        )
+
+    return reduce(DataFrame.unionByName, map(report, keys))
 
 
 def with_suite_verdict(report: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions import rules, text
 from tillwise.functions.dates import midnight, whole_days
 from tillwise.functions.measures import total
-from tillwise.operators.rfm import DEFAULT_CUTOFF, FEATURES, dated_purchases, latest_purchase
+from tillwise.operators.rfm import DEFAULT_CUTOFF, FEATURES, dated_purchases
+from tillwise.sources.scratch import materialize
 
 NOT_YET_BUYING = "Not Yet Buying"
 
@@ -56,7 +57,7 @@ def segment_profiles(members: DataFrame, texts: DataFrame) -> DataFrame:
 def segment_value_rollup(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Customers and spend by persona and frequency bin, with persona subtotals and a grand total."""
     figures = [F.coalesce(F.sum("members"), F.lit(0)).alias("customers"), total("spend").alias("monetary_value")]
-    cells = (
+    cells = materialize(
         members.groupBy("cluster_id", rules.frequency_bin(F.col("frequency")).alias("frequency_bin"))
         .agg(F.count("*").alias("members"), F.sum("monetary_value").alias("spend"))
         .join(parse_personas(texts), "cluster_id")
@@ -116,7 +117,7 @@ def persona_migration(facts: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFra
         return rules.rule_persona(whole_days(F.col(last), as_of), F.col(invoices))
 
     past = F.when(F.isnull("last_then"), NOT_YET_BUYING).otherwise(persona("last_then", end, "invoices_then"))
-    return (
+    buyers = materialize(
         dated_purchases(facts)
         .groupBy("customer_id", "invoice_no")
         .agg(F.max(F.when(time < end, time)).alias("last_then"), F.max(time).alias("last_now"))
@@ -127,7 +128,9 @@ def persona_migration(facts: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFra
             F.max("last_then").alias("last_then"),
             F.max("last_now").alias("last_now"),
         )
-        .withColumn("now", latest_purchase(facts))
+    )
+    return (
+        buyers.withColumn("now", buyers.agg(F.max("last_now")).scalar())
         .groupBy(past.alias("past_persona"), persona("last_now", F.col("now"), "invoices_now").alias("present_persona"))
         .agg(F.count("*").alias("customers"))
         .withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("past_persona")))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import midnight, month_start, whole_days
 from tillwise.functions.measures import is_purchase, line_amount, total
+from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import FACT_MONTH
 
 FEATURES = ("recency", "frequency", "monetary_value")
 
@@ -27,14 +29,16 @@ def dated_purchases(facts: DataFrame) -> DataFrame:
 
 
 def split_by_time(facts: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
-    """The lines dated before the cutoff and those dated from it on. Undated lines are in neither."""
-    is_past = F.col("invoice_date") < midnight(cutoff)
-    return facts.where(is_past), facts.where(~is_past)
-
+    """The lines dated before the cutoff and those dated from it on. Undated lines are in neither.
 
-def latest_purchase(facts: DataFrame) -> Column:
-    """The time of anyone's latest purchase, as a scalar subquery."""
-    return purchases(facts).agg(F.max("invoice_date")).scalar()
+    Where facts are partitioned by month, each side reads only its own months.
+    """
+    is_past = F.col("invoice_date") < midnight(cutoff)
+    past, future = facts.where(is_past), facts.where(~is_past)
+    if FACT_MONTH not in facts.columns:
+        return past, future
+    month, cutoff_month = F.col(FACT_MONTH), F.trunc(midnight(cutoff), "month")
+    return past.where(month.isNull() | (month <= cutoff_month)), future.where(month.isNull() | (month >= cutoff_month))
 
 
 def rfm_base(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +55,14 @@ def rfm_base(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def customer_rfm(facts: DataFrame) -> DataFrame:
-    """The RFM base with recency, the whole days from a buyer's last purchase to the latest purchase of anyone."""
-    recency = whole_days(F.col("last_purchase_date"), latest_purchase(facts))
-    return rfm_base(facts).withColumn("recency", recency).select("customer_id", "last_purchase_date", *FEATURES)
+    """The RFM base with recency, the whole days from a buyer's last purchase to the latest purchase of anyone.
+
+    The base is stored, so that the facts are read once and not again for that latest purchase.
+    """
+    base = materialize(rfm_base(facts))
+    (latest,) = base.agg(F.max("last_purchase_date").cast("string")).first()
+    recency = whole_days(F.col("last_purchase_date"), F.lit(latest).cast("timestamp_ntz"))
+    return base.withColumn("recency", recency).select("customer_id", "last_purchase_date", *FEATURES)
 
 
 def churn_set(facts: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -116,27 +125,24 @@ def monthly_snapshots(facts: DataFrame) -> DataFrame:
     Totals accumulate over a customer's own active months. Each such state then holds for the cutoffs up to the
     customer's next active month, so lines are never joined to cutoffs. The calendar bounds the list of cutoffs.
     """
-    lines = dated_purchases(facts).withColumn("month", month_start("invoice_date"))
-    cutoffs = lines.select("month").distinct().agg(F.collect_list(F.add_months("month", 1))).scalar()
-    spending = lines.select("customer_id", "month", "invoice_date", line_amount().alias("amount"))
-    new_invoices = lines.groupBy("customer_id", "invoice_no").agg(F.min("month").alias("month"))
-    so_far = Window.partitionBy("customer_id").orderBy("month")
-    states = (
-        spending.unionByName(new_invoices, allowMissingColumns=True)
+    is_first_month = F.col("month") == F.min("month").over(Window.partitionBy("customer_id", "invoice_no"))
+    months = materialize(
+        dated_purchases(facts)
+        .groupBy("customer_id", "invoice_no", month_start("invoice_date").alias("month"))
+        .agg(F.max("invoice_date").alias("latest"), F.sum(line_amount()).alias("amount"))
+        .withColumn("is_new", F.isnotnull("invoice_no") & is_first_month)
         .groupBy("customer_id", "month")
-        .agg(
-            F.max("invoice_date").alias("latest"),
-            F.count("invoice_no").alias("invoices"),
-            total("amount").alias("spend"),
-        )
-        .select(
-            "customer_id",
-            "month",
-            F.lead("month").over(so_far).alias("next_month"),
-            "latest",
-            F.sum("invoices").over(so_far).alias("frequency"),
-            F.sum("spend").over(so_far).alias("monetary_value"),
-        )
+        .agg(F.max("latest").alias("latest"), F.count_if("is_new").alias("invoices"), total("amount").alias("spend"))
+    )
+    cutoffs = months.agg(F.collect_set(F.add_months("month", 1))).scalar()
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    states = months.select(
+        "customer_id",
+        "month",
+        F.lead("month").over(so_far).alias("next_month"),
+        "latest",
+        F.sum("invoices").over(so_far).alias("frequency"),
+        F.sum("spend").over(so_far).alias("monetary_value"),
     )
 
     def state_holds(cutoff: Column) -> Column:

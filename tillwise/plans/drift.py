@@ -15,7 +15,7 @@ from tillwise.operators.rfm import DEFAULT_CUTOFF, FEATURES, rfm_as_of, rfm_base
 from tillwise.operators.sampling import DEFAULT_SEED, sample_split
 from tillwise.sources.scratch import materialize
 from tillwise.sources.store import Store
-from tillwise.sources.tables import read_table, read_tables
+from tillwise.sources.tables import read_partitioned_facts, read_table, read_tables
 
 _MIX = ("stock_code", "country")
 
@@ -90,7 +90,7 @@ def proportion_drift(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
 
 def serving_feature_drift(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """How far the features that callers send for scoring are from those that the model was trained on."""
-    facts, requests = read_tables(spark, data_dir, "fact_sales", "score_requests")
+    facts, requests = read_partitioned_facts(spark, data_dir), read_table(spark, data_dir, "score_requests")
     # Unrounded sums are about to become shuffle keys, so a retried task must not recompute their last bits.
     trained_on, sent = materialize(rfm_as_of(facts, cutoff)), accepted(parse_requests(requests))
     return drift.wasserstein_drift(drift.side_by_side(trained_on.select(*FEATURES), sent.select(*FEATURES)), FEATURES)

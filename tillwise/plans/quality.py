@@ -64,8 +64,7 @@ def expect_between(spark: SparkSession, data_dir: str) -> DataFrame:
 def expect_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the facts whose customer or product has no dimension row, and which the sales mart therefore lacks."""
     facts, customers, products = read_tables(spark, data_dir, *STAR_TABLES)
-    of_customers = expect.check_references(facts, customers, "customer_id")
-    return of_customers.unionByName(expect.check_references(facts, products, "stock_code")).drop("check_name")
+    return expect.check_references(facts, {"customer_id": customers, "stock_code": products}).drop("check_name")
 
 
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
