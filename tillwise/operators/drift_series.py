@@ -27,6 +27,9 @@ from tillwise.sources.scratch import materialize
 # This many quantiles trace a distribution curve to 0.0015, sketch error included, and the gap between two to 0.003.
 SKETCH_QUANTILES = 1000
 
+# A stored curve is cut into slices of two to the power of this many steps.
+SLICE_BITS = 8
+
 
 def histogram(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How many ``rows`` have each ``value`` of each ``feature``."""
@@ -62,16 +65,24 @@ def distribution_curve(counts: DataFrame) -> DataFrame:
     """A ``histogram`` of numbers as a step curve, to be stored once and compared with many periods.
 
     Each value covers the shares from ``start`` to ``end`` of the sorted rows. ``area`` is the integral of the
-    quantile function up to ``end``, and ``variance_part`` is what the value adds to the variance.
+    quantile function up to ``end``, and ``variance_part`` is what the value adds to the variance. A row holds the
+    ``steps`` of one slice of the curve, with the ``value`` and the ``start`` at which that slice begins.
     """
     value, rows, size = F.col("value"), F.col("rows"), F.col("rank_total")
-    return running_totals(counts, ["feature"], ["value"], {"rank": rows, "mass": value * rows}).select(
+    sums = {"rank": rows, "mass": value * rows, "step_no": F.lit(1)}
+    steps = running_totals(counts, ["feature"], ["value"], sums).select(
         "feature",
+        F.shiftright(F.col("step_no") - 1, SLICE_BITS).alias("slice"),
         "value",
         *_share_range(),
         (F.col("mass") / size).alias("area"),
         (F.pow(value - F.col("mass_total") / size, 2) * rows / size).alias("variance_part"),
     )
+    return steps.groupBy("feature", "slice").agg(
+        *(F.min(name).alias(name) for name in ("value", "start")),
+        F.sum("variance_part").alias("variance_part"),
+        F.sort_array(F.collect_list(F.struct("value", "start", "end", "area"))).alias("steps"),
+    )
 
 
 def wasserstein_by_period(
@@ -145,10 +156,20 @@ def _share_range() -> list[Column]:
 def _as_of(probes: DataFrame, position: str, curve: DataFrame, curve_position: str) -> DataFrame:
     """Add to each probe, as ``step``, the last step of its feature's curve at or before the probe's ``position``.
 
-    Steps and probes are merged into one order. Steps rise along it, so the last one so far is the greatest so far.
+    Only the beginnings of the slices are sorted together with the probes. Each probe then searches its own slice.
     """
-    step = F.struct("value", "end", "area").alias("own_step")
-    steps = curve.select("feature", F.col(curve_position).alias(position), step)
-    merged = probes.unionByName(steps, allowMissingColumns=True).withColumn("is_probe", F.isnull("own_step"))
-    filled = running_totals(merged, ["feature"], [position, "is_probe"], maxima={"step": F.col("own_step")})
-    return filled.where("is_probe").select(*probes.columns, "step")
+    beginnings = curve.select("feature", F.col(curve_position).alias(position), F.col("slice").alias("own_slice"))
+    merged = probes.unionByName(beginnings, allowMissingColumns=True).withColumn("is_probe", F.isnull("own_slice"))
+    routed = running_totals(merged, ["feature"], [position, "is_probe"], maxima={"slice": F.col("own_slice")})
+
+    def advance(found: Column, stride: Column) -> Column:
+        is_reached = F.get("steps", found + stride)[curve_position] <= F.col(position)
+        return F.when(is_reached, found + stride).otherwise(found)
+
+    strides = F.lit([1 << bit for bit in range(SLICE_BITS, -1, -1)])
+    return (
+        routed.where("is_probe")
+        .fillna(0, "slice")
+        .join(curve.select("feature", "slice", "steps"), ["feature", "slice"])
+        .select(*probes.columns, F.get("steps", F.aggregate(strides, F.lit(-1), advance)).alias("step"))
+    )
