@@ -17,6 +17,14 @@ def test_stored_tables_are_listed(spark, awkward_dir, out_dir, capsys):
     assert f"raw_transactions\t{out_dir}/raw_transactions/" in capsys.readouterr().out
 
 
+def test_marts_are_attached_from_the_warehouse_folder_alone(spark, awkward_dir, out_dir, capsys):
+    cli.main(["ingest_warehouse", awkward_dir, "--out-dir", out_dir])
+    lines = spark.table("v_sales_summary").count()
+    spark.catalog.dropTempView("v_sales_summary")
+    assert cli.main(["sql", out_dir, "SELECT concat(count(*), ' lines') FROM v_sales_summary"]) == 0
+    assert f"{lines} lines" in capsys.readouterr().out
+
+
 def test_broken_contract_and_missing_table_fail_with_a_message(spark, awkward_dir, out_dir, caplog):
     assert cli.main(["rfm_quality_gate", awkward_dir, "--enforce"]) == 1
     assert cli.main(["customer_rfm", out_dir]) == 1

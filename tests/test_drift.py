@@ -13,7 +13,6 @@ from tillwise.operators import drift, drift_series
 from tillwise.operators.sampling import sample_split
 from tillwise.plans import marts
 from tillwise.plans.drift import monitor_rfm_drift
-from tillwise.sources.store import Store
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -90,11 +89,18 @@ def test_monitor_takes_features_and_thresholds_and_replaces_its_report(spark, aw
     monitor_rfm_drift(spark, awkward_dir, out_dir)
     strict = replace(drift.DEFAULT_POLICY, small_sample=0, min_distance=1e-6)
     monitor_rfm_drift(spark, awkward_dir, out_dir, features=["monetary_value"], policy=strict)
-    exported = spark.read.csv(Store(spark, out_dir).folders("exports/drift_report"), header=True)
+    exported = spark.read.csv(f"{out_dir}/exports/drift_report", header=True)
     assert_rows(exported.select("feature", "method", "drifted"), [("monetary_value", "wasserstein", "true")])
 
 
-def test_distance_from_a_shared_curve_equals_the_two_sample_distance(spark):
+def test_history_that_ends_before_the_cutoff_tests_no_feature_and_says_so(spark, awkward_dir, caplog):
+    assert monitor_rfm_drift(spark, awkward_dir, cutoff="2999-01-01").isEmpty()
+    assert "none was tested for drift" in caplog.text
+
+
+@pytest.mark.parametrize("slice_bits", [2, 8])
+def test_distance_from_a_shared_curve_equals_the_two_sample_distance(spark, monkeypatch, slice_bits):
+    monkeypatch.setattr(drift_series, "SLICE_BITS", slice_bits)
     random = np.random.default_rng(0)
     history = [*random.normal(size=300).round(1), *[0.0] * 200]
     periods = {"below": [-9, -8], "above": [50], "same": history, "tied": [0] * 5, "wide": random.normal(0, 3, 400)}

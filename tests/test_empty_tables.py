@@ -18,6 +18,7 @@ FIXED_ROWS = {
     "attribution_summary": 3,
     "export_bi_datasets": 3,
     "dashboard_refresh": 1,
+    "daily_refresh": 6,
     "full_refresh": 7,
 }
 

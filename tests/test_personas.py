@@ -12,7 +12,7 @@ from tests.support import assert_rows, frame, rows_of, write_tables
 from tillwise.operators.personas import rounded_means, with_rule_persona
 from tillwise.plans import personas
 from tillwise.sources import language_model
-from tillwise.sources.store import MissingTableError, Store
+from tillwise.sources.store import MissingTableError
 
 
 def test_rule_boundaries(spark):
@@ -50,7 +50,7 @@ def test_prompts_hold_the_means_and_travel_as_json(spark, awkward_dir):
 
 def test_persona_file_is_one_object_keyed_by_cluster(spark, small_dir, out_dir):
     profiles = personas.profile_personas(spark, small_dir, out_dir).collect()
-    (folder,) = Store(spark, out_dir).folders("exports/customer_personas")
+    folder = f"{out_dir}/exports/customer_personas"
     published = json.loads(Path(folder, "customer_personas.json").read_text(encoding="utf-8"))
     assert published == {str(profile.cluster_id): profile.persona for profile in profiles}
 

@@ -1,5 +1,7 @@
 """BI exports, the dashboard and the full refresh."""
 
+import csv
+import io
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_tables
 from tillwise.jobs import exports
 from tillwise.plans import marts, personas, reporting, scoring
-from tillwise.plans.reporting_sql import FULL_REFRESH_SQL
+from tillwise.plans.reporting_sql import DAILY_REFRESH_SQL, FULL_REFRESH_SQL
 from tillwise.sources.store import Change, MissingTableError, Store
 from tillwise.sources.tables import STAR_TABLES
 
@@ -18,9 +20,13 @@ def test_second_export_replaces_the_first_and_reads_back_whole(spark, awkward_di
         reporting.export_bi_datasets(spark, data_dir, out_dir)
     sales = marts.sales_summary(spark, awkward_dir).replace("", None)
     assert_rows(exports.read_export(Store(spark, out_dir), exports.SALES), rows_of(sales))
+    files = Path(out_dir, "exports", "sales_summary").rglob("*.csv")
+    lines = [line for file in files for line in csv.DictReader(io.StringIO(file.read_text(encoding="utf-8")))]
+    assert sorted(int(line["customer_id"]) for line in lines) == sorted(row.customer_id for row in sales.collect())
 
 
-def test_without_segments_two_datasets_are_exported_and_the_dashboard_refuses(spark, tmp_path, out_dir, caplog):
+def test_without_segments_the_customer_export_is_withdrawn(spark, awkward_dir, tmp_path, out_dir, caplog):
+    reporting.export_bi_datasets(spark, awkward_dir, out_dir)
     data_dir = write_tables(tmp_path, {name: awkward.TABLES[name] for name in STAR_TABLES})
     totals = reporting.export_bi_datasets(spark, data_dir, out_dir)
     assert_rows(totals.select("dataset"), [("sales_summary",), ("cohort_analysis",)])
@@ -29,6 +35,15 @@ def test_without_segments_two_datasets_are_exported_and_the_dashboard_refuses(sp
         reporting.dashboard_refresh(spark, data_dir, out_dir, export=False)
 
 
+def test_daily_refresh_publishes_the_same_however_the_feed_is_divided(spark, tmp_path, out_dir):
+    data_dir, export_dir = write_tables(tmp_path, awkward.TABLES | {"invoice_feed": []}), tmp_path / "bi"
+    for part in range(2):
+        write_tables(tmp_path, {"invoice_feed": awkward.INVOICE_FEED[part::2]})
+        totals = reporting.daily_refresh(spark, data_dir, out_dir, str(export_dir))
+        assert_matches_sql(totals, data_dir, DAILY_REFRESH_SQL)
+    assert {folder.name for folder in export_dir.glob("exports/*")} == set(exports.EXPORT_SCHEMAS)
+
+
 def test_charts_from_the_exports_equal_those_from_the_warehouse(spark, awkward_dir, out_dir):
     reporting.dashboard_refresh(spark, awkward_dir, out_dir)
     charts = {
@@ -45,8 +60,7 @@ def test_charts_from_the_exports_equal_those_from_the_warehouse(spark, awkward_d
 @pytest.mark.parametrize("content", [None, b'{"0": "[Cut', b"[1, 2]", b"\xff\xfe"])
 def test_missing_or_broken_persona_file_counts_as_empty(store, content):
     assert exports.read_personas(store).isEmpty()
-    with store.change() as change:
-        folder = Path(change.replace_files("exports/customer_personas"))
+    folder = Path(store.root, "exports", "customer_personas")
     if content:
         folder.mkdir(parents=True)
         (folder / "customer_personas.json").write_bytes(content)

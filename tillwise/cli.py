@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.jobs.exports import current_exports
+from tillwise.jobs.warehouse import publish_marts
 from tillwise.operators.expectations import ContractViolation
 from tillwise.plans import (
     churn,
@@ -49,6 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
     tables.add_argument("out_dir")
     tables.add_argument("--unused", action="store_true", help="list the folders that no table needs any more instead")
 
+    sql = commands.add_parser("sql", help="Run a SQL statement on the sales, RFM and cohort marts of a warehouse.")
+    sql.add_argument("out_dir")
+    sql.add_argument("statement", help="may name v_sales_summary, v_customer_rfm_base and v_cohort_base")
+    sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: %(default)s")
+
     for name, function in entry_points().items():
         description = inspect.getdoc(function)
         job = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
@@ -70,6 +77,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if arguments.command == "tables":
             _list_tables(Store(spark, arguments.out_dir), arguments.unused)
+        elif arguments.command == "sql":
+            publish_marts(Store(spark, arguments.out_dir))
+            spark.sql(arguments.statement).show(arguments.show, truncate=60)
         else:
             _run_job(spark, arguments)
     except (MissingTableError, FileExistsError, ContractViolation) as error:
@@ -101,8 +111,9 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _list_tables(store: Store, unused: bool) -> None:
-    if not store.names():
+    places = {name: store.folders(name) for name in store.names()}
+    places |= {folder.removeprefix(f"{store.root}/"): [folder] for folder in current_exports(store)}
+    if not places:
         raise MissingTableError(f"No job has stored anything in {store.root}.")
-    lines = store.unused_folders() if unused else ["\t".join([name, *store.folders(name)]) for name in store.names()]
-    for line in lines:
+    for line in store.unused_folders() if unused else ["\t".join([name, *places[name]]) for name in places]:
         print(line)

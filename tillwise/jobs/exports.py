@@ -1,4 +1,8 @@
-"""The files that BI tools read: the marts as CSV and the personas as JSON, under ``exports/`` in a store."""
+"""The files that BI tools read: the marts as CSV and the personas as JSON, under ``exports/`` in a store.
+
+Each export has one fixed folder, which holds only current rows. A new version is written elsewhere and then swapped
+in, and the one it replaces is kept among the store's unused folders.
+"""
 
 import json
 import logging
@@ -15,7 +19,7 @@ from tillwise.operators.cohorts import cohort_counts
 from tillwise.operators.sales import sales_summary
 from tillwise.sources.files import read_files, write_files
 from tillwise.sources.filesystem import SharedPath
-from tillwise.sources.store import Change, Store
+from tillwise.sources.store import MissingTableError, Store
 from tillwise.sources.summaries import collect_summary, summary_table
 from tillwise.sources.tables import SCHEMAS
 
@@ -37,36 +41,50 @@ EXPORT_SCHEMAS = {
         "monetary_value double, cluster_id bigint, pca1 double, pca2 double"
     ),
 }
-_CONTROL_COLUMNS = {SALES: "total_amount", COHORTS: "active_customers", CLUSTERS: "monetary_value"}
+CONTROL_COLUMNS = {SALES: "total_amount", COHORTS: "active_customers", CLUSTERS: "monetary_value"}
 
 # The persona file is one JSON object, which its readers load whole.
 MAX_PERSONAS = 100_000
 
 
-def export_csv(change: Change, dataset: str, rows: DataFrame) -> DataFrame:
-    """Replace one export with ``rows``, as UTF-8 CSV files with a header, and return the files as read back."""
-    folder = change.replace_files(_entry(dataset))
-    write_files(rows, folder, "csv")
-    return read_files(rows.sparkSession, folder, "csv", rows.schema.toDDL())
+def export_folder(store: Store, dataset: str) -> str:
+    return f"{store.root}/exports/{dataset}"
+
+
+def current_exports(store: Store) -> list[str]:
+    return sorted(SharedPath(store.spark, f"{store.root}/exports").children())
+
+
+def export_csv(store: Store, datasets: Mapping[str, DataFrame]) -> None:
+    """Replace exports with UTF-8 CSV files that have a header. None is replaced until all are written."""
+    drafts = {name: store.spare_folder(name) for name in datasets}
+    concurrently(store.spark, (partial(write_files, rows, drafts[name], "csv") for name, rows in datasets.items()))
+    for name, draft in drafts.items():
+        _publish(store, name, draft)
 
 
 def export_marts(
-    change: Change, facts: DataFrame, customers: DataFrame, products: DataFrame, clusters: DataFrame | None
+    store: Store, facts: DataFrame, customers: DataFrame, products: DataFrame, clusters: DataFrame | None
 ) -> dict[str, DataFrame]:
-    """Replace the sales, cohort and, given ``clusters``, customer exports. Returns each by name, as read back."""
+    """Replace the sales, cohort and customer exports, and return each by name, as read back.
+
+    Without ``clusters`` an earlier customer export is withdrawn, as it would not match the other two.
+    """
     datasets = {SALES: sales_summary(facts, customers, products), COHORTS: cohort_counts(facts)}
+    if clusters is not None:
+        datasets[CLUSTERS] = clusters
+    export_csv(store, {name: rows.to(StructType.fromDDL(EXPORT_SCHEMAS[name])) for name, rows in datasets.items()})
     if clusters is None:
         log.warning("There is no segment table yet, so %s is not exported; run segment_customers first.", CLUSTERS)
-    else:
-        datasets[CLUSTERS] = clusters
-    declared = {name: rows.to(StructType.fromDDL(EXPORT_SCHEMAS[name])) for name, rows in datasets.items()}
-    written = concurrently(facts.sparkSession, (partial(export_csv, change, *dataset) for dataset in declared.items()))
-    return dict(zip(declared, written, strict=True))
+        _withdraw(store, CLUSTERS)
+    return {name: read_export(store, name) for name in datasets}
 
 
 def read_export(store: Store, dataset: str) -> DataFrame:
-    """Read a CSV export under its declared schema. Raises ``MissingTableError`` if it was never written."""
-    (folder,) = store.folders(_entry(dataset))
+    """Read a CSV export under its declared schema. Raises ``MissingTableError`` if there is no current one."""
+    folder = export_folder(store, dataset)
+    if not SharedPath(store.spark, folder).exists():
+        raise MissingTableError(f"{folder} was not found; run the job that writes it first.")
     return read_files(store.spark, folder, "csv", EXPORT_SCHEMAS[dataset])
 
 
@@ -79,31 +97,38 @@ def control_totals(exported: Mapping[str, DataFrame]) -> DataFrame:
         return rows.agg(
             F.lit(dataset).alias("dataset"),
             F.count("*").alias("row_count"),
-            total(_CONTROL_COLUMNS[dataset]).alias("control_total"),
+            total(CONTROL_COLUMNS[dataset]).alias("control_total"),
             F.coalesce(F.sum(F.length(all_text)), F.lit(0)).alias("text_chars"),
         )
 
     return reduce(DataFrame.unionByName, map(measure, exported))
 
 
-def export_personas(change: Change, texts: DataFrame) -> None:
+def export_personas(store: Store, texts: DataFrame) -> None:
     """Replace the persona file: one UTF-8 JSON object from each ``cluster_id``, as text, to its ``persona``."""
     personas = collect_summary(texts.select("cluster_id", "persona"), ["cluster_id"], MAX_PERSONAS, "personas")
-    file = SharedPath(texts.sparkSession, f"{change.replace_files(_entry(PERSONAS))}/{PERSONAS}.json")
+    draft = store.spare_folder(PERSONAS)
+    file = SharedPath(store.spark, f"{draft}/{PERSONAS}.json")
     file.create_text(json.dumps({str(cluster): text for cluster, text in personas}, ensure_ascii=False, indent=2))
+    _publish(store, PERSONAS, draft)
 
 
 def read_personas(store: Store) -> DataFrame:
     """The persona file as a table of ``cluster_id`` and ``persona``. A missing or broken file counts as empty."""
-    spark = store.spark
-    folders = store.folders(_entry(PERSONAS)) if _entry(PERSONAS) in store else []
-    present = [folder for folder in folders if SharedPath(spark, folder).exists()]
-    if not present:
+    spark, folder = store.spark, export_folder(store, PERSONAS)
+    if not SharedPath(spark, folder).exists():
         return summary_table(spark, [], SCHEMAS["persona_texts"])
     entries = F.explode(F.from_json("value", "map<string, string>")).alias("cluster_id", "persona")
-    texts = spark.read.text(present, wholetext=True).select(entries)
+    texts = spark.read.text(folder, wholetext=True).select(entries)
     return texts.withColumn("cluster_id", F.col("cluster_id").try_cast("bigint")).dropna()
 
 
-def _entry(dataset: str) -> str:
-    return f"exports/{dataset}"
+def _publish(store: Store, dataset: str, draft: str) -> None:
+    _withdraw(store, dataset)
+    SharedPath(store.spark, draft).move_to(export_folder(store, dataset))
+
+
+def _withdraw(store: Store, dataset: str) -> None:
+    current = SharedPath(store.spark, export_folder(store, dataset))
+    if current.exists():
+        current.move_to(store.spare_folder(dataset))

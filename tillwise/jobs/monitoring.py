@@ -1,5 +1,6 @@
 """The standing drift report on customer behaviour."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from tillwise.operators.drift import DEFAULT_POLICY, DriftPolicy, drift_report
 from tillwise.operators.rfm import DEFAULT_CUTOFF, dated_purchases, rfm_base
 from tillwise.sources.store import Change
 
+log = logging.getLogger(__name__)
+
 DRIFT_REPORT = "drift_report"
 MONITORED_FEATURES = ("frequency", "monetary_value")
 
@@ -31,5 +34,7 @@ def monitor_drift(
 ) -> DataFrame:
     """Compare behaviour since the cutoff with history, and replace the report table and its CSV export."""
     report = change.replace(DRIFT_REPORT, drift_report(behaviour_by_side(facts, cutoff), features, policy=policy))
-    export_csv(change, DRIFT_REPORT, report)
+    if report.isEmpty():
+        log.warning("No feature has values on both sides of %s, so none was tested for drift.", cutoff)
+    export_csv(change.store, {DRIFT_REPORT: report})
     return report

@@ -12,5 +12,5 @@ CLUSTER_PROFILES = "cluster_profiles"
 def publish_personas(change: Change, means: DataFrame, replies: DataFrame | None = None) -> DataFrame:
     """Replace the cluster profiles and the persona file for BI tools. Without a usable reply, the rule decides."""
     profiles = change.replace(CLUSTER_PROFILES, resolve_personas(means, replies))
-    export_personas(change, profiles)
+    export_personas(change.store, profiles)
     return profiles

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from tillwise.jobs import churn, exports, monitoring, quality, segmentation, warehouse
 from tillwise.jobs.personas import publish_personas
-from tillwise.operators.boosting import SEARCH_GRID, STANDARD_SETTING
 from tillwise.operators.ingest import EXTRACT_ORDER, clean_lines
 from tillwise.operators.personas import rounded_means
 from tillwise.operators.rfm import DEFAULT_CUTOFF, churn_set, customer_rfm
@@ -23,20 +22,14 @@ from tillwise.sources.summaries import summary_table
 log = logging.getLogger(__name__)
 
 
-def refresh_all(
-    store: Store, extract: DataFrame, run_id: str, cutoff: str = DEFAULT_CUTOFF, search: bool = False
-) -> DataFrame:
-    """Run the stages that ``run_id`` has not finished and return how many rows each stage wrote.
-
-    A routine refresh fits the standard settings. With ``search`` it also compares cluster counts and tunes the
-    churn model.
-    """
+def refresh_all(store: Store, extract: DataFrame, run_id: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Run the stages that ``run_id`` has not finished and return how many rows each stage wrote."""
     stages: dict[str, Callable[[Change], DataFrame]] = {
         "ingest": partial(_ingest, extract=extract),
         "quality": _quality,
-        "segment": partial(_segment, search=search),
+        "segment": _segment,
         "personas": _personas,
-        "churn": partial(_churn, cutoff=cutoff, search=search),
+        "churn": partial(_churn, cutoff=cutoff),
         "drift": partial(_drift, cutoff=cutoff),
         "export": _export,
     }
@@ -60,19 +53,19 @@ def _quality(change: Change) -> DataFrame:
     return quality.screen_customers(change, customer_rfm(change.store.read(warehouse.FACTS)))
 
 
-def _segment(change: Change, search: bool) -> DataFrame:
+def _segment(change: Change) -> DataFrame:
     accepted = change.store.read(quality.ACCEPTED_CUSTOMERS)
-    return segmentation.segment_customers(change, accepted, compare_with=segmentation.COMPARED_COUNTS if search else ())
+    return segmentation.segment_customers(change, accepted)
 
 
 def _personas(change: Change) -> DataFrame:
     return publish_personas(change, rounded_means(change.store.read(segmentation.CUSTOMER_CLUSTERS)))
 
 
-def _churn(change: Change, cutoff: str, search: bool) -> DataFrame:
+def _churn(change: Change, cutoff: str) -> DataFrame:
     accepted = change.store.read(quality.ACCEPTED_CUSTOMERS)
     labelled = churn_set(change.store.read(warehouse.FACTS), cutoff).join(accepted, "customer_id", "left_semi")
-    return churn.training_run(change, labelled, SEARCH_GRID if search else [STANDARD_SETTING])
+    return churn.training_run(change, labelled)
 
 
 def _drift(change: Change, cutoff: str) -> DataFrame:
@@ -81,5 +74,5 @@ def _drift(change: Change, cutoff: str) -> DataFrame:
 
 def _export(change: Change) -> DataFrame:
     store = change.store
-    written = exports.export_marts(change, *warehouse.star(store), store.read(segmentation.CUSTOMER_CLUSTERS))
+    written = exports.export_marts(store, *warehouse.star(store), store.read(segmentation.CUSTOMER_CLUSTERS))
     return written[exports.SALES]

@@ -2,19 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs import exports
+from tillwise.jobs import exports, publishing, warehouse
 from tillwise.jobs.dashboard import refresh_dashboard
 from tillwise.jobs.refresh import refresh_all
 from tillwise.operators.ingest import align_extract
 from tillwise.operators.rfm import DEFAULT_CUTOFF, customer_rfm
-from tillwise.sources.store import Change, Store
-from tillwise.sources.tables import EXTRACT_TABLES, STAR_TABLES, read_optional_table, read_tables, table_version
+from tillwise.sources.store import Store
+from tillwise.sources.tables import (
+    EXTRACT_TABLES,
+    STAR_TABLES,
+    read_optional_table,
+    read_segments_for_export,
+    read_table,
+    read_tables,
+    table_version,
+)
 
 
 def export_bi_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the sales, cohort and customer marts as CSV, and return control totals of the files as read back."""
-    with Store(spark, out_dir).change() as change:
-        return exports.control_totals(_export_marts(change, data_dir))
+    return exports.control_totals(_export_marts(Store(spark, out_dir), data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, export: bool = True) -> DataFrame:
@@ -24,28 +31,42 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     store = Store(spark, out_dir)
     if export:
-        with store.change() as change:
-            _export_marts(change, data_dir)
-            if (texts := read_optional_table(spark, data_dir, "persona_texts")) is not None:
-                exports.export_personas(change, texts)
+        _export_marts(store, data_dir)
+        if (texts := read_optional_table(spark, data_dir, "persona_texts")) is not None:
+            exports.export_personas(store, texts)
     return refresh_dashboard(store)
 
 
+def daily_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Load the feed's new lines into the warehouse in ``out_dir``, and republish its marts and its CSV exports.
+
+    The exports go to ``export_dir``, by default the warehouse's own folder. Returns control totals of all that is
+    published.
+    """
+    store = warehouse.adopt_history(Store(spark, out_dir), data_dir)
+    export_store = Store(spark, export_dir or store.root)
+    feed, segments = read_table(spark, data_dir, "invoice_feed"), read_segments_for_export(spark, data_dir)
+    publishing.load_and_publish(store, export_store, feed, segments)
+    return publishing.published_totals(store, export_store)
+
+
 def full_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF, search: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Rebuild everything from a raw extract: warehouse, quality gate, segments, personas, churn, drift and exports.
 
     Returns the rows that each stage wrote. Run again on the same extract, it resumes after the last finished stage.
     """
     extract = align_extract(*read_tables(spark, data_dir, *EXTRACT_TABLES))
-    run_id = f"{table_version(spark, data_dir, *EXTRACT_TABLES)}/{cutoff}/{'search' if search else 'standard'}"
-    return refresh_all(Store(spark, out_dir), extract, run_id, cutoff, search)
+    run_id = f"{table_version(spark, data_dir, *EXTRACT_TABLES)}/{cutoff}"
+    return refresh_all(Store(spark, out_dir), extract, run_id, cutoff)
 
 
-def _export_marts(change: Change, data_dir: str) -> dict[str, DataFrame]:
-    spark = change.store.spark
+def _export_marts(store: Store, data_dir: str) -> dict[str, DataFrame]:
+    spark = store.spark
     facts, customers, products = read_tables(spark, data_dir, *STAR_TABLES)
-    segments = read_optional_table(spark, data_dir, "customer_segments", also="pca1 double, pca2 double")
+    segments = read_segments_for_export(spark, data_dir)
     clusters = None if segments is None else customer_rfm(facts).join(segments, "customer_id")
-    return exports.export_marts(change, facts, customers, products, clusters)
+    return exports.export_marts(store, facts, customers, products, clusters)

@@ -1,6 +1,6 @@
 """DuckDB statements of the export totals, the dashboard's headline and the row counts of a full refresh."""
 
-from tillwise.plans.shared_sql import ACTIVITY, EXTRACT_LINES, RFM, SALES
+from tillwise.plans.shared_sql import ACTIVITY, ALL_LINES, EXTRACT_LINES, RFM, SALES
 
 EXPORT_BI_DATASETS_SQL = f"""
 WITH {SALES}, {ACTIVITY}, {RFM}
@@ -21,12 +21,33 @@ SELECT count(*) AS total_customers, (SELECT coalesce(sum(total_amount), 0) FROM
 FROM rfm JOIN customer_segments USING (customer_id)
 """
 
+DAILY_REFRESH_SQL = f"""
+WITH {ALL_LINES}, sold AS (
+    SELECT count(*) AS row_count, coalesce(sum(quantity * unit_price), 0) AS control_total FROM all_lines
+    WHERE customer_id IN (SELECT customer_id FROM dim_customers UNION SELECT customer_id FROM feed_lines)
+      AND stock_code IN (SELECT stock_code FROM dim_products UNION SELECT stock_code FROM feed_lines)
+), months AS (
+    SELECT DISTINCT customer_id, date_trunc('month', invoice_date) AS active,
+           date_trunc('month', min(invoice_date) OVER (PARTITION BY customer_id)) AS cohort
+    FROM all_lines WHERE invoice_date IS NOT NULL
+), cells AS (
+    SELECT count(DISTINCT (cohort, active)), count(*) FROM months
+), buyers AS (
+    SELECT customer_id, sum(quantity * unit_price) AS spend FROM all_lines WHERE quantity > 0 GROUP BY customer_id
+)
+SELECT unnest(['mart', 'export']) AS channel, 'sales_summary' AS dataset, * FROM sold
+UNION ALL SELECT unnest(['mart', 'export']), 'cohort_analysis', * FROM cells
+UNION ALL SELECT 'mart', 'customer_rfm_base', count(*), coalesce(sum(spend), 0) FROM buyers
+UNION ALL SELECT 'export', 'customer_clusters', count(*), coalesce(sum(spend), 0)
+          FROM buyers JOIN customer_segments USING (customer_id)
+"""
+
 FULL_REFRESH_SQL = f"""
 WITH {EXTRACT_LINES}, bought AS (
     SELECT *, invoice_date < TIMESTAMP '2011-09-01' AS is_past FROM extract_lines WHERE quantity > 0
 ), accepted AS (
     SELECT customer_id, bool_or(is_past) AS bought_before FROM bought GROUP BY customer_id
-    HAVING count(invoice_no) > 0 AND count(invoice_date) > 0 AND sum(quantity * unit_price) >= 0
+    HAVING count(invoice_no) > 0 AND count(invoice_date) > 0 AND round(sum(quantity * unit_price), 4) >= 0
 )
 SELECT 'ingest' AS stage, 1 AS stage_no, count(*) AS rows_out FROM extract_lines
 UNION ALL SELECT 'quality', 2, count(*) FROM accepted
