@@ -10,7 +10,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -50,14 +50,14 @@ class Search:
 
     Two documents are linked if the Jaccard similarity of their shingle sets is ``min_percent`` or more. ``recall`` is
     the chance of finding a link in the worst case, which is just at the threshold and in nodes that stay crowded to
-    the last of ``depths``; elsewhere it is far higher. The trees grow to each of ``depths`` in one step.
+    the last of ``depths``; elsewhere it is far higher. Nodes are counted, and small ones stop, at each of ``depths``.
     """
 
     min_percent: int = 80
     shingle_words: int = 5
     recall: float = 0.999
     leaf_size: int = 128
-    depths: tuple[int, ...] = (1, 4, 12)
+    depths: tuple[int, ...] = (2, 5, 12)
     block_size: int = 512
     block_shingles: int = 1_000_000
 
@@ -107,7 +107,7 @@ def _shingle_sets(texts: pa.Array, search: Search) -> Ragged:
     return shingle_hashes(word_hashes(texts), search.shingle_words).distinct()
 
 
-def _sketch(search: Search):
+def _sketch(search: Search) -> Callable[[str], Column]:
     """From a text to the size of its set, a 128-bit ``digest`` of it, and its minwise tokens as a ``signature``."""
 
     def sketch(texts: pa.Array) -> pa.Array:
@@ -141,19 +141,9 @@ def _candidate_groups(signatures: DataFrame, search: Search) -> DataFrame:
     frontier = signatures.withColumn("nodes", F.lit(roots))
     leaves = []
     for top, bottom in pairwise((0, *search.depths)):
-        paths = stored(_descend(frontier, range(top + 1, bottom + 1), search))
-        nodes = stored(
-            paths.groupBy("node", "parent", "depth")
-            .agg(F.count("*").alias("size"), F.min("doc_id").alias("group"))
-            .where(F.col("size") > 1)
-        )
-        # A path ends at the first node that is small, or else at the bottom of this step.
-        ends = (
-            nodes.join(nodes.where(is_crowded).select(F.col("node").alias("split")), F.expr("parent = split"), "left")
-            .where((F.col("depth") == top + 1) | F.col("split").isNotNull())
-            .where((F.col("depth") == bottom) | ~is_crowded)
-        )
-        arrived = stored(paths.select("node", "doc_id").join(ends.select("node", "size", "group"), "node"))
+        paths = stored(_descend(frontier, bottom - top, search))
+        nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("group"))
+        arrived = stored(paths.join(stored(nodes.where(F.col("size") > 1)), "node"))
         leaves.append(arrived.where(~is_crowded))
         crowds = arrived.where(is_crowded)
         if crowds.count() == 0:
@@ -172,8 +162,8 @@ def _candidate_groups(signatures: DataFrame, search: Search) -> DataFrame:
     return from_leaves.union(crowds.select("doc_id", "group")).distinct()
 
 
-def _descend(frontier: DataFrame, depths: range, search: Search) -> DataFrame:
-    """The nodes at ``depths`` that each document reaches from its present ``nodes``.
+def _descend(frontier: DataFrame, levels: int, search: Search) -> DataFrame:
+    """The nodes that each document reaches this many ``levels`` below its present ``nodes``.
 
     A node's hash decides which tokens it branches by, 1 / threshold of them on average, so that a pair at the
     threshold is expected to share one child. Documents therefore find their paths without meeting.
@@ -184,23 +174,23 @@ def _descend(frontier: DataFrame, depths: range, search: Search) -> DataFrame:
             tokens = _signature_matrix(batch["signature"].to_pylist())
             rows = np.repeat(np.arange(len(batch)), batch["nodes"].value_lengths().to_numpy())
             nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
-            for depth in depths:
+            for _ in range(levels):
                 fanout = (1 / search.threshold + mix(nodes) / 2.0**64).astype(np.int64)
                 rows, parents = np.repeat(rows, fanout), np.repeat(nodes, fanout)
                 choices = mix(parents + ranges(np.ones_like(fanout), fanout).astype(np.uint64) * GOLDEN)
                 nodes = mix(choices + tokens[rows, choices % SIGNATURE_SIZE] * GOLDEN)
-                found = {"node": nodes.view(np.int64), "parent": parents.view(np.int64)}
-                doc_ids = batch["doc_id"].cast(pa.int64()).take(rows)
-                yield pa.record_batch(found | {"depth": np.full(len(rows), depth, np.int32), "doc_id": doc_ids})
+            doc_ids = batch["doc_id"].cast(pa.int64()).take(rows)
+            yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": doc_ids})
 
-    return frontier.mapInArrow(descend, "node bigint, parent bigint, depth int, doc_id bigint")
+    return frontier.mapInArrow(descend, "node bigint, doc_id bigint")
 
 
 def _confirmed_links(docs: DataFrame, members: DataFrame, search: Search) -> DataFrame:
     """Enough of the true links within each group to connect whatever all of them would connect."""
     to_set = text_function(lambda texts: _shingle_sets(texts, search).to_binary(), "binary")
     texts = docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi")
-    sets = stored(texts.select("doc_id", to_set("text").alias("set")).distinct().withColumn("size", F.length("set") / 8))
+    distinct_sets = texts.select("doc_id", to_set("text").alias("set")).distinct()
+    sets = stored(distinct_sets.withColumn("size", F.length("set") / 8))
     members = stored(members.join(sets.select("doc_id", "size"), "doc_id"))
     groups = stored(members.groupBy("group").agg(_block_count(search).alias("blocks")))
 
@@ -247,7 +237,9 @@ def _block(count: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col(count))
 
 
-def _compare_within(members: DataFrame, place: list[str], content: str, related) -> DataFrame:
+def _compare_within(
+    members: DataFrame, place: list[str], content: str, related: Callable[[list[bytes]], np.ndarray]
+) -> DataFrame:
     """Compare the members of each ``place``, of which there are few, exhaustively.
 
     ``related`` turns their ``content`` into an adjacency matrix. Each member that has a partner is returned with the
