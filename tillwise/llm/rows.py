@@ -11,9 +11,15 @@ from tillwise.sources.scratch import materialize
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Continue from a copy of ``rows`` in shared scratch space, and free the shuffle files that led to it."""
-    with preferring(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+    """Continue from a copy of ``rows`` in shared scratch space, and free the shuffle files that led to it.
+
+    The number of files follows the cores and the size of what is read, not the number of shuffle partitions. That is
+    set for the corpus, and would shatter the many small tables derived from it.
+    """
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, _input_splits(rows))
+    with preferring(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows.coalesce(files))
 
 
 def whole_text() -> Column:
@@ -48,3 +54,11 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, result: Callable[[Co
 def _spare_name(rows: DataFrame, stem: str) -> str:
     taken = {name.lower() for name in rows.columns}
     return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
+
+
+def _input_splits(rows: DataFrame) -> int:
+    """How many full scan tasks the tables under ``rows`` make. One of unknown size counts as huge."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(size // split_bytes + 1, 2**31 - 1)
