@@ -22,7 +22,7 @@ from tillwise.llm.rows import stored
 from tillwise.sources.scratch import scratch_scope
 
 # Words and pairs are hashed into separate ranges, lest the many pairs drown the words. The intercept comes last.
-WORD_SLOTS, PAIR_SLOTS = 1 << 22, 1 << 19
+WORD_SLOTS, PAIR_SLOTS = 1 << 22, 1 << 20
 INTERCEPT = WORD_SLOTS + PAIR_SLOTS
 
 # A pair counts this much of a word, so it gains weight only where its words do not explain the label.
@@ -38,13 +38,15 @@ class Training:
     """The optimiser's constants, and the bound on its work.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. They are dealt into ``shards``
-    that learn side by side and add up their accumulators after each of the ``epochs``.
+    that learn side by side and add up their accumulators after each of the ``epochs``. Toxic examples are the
+    rare ones, so each counts ``toxic_weight`` times.
     """
 
     alpha: float = 8.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 6.0
     l2: float = 0.0
+    toxic_weight: float = 2.0
     epochs: int = 8
     shards: int = 4
     max_examples: int = 30_000
@@ -158,11 +160,12 @@ def _learn(training: Training, shared: Broadcast, batches: Iterator[pa.RecordBat
         for chunk in chunks(pc.binary_length(batch["words"]).to_numpy()):
             words = Ragged.of_bytes(batch["words"][chunk].to_pylist(), np.uint32)
             labels = batch["is_toxic"][chunk].to_pylist()
-            for slots, damping, label in zip(_features(words).distinct().rows(), _damping(words.sizes), labels):
+            for slots, damping, is_toxic in zip(_features(words).distinct().rows(), _damping(words.sizes), labels):
                 values, slots = np.append(damping * _values(slots), 1.0), np.append(slots, INTERCEPT)
                 own_z, own_root = z[slots], root_n[slots]
                 weights = training.weights(own_z, own_root)
-                gradient = ((1 + math.tanh((weights * values).sum() / 2)) / 2 - label) * values
+                chance = (1 + math.tanh((weights * values).sum() / 2)) / 2
+                gradient = ((chance - 1) * training.toxic_weight if is_toxic else chance) * values
                 root_n[slots] = new_root = np.sqrt(own_root**2 + gradient**2)
                 z[slots] = own_z + gradient - (new_root - own_root) / training.alpha * weights
     state -= before
