@@ -25,6 +25,9 @@ from tillwise.sources.scratch import scratch_scope
 WORD_SLOTS, PAIR_SLOTS = 1 << 22, 1 << 20
 INTERCEPT = WORD_SLOTS + PAIR_SLOTS
 
+# A feature's key has its slot in this many low bits, and more of its hash above them.
+_SLOT_BITS = INTERCEPT.bit_length()
+
 # A pair counts this much of a word, so it gains weight only where its words do not explain the label.
 PAIR_VALUE = 0.25
 
@@ -60,11 +63,15 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The feature ``slots`` that have a weight, in order, those ``weights``, and the ``intercept``."""
+    """The feature ``slots`` that have a weight, in order, those ``weights``, and the ``intercept``.
+
+    A weight applies only to the ``keys`` that earned it in toxic examples, not to whatever else hashes to its slot.
+    """
 
     slots: np.ndarray
     weights: np.ndarray
     intercept: float
+    keys: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> "ToxicityModel":
@@ -91,16 +98,16 @@ class ToxicityModel:
             shared.destroy()
         weights = training.weights(*state)
         slots = np.flatnonzero(weights[:INTERCEPT])
-        return cls(slots, weights[slots], float(weights[INTERCEPT]))
+        return cls(slots, weights[slots], float(weights[INTERCEPT]), _keys_in(examples.where("is_toxic"), slots))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``toxicity``, from 0 to 1. A null or empty text scores by the intercept; see the package for the rest."""
-        slots, weights, intercept = self.slots, self.weights, self.intercept
+        slots, weights, intercept, keys = self.slots, self.weights, self.intercept, self.keys
 
         def probabilities(texts: pa.Array) -> pa.Array:
             words = _words(texts)
-            features = _features(words)
-            active = features.where(np.isin(features.values, slots, kind="table")).distinct()
+            weighted = _within(_features(words), slots)
+            active = _slots(weighted.where(np.isin(weighted.values, keys))).distinct()
             terms = weights[np.searchsorted(slots, active.values)] * _values(active.values)
             log_odds = intercept + _damping(words.sizes) * active.totals(terms)
             return pa.array((1 + np.tanh(log_odds / 2)) / 2)
@@ -132,15 +139,39 @@ def _words(texts: pa.Array) -> Ragged:
 
 
 def _features(words: Ragged) -> Ragged:
-    """Three slots per word: itself, and its pairs with each of the next two words or else the end of the text."""
+    """Three keys per word: itself, and its pairs with each of the next two words or else the end of the text."""
     own = words.values.astype(np.uint64)
     remaining = np.repeat(words.offsets[1:], words.sizes) - np.arange(len(own))
-    slots = np.empty((len(own), 3), np.int32)
-    slots[:, 0] = own & (WORD_SLOTS - 1)
+    keys = np.empty((len(own), 3), np.int64)
+    keys[:, 0] = own << _SLOT_BITS | own & (WORD_SLOTS - 1)
     for gap in (1, 2):
-        partner = np.roll(own, -gap) * (remaining > gap)
-        slots[:, gap] = WORD_SLOTS + (mix((own + gap) * GOLDEN + partner) & (PAIR_SLOTS - 1))
-    return Ragged(slots.ravel(), 3 * words.offsets)
+        pair = mix((own + gap) * GOLDEN + np.roll(own, -gap) * (remaining > gap))
+        keys[:, gap] = pair << _SLOT_BITS | WORD_SLOTS + (pair & (PAIR_SLOTS - 1))
+    return Ragged(keys.ravel(), 3 * words.offsets)
+
+
+def _slots(keys: Ragged) -> Ragged:
+    return Ragged(keys.values.astype(np.int32) & ((1 << _SLOT_BITS) - 1), keys.offsets)
+
+
+def _within(keys: Ragged, slots: np.ndarray) -> Ragged:
+    return keys.where(np.isin(_slots(keys).values, slots, kind="table"))
+
+
+def _keys_in(examples: DataFrame, slots: np.ndarray) -> np.ndarray:
+    """The features of the sampled ``examples`` that fall into ``slots``; each slot has a few."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _ in _read_examples(batches):
+            yield pa.record_batch({"key": _within(_features(words), slots).values})
+
+    return np.sort(examples.mapInArrow(find, "key bigint").distinct().toArrow()["key"].to_numpy())
+
+
+def _read_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Ragged, list[bool]]]:
+    for batch in batches:
+        for chunk in chunks(pc.binary_length(batch["words"]).to_numpy()):
+            yield Ragged.of_bytes(batch["words"][chunk].to_pylist(), np.uint32), batch["is_toxic"][chunk].to_pylist()
 
 
 def _values(slots: np.ndarray) -> np.ndarray:
@@ -148,7 +179,7 @@ def _values(slots: np.ndarray) -> np.ndarray:
 
 
 def _damping(word_counts: np.ndarray) -> np.ndarray:
-    """Scales down the features of long texts, which hit more weights by chance."""
+    """Scales down the features of long texts, which hold more of them by chance."""
     return (np.maximum(word_counts, 50) / 100) ** -0.25
 
 
@@ -156,18 +187,16 @@ def _learn(training: Training, shared: Broadcast, batches: Iterator[pa.RecordBat
     """One pass over a shard, an example at a time; returns by how much it moved the accumulators, block by block."""
     before = _unpack([shared.value])
     z, root_n = state = before.copy()
-    for batch in batches:
-        for chunk in chunks(pc.binary_length(batch["words"]).to_numpy()):
-            words = Ragged.of_bytes(batch["words"][chunk].to_pylist(), np.uint32)
-            labels = batch["is_toxic"][chunk].to_pylist()
-            for slots, damping, is_toxic in zip(_features(words).distinct().rows(), _damping(words.sizes), labels):
-                values, slots = np.append(damping * _values(slots), 1.0), np.append(slots, INTERCEPT)
-                own_z, own_root = z[slots], root_n[slots]
-                weights = training.weights(own_z, own_root)
-                chance = (1 + math.tanh((weights * values).sum() / 2)) / 2
-                gradient = ((chance - 1) * training.toxic_weight if is_toxic else chance) * values
-                root_n[slots] = new_root = np.sqrt(own_root**2 + gradient**2)
-                z[slots] = own_z + gradient - (new_root - own_root) / training.alpha * weights
+    for words, labels in _read_examples(batches):
+        features = _slots(_features(words)).distinct()
+        for slots, damping, is_toxic in zip(features.rows(), _damping(words.sizes), labels, strict=True):
+            values, slots = np.append(damping * _values(slots), 1.0), np.append(slots, INTERCEPT)
+            own_z, own_root = z[slots], root_n[slots]
+            weights = training.weights(own_z, own_root)
+            chance = (1 + math.tanh((weights * values).sum() / 2)) / 2
+            gradient = ((chance - 1) * training.toxic_weight if is_toxic else chance) * values
+            root_n[slots] = new_root = np.sqrt(own_root**2 + gradient**2)
+            z[slots] = own_z + gradient - (new_root - own_root) / training.alpha * weights
     state -= before
     for first in range(0, INTERCEPT + 1, _BLOCK_SLOTS):
         moved = _pack(state[:, first : first + _BLOCK_SLOTS], first)
