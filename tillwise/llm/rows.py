@@ -22,6 +22,11 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows.coalesce(files))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table that fits one scan task over all cores, since working on text costs far more than moving it."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if _input_splits(rows) == 1 else rows
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

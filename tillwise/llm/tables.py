@@ -8,9 +8,12 @@ labels      doc_id, quality, toxic
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.llm.rows import spread
+
 # The SentencePiece model that the ready-made jobs use, in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(table) if name in ("documents", "pages") else table
