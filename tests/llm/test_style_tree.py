@@ -56,6 +56,15 @@ def test_furniture_goes_although_it_differs_on_every_page(spark):
     assert texts == [f"Title {number}\n{prose(number, 200)}\nStep {number}" for number in range(3)]
 
 
+def test_short_articles_survive_a_huge_template_with_many_rare_layouts(spark):
+    def page(number):
+        rare = "<div class=z>Printed from our site.</div>" * (number if number < 40 else 0)
+        return f"<div class=frame><div class=a>{prose('terms', 1500)}</div><p>Story {number}</p>{rare}</div>"
+
+    texts = extract(spark, [("http://a.example/", page(number)) for number in range(400)])
+    assert texts[40:] == [f"Story {number}" for number in range(40, 400)]
+
+
 def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     pages = [("http://a.example/", f"<div class=ad>Offer {number}</div><p>The one story.") for number in range(9)]
     odd_pages = [(None, "plain <b>text"), ("nonsense", None), ("", ""), ("http://b.example", "<nav>Home</nav>")]

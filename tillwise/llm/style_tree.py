@@ -4,12 +4,12 @@ The pages of a host are merged into one tree: elements with the same path of tag
 template looks and reads the same on every page, while its articles differ, and entropy measures that per node:
 
 - presentation importance is the entropy of the layouts that its children take;
-- content importance is one minus the entropy with which the texts in its branch are spread over the pages. Link text
-  counts for nothing.
+- content importance is one minus the entropy with which the texts in its branch are spread over the pages. A text
+  that is half links counts for nothing.
 
-Their blend is weighted by a prior from the markup, because adverts and reader comments vary as much as articles do.
-Branches of low importance are removed from each page. A tree exists only as rows keyed by node, so a host of any size
-is spread over the cluster.
+Adverts and reader comments vary as much as articles do, so what the markup names as such furniture has no importance
+either. Branches of low importance are removed from each page. A tree exists only as rows keyed by node, so a host of
+any size is spread over the cluster.
 """
 
 from collections import Counter
@@ -24,11 +24,9 @@ from tillwise.llm.page_blocks import Block, Element, read_page
 from tillwise.llm.rows import look_up, stored
 
 # A node with n layouts takes this to the power n of its importance from its content, and the rest from presentation.
+# Presentation only ever raises it: the frame around an article is uniform, but must not take the article with it.
 ATTENUATION = 0.9
 
-# The weight of elements that the markup itself sets apart from the article.
-FURNITURE_PRIOR = 0.01
-
 _FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "form", "header", "menu", "nav"))
 _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -51,8 +49,8 @@ _ARROW_CONTENT = pa.struct({"shape": "int64", "blocks": pa.list_(pa.struct({"nod
 def extract_main_text(pages: DataFrame, min_importance: float = 0.1) -> DataFrame:
     """Add the main ``text`` of each page (``url``, ``html``): its blocks in page order, a line each.
 
-    A branch goes if its importance is below ``min_importance`` times that of its whole site. Character references are
-    decoded, and white space within a block, line breaks included, becomes one space.
+    A branch goes if its importance is at most ``min_importance`` times that of its whole site. Character references
+    are decoded, and white space within a block, line breaks included, becomes one space.
 
     Null or empty html gives an empty text. Pages without a host form one site. Copies of an article count once, so a
     site with a single article, however often repeated, is judged by markup and links alone. Every row is returned with
@@ -63,7 +61,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.1) -> DataFram
     importance = stored(_importance(outlines))
 
     sites = importance.where(F.size("path") == 1).select("site", F.col("content").alias("site_content"))
-    is_noise = F.col("importance") < F.greatest(min_importance * F.col("site_content"), F.lit(2 * FURNITURE_PRIOR))
+    is_noise = F.col("importance") <= min_importance * F.col("site_content")
     noise = importance.join(sites, "site").where(is_noise).select("site", F.col("node").alias("branch"))
     # Pages with the same nodes lose the same ones, so the removals are listed per shape and not per page.
     removals = stored(
@@ -104,7 +102,7 @@ def _importance(outlines: DataFrame) -> DataFrame:
         articles.select("site", "article", F.inline("features"))
         .groupBy("site", "node", "text_hash", "chars", "link_chars")
         .agg(F.count_distinct("article").alias("count"))
-        .withColumn("prose", count * (F.col("chars") - F.col("link_chars")))
+        .withColumn("prose", count * F.greatest(F.col("chars") - 2 * F.col("link_chars"), F.lit(0)))
         .groupBy("site", "node")
         .agg(
             F.sum(count * F.col("chars")).alias("chars"),
@@ -116,17 +114,17 @@ def _importance(outlines: DataFrame) -> DataFrame:
     def to_base_pages(nats: Column) -> Column:
         return F.coalesce(F.try_divide(nats, F.log("pages")), F.lit(0.0))
 
+    prior = (~F.col("is_furniture")).cast("int")
     branches = (
         texts.join(nodes, ["site", "node"])
         .withColumn("node", F.explode("path"))
         .groupBy("site", "node")
-        .agg((F.sum(F.col("prose") - to_base_pages(F.col("spread"))) / F.sum("chars")).alias("content"))
+        .agg((F.sum(prior * (F.col("prose") - to_base_pages(F.col("spread")))) / F.sum("chars")).alias("content"))
     )
     presentation = to_base_pages(F.log("pages") - F.col("sameness") / F.col("pages"))
     content_share = F.pow(ATTENUATION, "styles")
     blend = content_share * F.col("content") + (1 - content_share) * presentation
-    prior = F.when(F.col("is_furniture"), FURNITURE_PRIOR).otherwise(1.0)
-    importance = (prior * blend).alias("importance")
+    importance = (prior * F.greatest(blend, "content")).alias("importance")
     return nodes.join(branches, ["site", "node"]).select("site", "node", "path", "content", importance)
 
 
