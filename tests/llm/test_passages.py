@@ -37,6 +37,7 @@ def test_near_copies_go_and_short_quotations_stay(spark, many_slices):
     texts = [f"{prose(0, 80)} {passage} {quotation}", f"Before.\n{edited(passage, 60, 140)} After.", f"A {quotation} B"]
     rows = by_id(remove_repeated_passages(documents(spark, texts)))
     assert [rows[doc_id].deduplicated_text for doc_id in range(3)] == [texts[0], "Before.\nAfter.", texts[2]]
+    assert [rows[doc_id].shares_passage for doc_id in range(3)] == [True, True, False]
 
 
 def test_a_repeat_is_found_although_every_phrase_of_it_occurs_earlier(spark):

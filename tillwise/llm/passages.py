@@ -56,8 +56,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     """Add each document's ``repeated_passages``, their ``n_repeated_words``, and the ``deduplicated_text``.
 
     A passage has a ``start`` and an exclusive ``end`` in words, and the ``source_id`` of a document that holds it and
-    has a smaller id; passages from different sources may overlap. The first document to hold a passage keeps it.
-    Words are parted by ASCII white space, with A-Z lowered.
+    has a smaller id; passages from different sources may overlap. The first document to hold a passage keeps it, and
+    ``shares_passage`` marks that one as well as the later ones. Words are parted by ASCII white space, with A-Z lowered.
 
     Rows that share an id are not compared with each other, so repeats within one document stay. A row with a null id
     or text is left as it is. See the package for other odd input.
@@ -68,23 +68,27 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
     unsettled = checked.select("row_key", F.inline("unsettled"))
     doc_id = F.col("row_key.doc_id")
-    first_holders = unsettled.groupBy("fingerprint").agg(F.min(doc_id).alias("source_id"), F.max(doc_id).alias("last"))
+    first_key = F.struct(F.min(doc_id).alias("doc_id"), F.min_by("row_key.text_hash", doc_id).alias("text_hash"))
+    first_holders = unsettled.groupBy("fingerprint").agg(first_key.alias("source"), F.max(doc_id).alias("last"))
     verbatim = (
-        unsettled.join(stored(first_holders.where("source_id < last")), "fingerprint")
-        .where(F.col("source_id") < doc_id)
-        .groupBy("row_key", "source_id")
+        unsettled.join(stored(first_holders.where("source.doc_id < last")), "fingerprint")
+        .where(F.col("source.doc_id") < doc_id)
+        .groupBy("row_key", "source")
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))
-        .select("row_key", "source_id", F.inline(_runs(F.col("starts"), search.min_words)))
+        .select("row_key", "source", F.inline(_runs(F.col("starts"), search.min_words)))
     )
+    passage = F.struct("start", "end", F.col("source.doc_id").alias("source_id"))
     passages = stored(
-        checked.select("row_key", "source_id", F.inline("verified"))
+        checked.select("row_key", "source", F.inline("verified"))
         .unionByName(verbatim)
+        .select(passage.alias("passage"), F.posexplode(F.array("source", "row_key")).alias("is_copy", "row_key"))
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("passages"))
+        .agg(F.sort_array(F.collect_set(F.when(F.col("is_copy") == 1, F.col("passage")))).alias("passages"))
     )
 
     def listed(match: Column) -> Column:
-        return F.struct(F.coalesce(match["passages"], F.array()).alias("repeated_passages"))
+        found = F.coalesce(match["passages"], F.array())
+        return F.struct(match.isNotNull().alias("shares_passage"), found.alias("repeated_passages"))
 
     cut = F.arrow_udf(_cut_passages, "n_repeated_words bigint, deduplicated_text string")
     return with_fields(look_up(docs, row_key(), passages, listed), cut("text", "repeated_passages"))
@@ -210,13 +214,13 @@ def _verify(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> D
         "unsettled array<struct<start: bigint, fingerprint: bigint>>",
     )
     return (
-        candidates.join(tokens.select(F.col("doc_id").alias("source_id"), "tokens"), "source_id")
+        candidates.join(tokens.toDF("source_id", "source_key", "tokens"), "source_id")
         .withColumn("source", tokens_between("source_first", "source_last"))
         .drop("tokens")
         .join(tokens, "doc_id")
         .withColumn("own", tokens_between("first", "last"))
         .withColumn("outcome", outcome(F.struct("own", "source", "first", "full_first", "full_last")))
-        .select("row_key", "source_id", "outcome.*")
+        .select("row_key", F.col("source_key").alias("source"), "outcome.*")
     )
 
 

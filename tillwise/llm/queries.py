@@ -85,6 +85,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one holds, and which those were."""
     return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
+        "shares_passage",
         (F.col("n_repeated_words") > 0).alias("has_repeats"),
         "n_repeated_words",
         F.sort_array(F.array_distinct("repeated_passages.source_id")).alias("source_doc_ids"),
