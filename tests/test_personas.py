@@ -90,3 +90,8 @@ def test_http_transport_posts_json_with_the_key_in_a_header(monkeypatch):
     monkeypatch.setenv(language_model.KEY_VARIABLE, "not-a-real-key")
     echo = language_model.http_transport("https://model.invalid/generate", "X-Key")('{"ñ": 1}')
     assert json.loads(echo) == ["https://model.invalid/generate", "POST", '{"ñ": 1}', "not-a-real-key", 10]
+
+
+def test_personas_fall_back_to_the_rule_with_a_warning_when_no_endpoint_is_set(spark, awkward_dir, caplog):
+    personas.generate_persona_texts(spark, awkward_dir)
+    assert "no language model is asked" in caplog.text
