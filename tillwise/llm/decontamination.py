@@ -8,6 +8,7 @@ functions are used.
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ _BYTES_PER_INDEX_ROW = 64
 # A k-gram is one number, hash above position, so that the smallest of a window also tells where it stands.
 _POSITION_MASK = (1 << 30) - 1
 
+_WINDOWS_PER_ROW = 8
+
 
 def find_contamination(
     docs: DataFrame,
@@ -93,7 +96,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int)
     words, length = F.col("words"), F.col("length")
     is_whole = length == window_words
     short_gram = F.pow(2, F.length(F.bin(F.least(length, F.lit(gram_words)))) - 1).cast("int")
-    grams = _grams(F.col("window"), F.col("gram"), F.col("reach"))
+    grams = _for_each(F.col("reach"), lambda at: _placed(F.xxhash64(F.slice("hashes", at + 1, F.col("gram"))), at))
     windows = _for_each(F.size(words) - length + 1, lambda at: F.slice(words, at + 1, length))
     return (
         benchmark.select("item_id", _words().alias("words"))
@@ -102,6 +105,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int)
         .withColumn("window", F.explode(windows))
         .withColumn("gram", F.when(is_whole, gram_words).otherwise(short_gram))
         .withColumn("reach", F.when(is_whole, window_words - gram_words + 1).otherwise(1))
+        .withColumn("hashes", F.transform("window", lambda word: F.xxhash64(word)))
         .withColumn("chosen", F.array_min(grams))
         .select("item_id", "length", "gram", "reach", F.array_join("window", " ").alias("phrase"), *_unpack("offset"))
         .distinct()
@@ -111,18 +115,22 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int)
 def _fingerprints(docs: DataFrame, gram: int, reach: int, window_words: int) -> DataFrame:
     """The winnowed grams of all documents, each with the words that a window around it can cover.
 
-    When the benchmark is broadcast, generated code cuts out that ``context`` only for fingerprints that hit.
+    A row stands for a few neighbouring windows, with a column per word hash and per gram. Unlike functions over lists,
+    that runs in generated code, which for a broadcast benchmark also cuts out the ``context`` only for hits.
     """
-
-    def minima(grams: Column) -> Column:
-        return _for_each(F.size(grams) - reach + 1, lambda at: F.array_min(F.slice(grams, at + 1, reach)))
-
-    words = F.col("words")
-    grams = _grams(words, F.lit(gram), F.size(words) - gram + 1)
-    chosen = F.array_distinct(let(grams, minima)) if reach > 1 else grams
+    words, first = F.col("words"), F.col("first")
+    gram_count = _WINDOWS_PER_ROW + reach - 1
+    hashes = {f"word{n}": F.xxhash64(F.get(words, first + n)) for n in range(gram_count + gram - 1)}
+    grams = {f"gram{n}": _placed(F.xxhash64(*list(hashes)[n : n + gram]), first + n) for n in range(gram_count)}
+    minima = {f"min{n}": reduce(F.least, map(F.col, list(grams)[n : n + reach])) for n in range(_WINDOWS_PER_ROW)}
+    changes = ["min0", *(F.when(this != last, this) for last, this in pairwise(map(F.col, minima)))]
     return (
         docs.select(row_key(), _words().alias("words"))
-        .withColumn("chosen", F.explode(chosen))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.size(words), F.lit(_WINDOWS_PER_ROW))))
+        .withColumns(hashes)
+        .withColumns(grams)
+        .withColumns(minima)
+        .withColumn("chosen", F.explode(F.array(*changes)))
         .select("row_key", "words", *_unpack("position"))
         .withColumn("context_start", F.greatest(F.col("position") - reach + 1, F.lit(0)))
         .withColumn("context", F.slice(words, F.col("context_start") + 1, reach - 1 + window_words))
@@ -138,8 +146,8 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _grams(words: Column, gram: Column, count: Column) -> Column:
-    return _for_each(count, lambda at: F.xxhash64(F.slice(words, at + 1, gram)).bitwiseAND(~_POSITION_MASK) + at)
+def _placed(gram_hash: Column, position: Column) -> Column:
+    return gram_hash.bitwiseAND(~_POSITION_MASK) + position
 
 
 def _unpack(position_name: str) -> list[Column]:
