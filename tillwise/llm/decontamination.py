@@ -20,8 +20,8 @@ from tillwise.llm.spans import let
 # Runs of anything but ASCII punctuation, white space and control characters.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
-# A benchmark whose windows take up more than this is joined by shuffle instead of being broadcast.
-MAX_BROADCAST_BYTES = 256 * 1024**2
+# A benchmark whose fingerprints take up more than this is joined by shuffle instead of being broadcast.
+MAX_BROADCAST_BYTES = 128 * 1024**2
 _BYTES_PER_INDEX_ROW = 64
 
 # A k-gram is one number, hash above position, so that the smallest of a window also tells where it stands.
@@ -47,9 +47,8 @@ def find_contamination(
     if not 1 <= gram_words <= window_words:
         raise ValueError("gram_words must lie between 1 and window_words.")
     windows = stored(_benchmark_windows(benchmark, window_words, gram_words))
-    size = F.sum(F.octet_length("phrase") + _BYTES_PER_INDEX_ROW).alias("size")
-    schemes = {(row.gram, row.reach): row.size for row in windows.groupBy("gram", "reach").agg(size).collect()}
-    small_side = F.broadcast if sum(schemes.values()) <= max_broadcast_bytes else lambda table: table
+    schemes = {(gram, reach): count for gram, reach, count in windows.groupBy("gram", "reach").count().collect()}
+    is_small = sum(schemes.values()) * _BYTES_PER_INDEX_ROW <= max_broadcast_bytes
 
     def extended_hits(gram: int, reach: int) -> DataFrame:
         own = windows.where((F.col("gram") == gram) & (F.col("reach") == reach))
@@ -59,7 +58,7 @@ def find_contamination(
         around = F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, F.col("length"))
         return (
             _fingerprints(docs, gram, reach, window_words)
-            .join(small_side(index), "fingerprint")
+            .join(F.broadcast(index) if is_small else index, "fingerprint")
             .where(start >= 0)
             .select("row_key", start.alias("start"), "length", F.array_join(around, " ").alias("phrase"))
         )
@@ -67,7 +66,7 @@ def find_contamination(
     hits = reduce(DataFrame.unionByName, (extended_hits(*scheme) for scheme in sorted(schemes) or [(gram_words, 1)]))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     leaks = stored(
-        hits.join(small_side(windows.select("phrase", "length", "item_id")), ["phrase", "length"])
+        hits.join(windows.select("phrase", "length", "item_id"), ["phrase", "length"])
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.sort_array(F.collect_set(span)).alias("spans"))
         .withColumn("spans", _merged(F.col("spans")))
