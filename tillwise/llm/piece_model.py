@@ -16,6 +16,7 @@ ABSENT = -1
 _UNKNOWN_PENALTY = 10.0
 
 _PAIR_BITS = 20
+_DIRECTORY_BITS = 19
 
 
 def load_processor(model_file: str, folder: str | None = None) -> SentencePieceProcessor:
@@ -50,9 +51,13 @@ class MergeHistory:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces of a model in order of ``keys``. Their ``scores`` end with one more entry, -inf, for ``ABSENT``."""
+    """The pieces of a model in order of ``keys``. Their ``scores`` end with one more entry, -inf, for ``ABSENT``.
+
+    For the leading bits of a key, the ``directory`` holds the only place to look, or ``ABSENT`` if there are several.
+    """
 
     keys: np.ndarray
+    directory: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
     longest: int
@@ -70,8 +75,13 @@ class PieceModel:
         pairs = np.array([(ord(one), ord(other)) for piece in keys for one, other in pairwise(piece)], np.uint32)
         may_join = np.zeros(1 << _PAIR_BITS, bool)
         may_join[pair_slots(*pairs.reshape(-1, 2).T)] = True
+        sorted_keys = np.array([*keys.values()], np.uint64)
+        leading, places, counts = np.unique(_leading_bits(sorted_keys), return_index=True, return_counts=True)
+        directory = np.zeros(1 << _DIRECTORY_BITS, np.int32)
+        directory[leading] = np.where(counts == 1, places, ABSENT)
         return cls(
-            keys=np.array([*keys.values()], np.uint64),
+            keys=sorted_keys,
+            directory=directory,
             ids=np.array([ids[piece] for piece in keys], np.int32),
             scores=np.array([*scores.values(), -np.inf], np.float32),
             longest=max(map(len, keys)),
@@ -82,7 +92,9 @@ class PieceModel:
 
     def probe(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key among the pieces, or ``ABSENT``."""
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        places = self.directory[_leading_bits(keys)].astype(np.intp)
+        is_open = places == ABSENT
+        places[is_open] = np.searchsorted(self.keys[:-1], keys[is_open])
         return np.where(self.keys[places] == keys, places, ABSENT)
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -105,6 +117,10 @@ class PieceModel:
         return allowed
 
 
+def _leading_bits(keys: np.ndarray) -> np.ndarray:
+    return (keys >> (64 - _DIRECTORY_BITS)).view(np.int64)
+
+
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
     """Only a unigram model can rank several segmentations."""
     try:
