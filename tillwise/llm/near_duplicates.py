@@ -4,7 +4,7 @@
 2. Each node of a random tree selects one or two minwise tokens and branches its documents by them. Similar sets
    tend to stay together and others part quickly. Enough independent trees are grown to reach the target recall.
 3. Nodes that have become small are compared exhaustively on their signatures. Members with a plausible partner form
-   a group, as do those of a node that is still crowded at the greatest depth.
+   a group, as do those of a node that branching hardly shrinks, or that is still crowded at the greatest depth.
 4. Groups are compared on their full sets, in blocks of bounded size. Only a spanning forest of the links leaves a
    block, and the blocks of a large group meet each other only where they are not connected yet.
 """
@@ -40,6 +40,9 @@ SIGNATURE_SIZE = 128
 # Signatures may understate a similarity by this many standard deviations before the pair is dismissed.
 _SIGNATURE_SLACK = 4.5
 
+# A crowd is dense if its members stay together at this share of the threshold per level; branching cannot part them.
+_DENSE_SHARE = 0.9
+
 # The most cells of a membership matrix that a task holds at once.
 _MATRIX_CELLS = 1 << 22
 
@@ -138,17 +141,20 @@ def _candidate_groups(signatures: DataFrame, search: Search) -> DataFrame:
     """
     is_crowded = F.col("size") > search.leaf_size
     roots = permutations(search.tree_count()).view(np.int64).tolist()
-    frontier = signatures.withColumn("nodes", F.lit(roots))
-    leaves = []
+    frontier = signatures.withColumn("nodes", F.array(*map(_root, roots)))
+    leaves, masses = [], []
     for top, bottom in pairwise((0, *search.depths)):
         paths = stored(_descend(frontier, bottom - top, search))
         nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("group"))
         arrived = stored(paths.join(stored(nodes.where(F.col("size") > 1)), "node"))
+        is_dense = F.col("size") >= F.col("size_above") * (_DENSE_SHARE * search.threshold) ** (bottom - top)
         leaves.append(arrived.where(~is_crowded))
-        crowds = arrived.where(is_crowded)
+        masses.append(arrived.where(is_crowded & is_dense))
+        crowds = arrived.where(is_crowded & ~is_dense)
         if crowds.count() == 0:
             break
-        frontier = crowds.groupBy("doc_id").agg(F.collect_list("node").alias("nodes")).join(signatures, "doc_id")
+        open_nodes = F.collect_list(F.struct("node", "size")).alias("nodes")
+        frontier = crowds.groupBy("doc_id").agg(open_nodes).join(signatures, "doc_id")
 
     spread = math.sqrt(search.threshold * (1 - search.threshold) * SIGNATURE_SIZE)
     min_agreement = search.threshold * SIGNATURE_SIZE - _SIGNATURE_SLACK * spread
@@ -159,7 +165,12 @@ def _candidate_groups(signatures: DataFrame, search: Search) -> DataFrame:
 
     in_leaves = reduce(DataFrame.unionByName, leaves).select("node", "doc_id").join(signatures, "doc_id")
     from_leaves = _compare_within(in_leaves, ["node"], "signature", plausible_pairs)
-    return from_leaves.union(crowds.select("doc_id", "group")).distinct()
+    return from_leaves.union(reduce(DataFrame.unionByName, masses, crowds).select("doc_id", "group")).distinct()
+
+
+def _root(node: int) -> Column:
+    """A root counts as boundless, so that no node is taken for dense on its account."""
+    return F.struct(F.lit(node).cast("long").alias("node"), F.lit(2**63 - 1).alias("size"))
 
 
 def _descend(frontier: DataFrame, levels: int, search: Search) -> DataFrame:
@@ -173,16 +184,17 @@ def _descend(frontier: DataFrame, levels: int, search: Search) -> DataFrame:
         for batch in batches:
             tokens = _signature_matrix(batch["signature"].to_pylist())
             rows = np.repeat(np.arange(len(batch)), batch["nodes"].value_lengths().to_numpy())
-            nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
+            nodes, sizes = (field.to_numpy() for field in batch["nodes"].flatten().flatten())
+            nodes = nodes.view(np.uint64)
             for _ in range(levels):
                 fanout = (1 / search.threshold + mix(nodes) / 2.0**64).astype(np.int64)
-                rows, parents = np.repeat(rows, fanout), np.repeat(nodes, fanout)
+                rows, parents, sizes = (np.repeat(values, fanout) for values in (rows, nodes, sizes))
                 choices = mix(parents + ranges(np.ones_like(fanout), fanout).astype(np.uint64) * GOLDEN)
                 nodes = mix(choices + tokens[rows, choices % SIGNATURE_SIZE] * GOLDEN)
             doc_ids = batch["doc_id"].cast(pa.int64()).take(rows)
-            yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": doc_ids})
+            yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": doc_ids, "size_above": sizes})
 
-    return frontier.mapInArrow(descend, "node bigint, doc_id bigint")
+    return frontier.mapInArrow(descend, "node bigint, doc_id bigint, size_above bigint")
 
 
 def _confirmed_links(docs: DataFrame, members: DataFrame, search: Search) -> DataFrame:
