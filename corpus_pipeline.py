@@ -26,8 +26,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies, and only one row of it if it is repeated."""
     firsts = cluster_near_duplicates(_set_aside(docs)).where("doc_id <=> component_id")
-    repeated = firsts.where("n_rows > 1").dropDuplicates(["doc_id", "text"])
-    return firsts.where("n_rows = 1").union(repeated).select("row.*")
+    repeated = firsts.where("n_rows > 1")
+    if not repeated.isEmpty():
+        firsts = firsts.where("n_rows = 1").union(repeated.dropDuplicates(["doc_id", "text"]))
+    return firsts.select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
