@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,21 +32,39 @@ from tillwise.sources.store import MissingTableError, Store
 _PLAN_MODULES = (ingestion, quality, marts, segments, personas, churn, scoring, evaluation, drift, streams, reporting)
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the ``plans`` modules, by name."""
+def entry_points(modules: Sequence[ModuleType] = _PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``modules``, by default those in ``plans``, by name."""
     return {
         name: function
-        for module in _PLAN_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillwise", description="Retail customer analytics on Apache Spark.")
+def job_parser(
+    prog: str, purpose: str, jobs: Mapping[str, Callable[..., DataFrame]]
+) -> tuple[argparse.ArgumentParser, argparse.Action]:
+    """A parser with a command for each of ``jobs``, and its list of commands, to which more can be added."""
+    parser = argparse.ArgumentParser(prog=prog, description=purpose)
     parser.add_argument("--master", help="Spark master URL; by default the one that Spark is configured with")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    for name, function in jobs.items():
+        description = inspect.getdoc(function)
+        job = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        job.add_argument("data_dir", help="the folder of input tables, or the output folder of an earlier job")
+        for option, settings in _options(function).items():
+            job.add_argument(f"--{option.replace('_', '-')}", help="default: %(default)s", **settings)
+        job.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
+        job.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of --save; default: %(default)s")
+        job.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: %(default)s")
+        job.set_defaults(function=function)
+    return parser, commands
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser, commands = job_parser("tillwise", "Retail customer analytics on Apache Spark.", entry_points())
 
     tables = commands.add_parser("tables", help="List the tables and exports in an output folder and where they are.")
     tables.add_argument("out_dir")
@@ -55,21 +74,15 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("out_dir")
     sql.add_argument("statement", help="may name v_sales_summary, v_customer_rfm_base and v_cohort_base")
     sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: %(default)s")
-
-    for name, function in entry_points().items():
-        description = inspect.getdoc(function)
-        job = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-        job.add_argument("data_dir", help="the folder of input tables, or the output folder of an earlier job")
-        for option, settings in _options(function).items():
-            job.add_argument(f"--{option.replace('_', '-')}", help="default: %(default)s", **settings)
-        job.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
-        job.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of --save; default: %(default)s")
-        job.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: %(default)s")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+    return execute(build_parser().parse_args(argv))
+
+
+def execute(arguments: argparse.Namespace) -> int:
+    """Run a parsed command and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("tillwise")
     log.setLevel(logging.INFO)
@@ -102,7 +115,7 @@ def _options(function: Callable) -> dict[str, dict]:
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.save and SharedPath(spark, arguments.save).exists():
         raise FileExistsError(f"{arguments.save} already exists; give --save a new folder.")
-    function = entry_points()[arguments.command]
+    function = arguments.function
     result = function(spark, arguments.data_dir, **{name: getattr(arguments, name) for name in _options(function)})
     if arguments.save:
         write_files(result, arguments.save, arguments.format)
