@@ -57,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
     A passage has a ``start`` and an exclusive ``end`` in words, and the ``source_id`` of a document that holds it and
     has a smaller id; passages from different sources may overlap. The first document to hold a passage keeps it,
-    and ``shares_passage`` marks that one as well as the later ones. Words are parted by ASCII white space, with A-Z lowered.
+    and ``shares_passage`` marks that one as well as the later ones. Words are parted by ASCII white space, with A-Z
+    lowered.
 
     Rows that share an id are not compared with each other, so repeats within one document stay. A row with a null id
     or text is left as it is. See the package for other odd input.
