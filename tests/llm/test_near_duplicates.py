@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests.llm.support import by_id, components, documents, edited, prose, read_texts, shingle_set
-from tillwise.llm import queries
+from tillwise.llm import near_duplicates, queries
 from tillwise.llm.components import connected_components
 from tillwise.llm.near_duplicates import Search, cluster_near_duplicates
 
@@ -12,6 +12,20 @@ def classes(spark, texts, search):
     return {row.doc_id: row.component_id for row in cluster_near_duplicates(documents(spark, texts), search).collect()}
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many sets each search has shipped to compare the strays of large groups with the other members."""
+    counts, open_tiles = [], near_duplicates._open_tiles
+
+    def counted(*arguments):
+        tiles = open_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_open_tiles", counted)
+    return counts
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark, corpus_dir):
     texts, rows = read_texts(corpus_dir), by_id(queries.near_duplicates(spark, corpus_dir))
     expected = components(texts, 85)
@@ -30,6 +44,20 @@ def test_a_crowd_around_the_threshold_is_resolved_however_it_is_cut_up(spark, ma
     assert classes(spark, texts, search) == expected
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_pair_by_pair(spark, tile_rows):
+    texts = [f"{prose('template', 200)} {prose(seed, 20)}" for seed in range(600)]
+    assert classes(spark, texts, Search(85, leaf_size=16, block_size=32)) == {n: n for n in range(600)}
+    assert tile_rows == [0]
+
+
+def test_copies_that_link_only_through_their_original_are_one_class(spark):
+    original = prose("original", 200)
+    texts = [*(f"{original} {prose(seed, 20 + seed % 20)}" for seed in range(300)), original]
+    expected = components(dict(enumerate(texts)), 85)
+    assert 50 < len(set(expected.values())) < 150
+    assert classes(spark, texts, Search(85, leaf_size=16, block_size=32)) == expected
+
+
 def test_pairs_just_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     originals = [prose(seed, 104).split() for seed in range(200)]
     texts = [" ".join(words[:length]) for words in originals[:100] for length in (104, 89)]

@@ -6,7 +6,8 @@
 3. Nodes that have become small are compared exhaustively on their signatures. Members with a plausible partner form
    a group, as do those of a node that branching hardly shrinks, or that is still crowded at the greatest depth.
 4. Groups are compared on their full sets, in blocks of bounded size. Only a spanning forest of the links leaves a
-   block, and the blocks of a large group meet each other only where they are not connected yet.
+   block, and the blocks of a large group meet each other only where they are not connected yet and the shingles
+   that their members hold alone leave room for a link.
 """
 
 import math
@@ -17,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,9 @@ _DENSE_SHARE = 0.9
 # The most cells of a membership matrix that a task holds at once.
 _MATRIX_CELLS = 1 << 22
 
+# Shingles are tallied within chunks of sets of about this many bytes before they are shuffled.
+_TALLY_BYTES = 1 << 23
+
 
 @dataclass(frozen=True)
 class Search:
@@ -212,33 +217,83 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, search: Search) -> Dat
 
     # Each member joins two random blocks of its group, which ties the blocks of a mass of near copies together.
     two_blocks = F.array_distinct(F.array(_block("blocks", 1), _block("blocks", 2)))
-    links = linked_within(members.join(groups, "group").withColumn("place", F.explode(two_blocks)))
+    places = members.join(groups, "group").select("group", "doc_id", F.explode(two_blocks).alias("place"))
     large_groups = groups.where(F.col("blocks") > 1)
     if large_groups.count() == 0:
-        return links
-    components = connected_components(links)
-    return components.union(linked_within(_open_tiles(members.join(large_groups, "group"), components, search)))
+        return linked_within(places)
+
+    crowds = members.join(large_groups, "group")
+    crowds = stored(crowds.join(_slack(sets.join(crowds.select("doc_id"), "doc_id", "left_semi"), search), "doc_id"))
+    # Edited copies may link only through their original, so the likeliest one joins every block of its group.
+    originals = crowds.groupBy("group", "blocks").agg(F.max(F.struct("slack", "doc_id"))["doc_id"].alias("doc_id"))
+    everywhere = originals.select("group", "doc_id", _every_block("blocks").alias("place"))
+    components = connected_components(linked_within(places.union(everywhere)))
+    return components.union(linked_within(_open_tiles(crowds.drop("blocks"), components, search)))
+
+
+def _slack(sets: DataFrame, search: Search) -> DataFrame:
+    """The documents that could be linked to another of ``sets``, each with its ``slack``.
+
+    A shingle that only one set holds is in no intersection. If s of a set's n shingles are shared, a link at the
+    threshold t needs s >= t n, and the slacks (1 + t) s - 2 t n of its two ends must add up to 0 or more. That rules
+    out, without comparing them, the pairs of a crowd whose members each add their own words to a common template.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(pc.binary_length(batch["set"]).to_numpy(), _TALLY_BYTES):
+                held = Ragged.of_bytes(batch["set"][chunk].to_pylist(), np.int64)
+                shingles, firsts, holders = np.unique(held.values, return_index=True, return_counts=True)
+                set_ids = batch["set_id"][chunk].take(held.owners()[firsts])
+                yield pa.record_batch({"shingle": shingles, "holders": holders, "set_id": set_ids})
+
+    named = sets.withColumn("set_id", F.xxhash64("doc_id", "set"))
+    private = (
+        named.select("set_id", "set")
+        .mapInArrow(tally, "shingle bigint, holders bigint, set_id bigint")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("set_id").alias("set_id"))
+        .where("holders = 1")
+        .groupBy("set_id")
+        .count()
+    )
+    size, percent = F.col("size"), search.min_percent
+    shared = size - F.coalesce("count", F.lit(0))
+    return (
+        named.select("doc_id", "set_id", "size")
+        .join(private, "set_id", "left")
+        .where(100 * shared >= percent * size)
+        .groupBy("doc_id")
+        .agg(F.max((100 + percent) * shared - 2 * percent * size).alias("slack"))
+    )
 
 
 def _open_tiles(members: DataFrame, components: DataFrame, search: Search) -> DataFrame:
-    """Places where each block of a group's strays, those outside its main component, meets each block of the group."""
+    """Places where each block of a group's strays, those outside its main component, meets each block of partners.
+
+    A link has slack at one end at least. A stray that has it meets all members, and any other only those that do.
+    """
     labelled = stored(
-        members.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        members.join(components, "doc_id", "left").withColumns(
+            {"component_id": F.coalesce("component_id", "doc_id"), "has_slack": F.col("slack") >= 0}
+        )
     )
     tallies = labelled.groupBy("group", "component_id").count()
     main = tallies.groupBy("group").agg(F.max_by("component_id", "count").alias("component_id"))
     strays = stored(labelled.join(stored(main), ["group", "component_id"], "left_anti"))
-    stray_blocks = stored(strays.groupBy("group").agg(_block_count(search).alias("stray_blocks")))
+    strays_met = F.when(F.col("has_slack"), F.lit([True, False])).otherwise(F.lit([True]))
+    partners = labelled.withColumn("has_slack", F.explode(strays_met))
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    grid = ["group", "has_slack"]
+    heights = strays.groupBy(*grid).agg(_block_count(search).alias("stray_blocks"))
+    shapes = stored(heights.join(partners.groupBy(*grid).agg(_block_count(search).alias("blocks")), grid))
 
     def place(rows: DataFrame, stray_block: Column, block: Column) -> DataFrame:
-        tiles = rows.join(stray_blocks, "group").withColumns({"stray_block": stray_block, "block": block})
-        return tiles.select("group", "doc_id", F.expr("stray_block * blocks + block").alias("place"))
+        tiles = rows.join(shapes, grid).withColumns({"stray_block": stray_block, "block": block})
+        return tiles.selectExpr("group", "doc_id", "2 * (stray_block * blocks + block) + int(has_slack) AS place")
 
-    across = place(strays, _block("stray_blocks", 3), every("blocks"))
-    return across.union(place(labelled, every("stray_blocks"), _block("blocks", 4))).distinct()
+    across = place(strays, _block("stray_blocks", 3), _every_block("blocks"))
+    return across.union(place(partners, _every_block("stray_blocks"), _block("blocks", 4))).distinct()
 
 
 def _block_count(search: Search) -> Column:
@@ -249,6 +304,10 @@ def _block(count: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col(count))
 
 
+def _every_block(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _compare_within(
     members: DataFrame, place: list[str], content: str, related: Callable[[list[bytes]], np.ndarray]
 ) -> DataFrame:
