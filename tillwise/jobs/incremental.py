@@ -2,8 +2,8 @@
 
 Distinct counts cannot simply be added up, so each mart stores what it has already counted: the invoices of each
 customer, or their active months. A delivery is compared with that, and only the customers in it are recomputed.
-The stored history is narrowed to the delivery's keys as it is scanned, so it is not shuffled while the delivery is
-small enough to broadcast.
+The history is filed by key, so a small delivery reads only the parts that can hold its keys, and the history is not
+shuffled while the delivery is small enough to broadcast.
 """
 
 from collections.abc import Callable
@@ -16,6 +16,7 @@ from tillwise.concurrency import concurrently
 from tillwise.functions.measures import line_amount
 from tillwise.jobs.ledger import LineLedger
 from tillwise.operators.cohorts import CELL, active_months, count_changes
+from tillwise.operators.history import BUCKET, filed_by, history_of
 from tillwise.operators.ingest import clean_lines
 from tillwise.operators.rfm import purchases
 from tillwise.sources.scratch import materialize
@@ -27,6 +28,9 @@ COHORT_COUNTS = "cohort_counts"
 COHORT_CHANGES = "cohort_changes"
 ACTIVE_MONTHS = "active_months"
 
+CUSTOMER = ["customer_id"]
+INVOICE = ["customer_id", "invoice_no"]
+
 type Merge = Callable[[Change, DataFrame], None]
 
 
@@ -48,22 +52,21 @@ def merge_rfm(change: Change, lines: DataFrame) -> None:
     """Upsert the customers who purchased in ``lines``. Late lines of a counted invoice add spend but no frequency."""
     store = change.store
     revision = store.mark(RFM_MART, 0) + 1
-    invoice = ["customer_id", "invoice_no"]
     invoices = (
         purchases(lines)
-        .groupBy(*invoice)
+        .groupBy(*INVOICE)
         .agg(F.max("invoice_date").alias("invoice_date"), F.sum(line_amount()).alias("amount"))
         .withColumn("is_first", F.isnotnull("invoice_no"))
     )
     if RFM_INVOICES in store:
         delivered = materialize(invoices)
-        counted = store.read(RFM_INVOICES).where("is_first").join(delivered, invoice, "left_semi")
+        counted = history_of(delivered, store.read(RFM_INVOICES).where("is_first"), INVOICE)
         invoices = (
-            delivered.join(counted.select(*invoice, F.lit(True).alias("was_counted")), invoice, "left")
+            delivered.join(counted.select(*INVOICE, F.lit(True).alias("was_counted")), INVOICE, "left")
             .withColumn("is_first", F.col("is_first") & F.isnull("was_counted"))
             .drop("was_counted")
         )
-    invoices = change.append(RFM_INVOICES, invoices)
+    invoices = change.append(RFM_INVOICES, filed_by(invoices, INVOICE))
 
     rows = invoices.groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase_date"),
@@ -74,7 +77,7 @@ def merge_rfm(change: Change, lines: DataFrame) -> None:
     )
     if RFM_MART in store:
         rows = (
-            rows.unionByName(store.read(RFM_MART).join(rows, "customer_id", "left_semi"))
+            rows.unionByName(history_of(rows, store.read(RFM_MART), CUSTOMER))
             .groupBy("customer_id")
             .agg(
                 F.max("last_purchase_date").alias("last_purchase_date"),
@@ -84,7 +87,7 @@ def merge_rfm(change: Change, lines: DataFrame) -> None:
                 F.max("updated_in").alias("updated_in"),
             )
         )
-    change.upsert(RFM_MART, rows, "customer_id")
+    change.upsert(RFM_MART, filed_by(rows, CUSTOMER), "customer_id")
     change.mark(RFM_MART, revision)
 
 
@@ -93,7 +96,7 @@ def rfm_with_change_kind(store: Store) -> DataFrame:
     latest = store.mark(RFM_MART)
     was_delivered = (F.col("updated_in") == latest) & F.lit(latest > 1)
     kind = F.when(~was_delivered, "untouched").when(F.col("inserted_in") == latest, "inserted").otherwise("updated")
-    return store.read(RFM_MART).withColumn("change_kind", kind).drop("inserted_in", "updated_in")
+    return store.read(RFM_MART).withColumn("change_kind", kind).drop("inserted_in", "updated_in", BUCKET)
 
 
 def merge_cohorts(change: Change, lines: DataFrame) -> None:
@@ -106,10 +109,11 @@ def merge_cohorts(change: Change, lines: DataFrame) -> None:
     known = fresh.limit(0)
     if ACTIVE_MONTHS in store:
         delivered = materialize(fresh)
-        known = materialize(store.read(ACTIVE_MONTHS).join(delivered, "customer_id", "left_semi"))
+        known = materialize(history_of(delivered, store.read(ACTIVE_MONTHS), CUSTOMER))
         fresh = delivered.join(known, delivered.columns, "left_anti")
 
-    cells = count_changes(known, change.append(ACTIVE_MONTHS, fresh)).withColumn("active_customers", F.lit(0))
+    added = change.append(ACTIVE_MONTHS, filed_by(fresh, CUSTOMER)).drop(BUCKET)
+    cells = count_changes(known, added).withColumn("active_customers", F.lit(0))
     if COHORT_COUNTS in store:
         cells = cells.unionByName(store.read(COHORT_COUNTS).withColumn("change", F.lit(0)))
     before = F.sum("active_customers")
