@@ -45,10 +45,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the input tables in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(sql)
 
 
