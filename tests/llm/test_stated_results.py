@@ -1,7 +1,6 @@
-import duckdb
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_matches_sql
 from tillwise.llm import queries, queries_sql
 
 STATED = {
@@ -13,9 +12,4 @@ STATED = {
 @pytest.mark.parametrize("name", STATED)
 def test_report_matches_its_sql(spark, corpus_dir, name):
     report, sql = STATED[name]
-    connection = duckdb.connect()
-    for table in ("documents", "benchmark"):
-        connection.read_parquet(f"{corpus_dir}/{table}.parquet/*.parquet").create_view(table)
-    result, stated = report(spark, corpus_dir), connection.sql(sql)
-    assert result.columns == stated.columns
-    assert_rows(result, stated.fetchall())
+    assert_matches_sql(report(spark, corpus_dir), corpus_dir, sql)
