@@ -1,5 +1,6 @@
 """A Spark session with the settings these jobs run best with. Results do not depend on any of them."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,10 +21,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A fit runs hundreds of short Python tasks, and each waits longer on a TCP socket than on a Unix one. On a cluster
+# the executors' temporary folders may be too deep for the path of a socket, so it is left to the user there.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tillwise").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (LOCAL_SETTINGS if master and master.partition("[")[0] == "local" else {})
+    builder = SparkSession.builder.appName("tillwise").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
     # Streams keep a state store per shuffle partition, and Spark's default of 200 swamps a single machine.
