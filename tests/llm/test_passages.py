@@ -1,7 +1,7 @@
 import numpy as np
 
 from tests.llm.support import by_id, documents, edited, lowered_words, prose, read_texts, runs, verbatim_repeats
-from tillwise.llm import queries
+from tillwise.llm import passages, queries
 from tillwise.llm.batches import Ragged, mix
 from tillwise.llm.passages import remove_repeated_passages, wide_nodes
 
@@ -47,3 +47,23 @@ def test_a_repeat_is_found_although_every_phrase_of_it_occurs_earlier(spark):
     texts = [*decoys, f"one {passage} two", f"three {passage} four"]
     rows = remove_repeated_passages(documents(spark, texts)).where("n_repeated_words > 0").collect()
     assert [(row.doc_id, row.deduplicated_text) for row in rows] == [(len(texts) - 1, "three four")]
+
+
+def test_a_near_copy_is_found_although_every_phrase_of_its_source_occurs_earlier(spark):
+    passage = prose("passage", 50)
+    phrases = [" ".join(run) for run in runs(passage.split(), 5)] * 6
+    decoys = [f"{prose(n, 60)} {phrase} {prose(-n - 1, 60)}" for n, phrase in enumerate(phrases)]
+    texts = [*decoys, f"one {passage} two", f"three {edited(passage, 25)} four"]
+    rows = remove_repeated_passages(documents(spark, texts)).where("n_repeated_words > 0").collect()
+    assert [(row.doc_id, row.deduplicated_text) for row in rows] == [(len(texts) - 1, "three four")]
+    assert rows[0].repeated_passages == [(1, 51, len(texts) - 2)]
+
+
+def test_near_copies_find_their_sources_in_a_crowd_of_looser_versions_that_fills_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(passages, "TILE_SLICES", 8)
+    head, tail = prose("head", 15), prose("tail", 33)
+    versions = [f"{head} {prose(number, 2)} {tail}" for number in range(30)]
+    copies = [f"before{number} {edited(version, 25)} after{number}" for number, version in enumerate(versions)]
+    rows = by_id(remove_repeated_passages(documents(spark, versions + copies)))
+    assert [rows[number].repeated_passages for number in range(30)] == [[]] * 30
+    assert [rows[30 + number].repeated_passages for number in range(30)] == [[(1, 51, number)] for number in range(30)]

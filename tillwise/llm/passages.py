@@ -7,8 +7,8 @@ of them are wide enough for a passage of t tokens, so they index every passage a
 1. Windows are joined on their min-hash to the first document that has it, so many copies make a star, not a clique.
 2. An interval sweep finds the stretches of a document where enough hash functions collide at once.
 3. Each stretch is verified token by token against the documents it collides with.
-4. A min-hash can lead to a document that shares only a phrase. Passages that collide under every hash function but
-   were not verified are therefore compared with each other by fingerprint, so no verbatim repeat survives.
+4. The first holder of a min-hash may share only a phrase or a looser version. What is left of a stretch is therefore
+   compared with every earlier holder of its min-hashes, in tiles of bounded size where equal holders count once.
 """
 
 import math
@@ -22,9 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import Ragged, chunks, mix, permutations, shingle_hashes, text_function, word_hashes
+from tillwise.llm.batches import Ragged, chunks, permutations, ranges, shingle_hashes, text_function, word_hashes
 from tillwise.llm.rows import look_up, row_key, stored, with_fields
+from tillwise.sources.scratch import scratch_path, scratch_scope
 
+# A tile has about this many slices on each side. A min-hash with more is spread over as many tiles as it takes.
+TILE_SLICES = 2048
+
+_PASSAGES = "array<struct<start: bigint, end: bigint>>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # Equal tokens are ranked by their position times this odd number, which keeps the tree of a repetitive text shallow.
@@ -51,6 +56,11 @@ class PassageSearch:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_common(self) -> int:
+        """Two sets of t tokens with h in common have the similarity h / (2 t - h)."""
+        return math.ceil(2 * self.min_tokens * self.similarity / (1 + self.similarity))
+
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Add each document's ``repeated_passages``, their ``n_repeated_words``, and the ``deduplicated_text``.
@@ -64,24 +74,20 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     or text is left as it is. See the package for other odd input.
     """
     texts = docs.select("doc_id", "text").dropna()
-    candidates = stored(_colliding_stretches(_collisions(stored(_compact_windows(texts, search))), search))
-    checked = stored(_verify(texts, candidates, search))
-
-    unsettled = checked.select("row_key", F.inline("unsettled"))
-    doc_id = F.col("row_key.doc_id")
-    first_key = F.struct(F.min(doc_id).alias("doc_id"), F.min_by("row_key.text_hash", doc_id).alias("text_hash"))
-    first_holders = unsettled.groupBy("fingerprint").agg(first_key.alias("source"), F.max(doc_id).alias("last"))
-    verbatim = (
-        unsettled.join(stored(first_holders.where("source.doc_id < last")), "fingerprint")
-        .where(F.col("source.doc_id") < doc_id)
-        .groupBy("row_key", "source")
-        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
-        .select("row_key", "source", F.inline(_runs(F.col("starts"), search.min_words)))
-    )
+    windows = _shared_windows(texts, search)
+    collisions = windows.where("source_id < doc_id")
+    candidates = stored(_colliding_stretches(collisions, search))
+    tokens = stored(_tokens(texts, candidates, search))
+    checked = stored(_verify(tokens, candidates, search))
+    unsettled = stored(_unsettled_windows(checked, collisions, search))
+
     passage = F.struct("start", "end", F.col("source.doc_id").alias("source_id"))
     passages = stored(
         checked.select("row_key", "source", F.inline("verified"))
-        .unionByName(verbatim)
+        .unionByName(_search_all_holders(unsettled, windows, tokens, search))
+        .groupBy("row_key", "source")
+        .agg(F.collect_set(F.struct("start", "end")).alias("pieces"))
+        .select("row_key", "source", F.inline(_merged(F.col("pieces"))))
         .select(passage.alias("passage"), F.posexplode(F.array("source", "row_key")).alias("is_copy", "row_key"))
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_set(F.when(F.col("is_copy") == 1, F.col("passage")))).alias("passages"))
@@ -140,22 +146,31 @@ def _compact_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return texts.mapInArrow(index, "doc_id bigint, minhash bigint, first int, last int")
 
 
-def _collisions(windows: DataFrame) -> DataFrame:
-    """The windows whose min-hash an earlier document has, each with the window of the earliest one."""
-    sources = windows.groupBy("minhash").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("first", "doc_id").alias("source_first"),
-        F.min_by("last", "doc_id").alias("source_last"),
-        F.count("*").alias("holders"),
-    )
-    return windows.join(stored(sources.where("holders > 1").drop("holders")), "minhash").where("source_id < doc_id")
+def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows whose min-hash several documents have, each with the window of the earliest one.
+
+    The index of all windows is about as large as the texts, so it is freed as soon as these are known.
+    """
+    spark = texts.sparkSession
+    handover = scratch_path(spark)
+    with scratch_scope(spark):
+        windows = stored(_compact_windows(texts, search))
+        sources = windows.groupBy("minhash").agg(
+            F.min("doc_id").alias("source_id"),
+            F.min_by("first", "doc_id").alias("source_first"),
+            F.min_by("last", "doc_id").alias("source_last"),
+            F.count("*").alias("holders"),
+        )
+        shared = stored(windows.join(stored(sources.where("holders > 1").drop("holders")), "minhash"))
+        shared.write.parquet(handover)
+    return spark.read.schema(shared.schema).parquet(handover)
 
 
 def _colliding_stretches(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     """Sweep over the ends of each document's windows, counting how many are open.
 
     A stretch lasts while any is open, and is a candidate if enough ever are. It is returned once per source, with the
-    tokens to compare on both sides and the starts, ``full_first`` to ``full_last``, at which all hashes collide.
+    tokens to compare on both sides and the starts, ``deep_first`` to ``deep_last``, at which enough hashes collide.
     """
     ends = F.array(
         F.struct(F.col("first").alias("at"), F.lit(1).alias("step")),
@@ -172,84 +187,229 @@ def _colliding_stretches(collisions: DataFrame, search: PassageSearch) -> DataFr
         .groupBy("doc_id", "stretch", "source_id")
         .agg(
             *(F.min(name).alias(name) for name in ("first", "source_first")),
-            *(F.max(name).alias(name) for name in ("last", "source_last", "depth")),
-            F.min(F.when(depth >= search.hash_count, F.col("at"))).alias("full_first"),
-            F.max(F.when(depth - F.col("step") >= search.hash_count, F.col("at") - 1)).alias("full_last"),
+            *(F.max(name).alias(name) for name in ("last", "source_last")),
+            F.min(F.when(depth >= search.min_collisions, F.col("at"))).alias("deep_first"),
+            F.max(F.when(depth - F.col("step") >= search.min_collisions, F.col("at") - 1)).alias("deep_last"),
         )
-        .withColumns(
-            {
-                "depth": F.max(depth).over(stretch),
-                "full_first": F.coalesce(F.min("full_first").over(stretch), F.lit(0)),
-                "full_last": F.coalesce(F.max("full_last").over(stretch), F.lit(-1)),
-            }
-        )
-        .where(depth >= search.min_collisions)
-        .drop("stretch", "depth")
+        .withColumns({"deep_first": F.min("deep_first").over(stretch), "deep_last": F.max("deep_last").over(stretch)})
+        .where(F.col("deep_first").isNotNull())
+        .drop("stretch")
     )
 
 
-def _verify(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    """Bring the two slices of tokens of each candidate together and compare them."""
+def _tokens(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``tokens`` of the documents on either side of a candidate.
+
+    That includes all that share enough min-hashes with a passage: each holds one first, or is a candidate itself.
+    """
 
     def tokenise(chunk: pa.Array) -> pa.Array:
         tokens = shingle_hashes(word_hashes(chunk), search.shingle_words)
         return Ragged(tokens.values.astype(np.uint32), tokens.offsets).to_binary()
 
-    def tokens_between(first: str, last: str) -> Column:
-        return F.substring("tokens", 4 * F.col(first) + 1, 4 * (F.col(last) - F.col(first) + search.min_tokens))
-
-    def compare(pairs: pa.Array) -> pa.Array:
-        starts, ends, open_starts, fingerprints = zip(*(_compare(search, **pair.as_py()) for pair in pairs))
-        verified, unsettled = _lists(start=starts, end=ends), _lists(start=open_starts, fingerprint=fingerprints)
-        return pa.StructArray.from_arrays([verified, unsettled], ["verified", "unsettled"])
-
     involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    tokens = stored(
+    return (
         texts.join(involved, "doc_id", "left_semi")
         .select("doc_id", row_key(), text_function(tokenise, "binary")("text").alias("tokens"))
         .distinct()
     )
-    outcome = F.arrow_udf(
-        compare,
-        "verified array<struct<start: bigint, end: bigint>>, "
-        "unsettled array<struct<start: bigint, fingerprint: bigint>>",
-    )
+
+
+def _tokens_between(first: str, last: str, search: PassageSearch) -> Column:
+    return F.substring("tokens", 4 * F.col(first) + 1, 4 * (F.col(last) - F.col(first) + search.min_tokens))
+
+
+def _verify(tokens: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
+    """Bring the two slices of tokens of each candidate together and compare them."""
+
+    def compare(pairs: pa.Array) -> pa.Array:
+        starts, ends = zip(*(_compare(search, **pair.as_py()) for pair in pairs))
+        return _lists(start=starts, end=ends)
+
     return (
         candidates.join(tokens.toDF("source_id", "source_key", "tokens"), "source_id")
-        .withColumn("source", tokens_between("source_first", "source_last"))
+        .withColumn("source", _tokens_between("source_first", "source_last", search))
         .drop("tokens")
         .join(tokens, "doc_id")
-        .withColumn("own", tokens_between("first", "last"))
-        .withColumn("outcome", outcome(F.struct("own", "source", "first", "full_first", "full_last")))
-        .select("row_key", F.col("source_key").alias("source"), "outcome.*")
+        .withColumn("own", _tokens_between("first", "last", search))
+        .withColumn("verified", F.arrow_udf(compare, _PASSAGES)(F.struct("own", "source", "first")))
+        .select("row_key", F.col("source_key").alias("source"), "verified", "deep_first", "deep_last")
+    )
+
+
+def _unsettled_windows(checked: DataFrame, collisions: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each window cut down to the starts at which enough hashes collide and a passage reaches into words still kept.
+
+    Those words are ``gap_start`` to the exclusive ``gap_end``.
+    """
+    gaps = F.zip_with(
+        F.array_prepend(F.col("removed.end"), 0),
+        F.array_append(F.col("removed.start"), 2**31 - 1),
+        lambda start, end: F.struct(start.alias("gap_start"), end.alias("gap_end")),
+    )
+    open_starts = (
+        checked.groupBy("row_key", "deep_first", "deep_last")
+        .agg(F.flatten(F.collect_list("verified")).alias("removed"))
+        .withColumn("removed", _merged(F.col("removed")))
+        .select("row_key", "row_key.doc_id", "deep_first", "deep_last", F.inline(gaps))
+        .withColumn("deep_first", F.greatest("deep_first", F.col("gap_start") - search.min_words + 1))
+        .withColumn("deep_last", F.least("deep_last", F.col("gap_end") - 1))
+        .where("gap_start < gap_end and deep_first <= deep_last")
+    )
+    first, last = F.greatest("first", "deep_first").cast("int"), F.least("last", "deep_last").cast("int")
+    return (
+        collisions.join(open_starts, "doc_id")
+        .where(first <= last)
+        .select("row_key", "minhash", first.alias("first"), last.alias("last"), "gap_start", "gap_end")
     )
 
 
-def _compare(
-    search: PassageSearch, own: bytes, source: bytes, first: int, full_first: int, full_last: int
-) -> tuple[np.ndarray, ...]:
-    """The starts and ends, in words, of the verified passages; then the starts and fingerprints of unsettled ones."""
+def _search_all_holders(
+    unsettled: DataFrame, windows: DataFrame, tokens: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The passages that unsettled windows, the probes, share with any earlier holder of their min-hash."""
+    # A passage may go on beyond a changed word at the edge of a window.
+    margin = search.min_tokens - search.min_common
+    widened = {"first": F.greatest(F.col("first") - margin, F.lit(0)), "last": F.col("last") + margin}
+    tokens_of_window = _tokens_between("first", "last", search)
+    probes = unsettled.withColumns(widened)
+    latest = unsettled.groupBy("minhash").agg(F.max("row_key.doc_id").alias("latest"))
+    holders = stored(
+        windows.join(stored(latest), "minhash")
+        .where("doc_id < latest")
+        .withColumns(widened)
+        .join(tokens, "doc_id")
+        .groupBy("minhash", F.xxhash64(tokens_of_window))
+        .agg(F.min(F.struct("row_key", "first", "last")).alias("earliest"))
+        .select("minhash", "earliest.*")
+    )
+
+    slices, is_probe = probes.unionByName(holders, allowMissingColumns=True), F.col("gap_start").isNotNull()
+    sides = {"probe_block": is_probe, "holder_block": ~is_probe}
+    block_counts = (F.ceil(F.count_if(side) / TILE_SLICES).alias(name) for name, side in sides.items())
+    crowded = stored(slices.groupBy("minhash").agg(*block_counts).where(F.greatest(*sides) > 1))
+    tiles = slices.join(crowded, "minhash", "left")
+    for name, side in sides.items():
+        count = F.greatest(name, F.lit(1))
+        own_block, all_blocks = F.array(F.pmod(F.xxhash64("row_key"), count)), F.sequence(F.lit(0), count - 1)
+        tiles = tiles.withColumn(name, F.explode(F.when(side, own_block).otherwise(all_blocks)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_tiles(batches):
+            copies, sources, starts, ends = np.array([*_compare_in_tiles(batch, search)], np.int64).reshape(-1, 4).T
+            keys = batch["row_key"]
+            yield pa.record_batch(
+                {"row_key": keys.take(copies), "source": keys.take(sources), "start": starts, "end": ends}
+            )
+
+    key = "struct<doc_id: bigint, text_hash: bigint>"
+    return (
+        tiles.withColumn("tile", F.xxhash64("minhash", *sides))
+        .join(tokens, "row_key")
+        .withColumn("tokens", tokens_of_window)
+        .select("tile", F.col("row_key").cast(key), "tokens", "first", "gap_start", "gap_end")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "row_key")
+        .mapInArrow(compare, f"row_key {key}, source {key}, start bigint, end bigint")
+    )
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by ``tile`` into small batches that part no tile."""
+    pending = []
+    for batch in batches:
+        for chunk in chunks(pc.binary_length(batch["tokens"]).to_numpy()):
+            rows = batch[chunk]
+            tiles = rows["tile"].to_numpy()
+            cut = int(np.searchsorted(tiles, tiles[-1]))
+            if cut or (pending and pending[-1]["tile"][0].as_py() != tiles[0]):
+                yield pa.concat_batches([*pending, rows[:cut]])
+                pending = []
+            pending.append(rows[cut:])
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _compare_in_tiles(slices: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple[int, int, int, int]]:
+    """The row of a probe, the row of its source, and the start and end of each passage that takes words from a gap.
+
+    Rows are sorted by tile and document. All earlier holders of a tile together give at least what one of them does,
+    so a probe meets them singly only if that bound reaches into its gap, and only until the bound is met.
+    """
+    tokens = Ragged.of_bytes(slices["tokens"].to_pylist(), np.uint32)
+    doc_ids, owners, width = slices["row_key"].field("doc_id").to_numpy(), tokens.owners(), search.min_tokens
+    first, gap_start, gap_end = (slices[name].fill_null(0).to_numpy() for name in ("first", "gap_start", "gap_end"))
+    is_held = slices["gap_start"].is_null().to_numpy(zero_copy_only=False)[owners]
+    if len(owners) < width or not is_held.any():
+        return
+    keys = np.unique_inverse(slices["tile"].to_numpy()).inverse_indices[owners] << 32 | tokens.values
+    by_key = np.flatnonzero(is_held)[np.argsort(keys[is_held], stable=True)]
+    held_keys, holders = keys[by_key], owners[by_key]
+    held_tokens = np.sort((owners << 32 | tokens.values)[is_held])
+
+    earliest = np.searchsorted(held_keys, keys) % len(held_keys)
+    is_known = ~is_held & (held_keys[earliest] == keys) & (doc_ids[holders[earliest]] < doc_ids[owners])
+    places = ranges(first, tokens.sizes)
+    is_in_gap = (places + search.shingle_words > gap_start[owners]) & (places < gap_end[owners])
+    is_useful = is_known & is_in_gap & _covered(_moving_sums(is_known, width) >= search.min_common, width)
+
+    for row in np.unique(owners[is_useful]):
+        own = slice(*tokens.offsets[row : row + 2])
+        wanted = set()
+        for start, end in zip(*_passages(is_known[own], search), strict=True):
+            wanted.update(range(max(first[row] + start, gap_start[row]), min(first[row] + end, gap_end[row])))
+        if not wanted:
+            continue
+        begins = np.unique(earliest[own][is_useful[own]])
+        sources = np.unique(holders[ranges(begins, np.searchsorted(held_keys, held_keys[begins], "right") - begins)])
+        sources = sources[doc_ids[sources] < doc_ids[row]]
+        for source, is_shared in _overlaps(tokens.values[own], sources, held_tokens, search):
+            for start, end in (first[row] + np.stack(_passages(is_shared, search), axis=1)).tolist():
+                if not wanted.isdisjoint(range(start, end)):
+                    wanted.difference_update(range(start, end))
+                    yield row, source, start, end
+            if not wanted:
+                break
+
+
+def _overlaps(
+    tokens: np.ndarray, sources: np.ndarray, held_tokens: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Sources that hold enough of ``tokens``, and which. Within a chunk the closest come first, and equal ones once."""
+    for chunk in chunks(np.full(len(sources), tokens.nbytes)):
+        is_shared = _is_among(sources[chunk, None] << 32 | tokens, held_tokens)
+        packed = np.packbits(is_shared, axis=1)
+        distinct = np.sort(np.unique(packed.view(f"V{packed.shape[1]}"), return_index=True)[1])
+        counts = is_shared[distinct].sum(axis=1)
+        for number in distinct[np.argsort(-counts, stable=True)[: np.count_nonzero(counts >= search.min_common)]]:
+            yield sources[chunk][number], is_shared[number]
+
+
+def _compare(search: PassageSearch, own: bytes, source: bytes, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends, in words of the document, of the verified passages."""
     tokens, known = np.frombuffer(own, np.uint32), np.sort(np.frombuffer(source, np.uint32))
-    width = search.min_tokens
-    if len(tokens) < width or not len(known):
-        return (np.empty(0, np.int64),) * 4
-    is_known = known[np.searchsorted(known, tokens) % len(known)] == tokens
-    # Two sets of ``width`` tokens with h in common have the similarity h / (2 width - h).
-    min_common = math.ceil(2 * width * search.similarity / (1 + search.similarity))
+    if len(tokens) < search.min_tokens or not len(known):
+        return (np.empty(0, np.int64),) * 2
+    starts, ends = _passages(_is_among(tokens, known), search)
+    return first + starts, first + ends
+
+
+def _passages(is_known: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends, in words, of the passages of a slice, given which of its tokens a source holds."""
+    width, min_common = search.min_tokens, search.min_common
     is_similar = _moving_sums(is_known, width) >= min_common
+    if not is_similar.any():
+        return (np.empty(0, np.int64),) * 2
     is_repeated = _covered(_covered(is_similar, width) & is_known, search.shingle_words)
     # The few changed words inside a near copy go with it.
     repeated = np.flatnonzero(is_repeated)
     breaks = np.flatnonzero(np.diff(repeated, prepend=-width, append=len(is_repeated) + width) > width - min_common + 1)
     starts, ends = repeated[breaks[:-1]], repeated[breaks[1:] - 1] + 1
-    starts, ends = starts[ends - starts >= search.min_words], ends[ends - starts >= search.min_words]
+    return starts[ends - starts >= search.min_words], ends[ends - starts >= search.min_words]
+
 
-    places = first + np.arange(len(is_similar))
-    is_open = (places >= full_first) & (places <= full_last)
-    for start, end in zip(starts, ends, strict=True):
-        is_open[start : end - search.min_words + 1] = False
-    fingerprints = _moving_sums(mix(tokens.astype(np.uint64)), width)[is_open].view(np.int64)
-    return first + starts, first + ends, places[is_open], fingerprints
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.searchsorted(ordered, values) % len(ordered)] == values
 
 
 def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
@@ -270,14 +430,16 @@ def _lists(**fields: tuple[np.ndarray, ...]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), structs)
 
 
-def _runs(starts: Column, words: int) -> Column:
-    """Passages of ``words`` words at these sorted ``starts``, joined where they follow each other."""
-    following = F.transform(starts, lambda start: start + 1)
-    return F.zip_with(
-        F.array_except(starts, following),
-        F.array_except(following, starts),
-        lambda start, beyond: F.struct(start.alias("start"), (beyond - 1 + words).alias("end")),
-    )
+def _merged(passages: Column) -> Column:
+    """``passages`` in order, joined where they overlap."""
+
+    def extend(done: Column, passage: Column) -> Column:
+        previous = F.try_element_at(done, F.lit(-1))
+        joined = previous.withField("end", F.greatest(previous["end"], passage["end"]))
+        with_joined = F.array_append(F.slice(done, 1, F.size(done) - 1), joined)
+        return F.when(passage["start"] < previous["end"], with_joined).otherwise(F.array_append(done, passage))
+
+    return F.aggregate(F.sort_array(passages), F.array().cast(_PASSAGES), extend)
 
 
 def _cut_passages(texts: pa.Array, passages: pa.Array) -> pa.Array:
