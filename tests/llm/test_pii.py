@@ -25,6 +25,16 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert all(row.sanitised_text == row.text for doc_id, row in rows.items() if doc_id >= 3)
 
 
+def test_a_term_reveals_an_entity_however_far_from_it_in_the_document(spark):
+    body = "the market of the town " * 200
+    letters = [f"Zybrandt of Marlowick: {body}zy@example.org"] * 3
+    texts = [*letters, "Marlowick, with nobody named", *[body] * 40]
+    rows = by_id(sanitise(documents(spark, texts)))
+    assert rows[0].sanitised_text == f"<removed> of Marlowick: {body}<email>"
+    rows = by_id(sanitise(documents(spark, texts), Policy(max_disclosure=0.89)))
+    assert rows[0].sanitised_text == f"<removed> of mar*: {body}<email>"
+
+
 def test_a_single_coincidence_reveals_nothing(spark):
     rows = by_id(sanitise(documents(spark, ["﻿Zybrandt 😀 at 10.1.2.3 today", "unrelated words"])))
     assert rows[0].sanitised_text == "﻿Zybrandt 😀 at <ip> today"
