@@ -65,6 +65,19 @@ def test_short_articles_survive_a_huge_template_with_many_rare_layouts(spark):
     assert texts[40:] == [f"Story {number}" for number in range(40, 400)]
 
 
+def test_furniture_and_template_go_at_any_depth(spark):
+    def page(number, depth):
+        noise = prose(f"noise{number}", 30)
+        return (
+            f"{'<div>' * depth}<nav><ul><li>{noise}</ul></nav><div><h2>Story {number}</h2><p>{prose(number, 80)}</div>"
+            f"<div class=z><p>Printed from our site.</div><div id=comments><div><p>{noise}</div></div><footer>{noise}"
+        )
+
+    depths = (0, 46, 47, 60, 2000)
+    pages = [(f"http://depth{depth}.example/", page(number, depth)) for depth in depths for number in range(3)]
+    assert extract(spark, pages) == [f"Story {number}\n{prose(number, 80)}" for number in range(3)] * len(depths)
+
+
 def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     pages = [("http://a.example/", f"<div class=ad>Offer {number}</div><p>The one story.") for number in range(9)]
     odd_pages = [(None, "plain <b>text"), ("nonsense", None), ("", ""), ("http://b.example", "<nav>Home</nav>")]

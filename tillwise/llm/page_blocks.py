@@ -5,9 +5,6 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
-# Deeper elements count as part of their ancestor at this depth, so unclosed tags cannot make a tree of any height.
-MAX_DEPTH = 48
-
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -88,11 +85,9 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
         while stack[-1][0] in _ALWAYS_ENDED or stack[-1][0] in _ALSO_ENDED.get(tag, ()):
             open_tags[stack.pop()[0]] -= 1
         if tag != "hr":
-            element = stack[-1][1]
-            if len(stack) < MAX_DEPTH:
-                element = Element(tag, _names(attributes) if attributes else (), element)
-                element.parent.children.append(element)
-                elements.append(element)
+            element = Element(tag, _names(attributes) if attributes else (), stack[-1][1])
+            element.parent.children.append(element)
+            elements.append(element)
             stack.append((tag, element))
             open_tags[tag] += 1
     return elements, blocks

@@ -27,6 +27,10 @@ from tillwise.llm.rows import look_up, stored
 # Presentation only ever raises it: the frame around an article is uniform, but must not take the article with it.
 ATTENUATION = 0.9
 
+# A path lists only this many of a node's ancestors, from the root down, so that unclosed tags cannot make it any
+# length. A deeper element still has a node of its own, which inherits furniture and is weighed by its own texts.
+MAX_ANCESTORS = 48
+
 _FURNITURE_TAGS = frozenset(("aside", "dialog", "footer", "form", "header", "menu", "nav"))
 _FURNITURE_NAMES = frozenset(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
@@ -179,7 +183,7 @@ def _paths(elements: list[Element], furniture: set[Element]) -> dict[Element, tu
             seen[element.parent, kind] += 1
             kind += (seen[element.parent, kind],)
         if (above, kind) not in known:
-            known[above, kind] = (*above, _hash(above[-1:], kind))
+            known[above, kind] = (*above[:MAX_ANCESTORS], _hash(above[-1:], kind))
         paths[element] = known[above, kind]
     return paths
 
