@@ -22,7 +22,18 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     rows = by_id(sanitise(documents(spark, [*about_one_person, unlinked, *others]), Policy(max_disclosure=0.8)))
     assert rows[0].sanitised_text == "Note a: <removed> of mar* wrote from <email>"
     assert [span.kind for span in rows[0].pii_spans] == ["removed", "generalised", "email"]
-    assert all(row.sanitised_text == row.text for doc_id, row in rows.items() if doc_id >= 3)
+    assert rows[3].sanitised_text == "mar*, with nobody named"
+    assert all(row.sanitised_text == row.text for doc_id, row in rows.items() if doc_id >= 4)
+
+
+def test_revealing_terms_are_sanitised_in_documents_without_an_identifier(spark):
+    signed = ["Zybrandt of Marlowick wrote from zy@example.org"] * 9
+    others = ["the market of the town wrote from afar"] * 60
+    rows = by_id(sanitise(documents(spark, ["😀 ZYBRANDT left Marlowick; zybrandt's gone", *signed, *others])))
+    assert rows[0].sanitised_text == "😀 <removed> left mar*; <removed>'s gone"
+    assert [(span.start, span.end) for span in rows[0].pii_spans] == [(2, 10), (16, 25), (27, 35)]
+    assert rows[1].sanitised_text == "<removed> of mar* wrote from <email>"
+    assert all(row.pii_spans == [] for doc_id, row in rows.items() if doc_id > len(signed))
 
 
 def test_a_term_reveals_an_entity_however_far_from_it_in_the_document(spark):

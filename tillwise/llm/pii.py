@@ -1,8 +1,8 @@
 """Sanitising personal data by how much information each term gives away (Sanchez and Batet 2016).
 
 Direct identifiers are found by pattern; each distinct one is a protected entity. Masking them is not enough when a
-surname or street name in the same document singles the entity out just as well. With p the share of all documents that
-hold something, a term t discloses this share of the information in an entity c:
+surname or street name singles the entity out just as well, in whichever document it stands. With p the share of all
+documents that hold something, a term t discloses this share of the information in an entity c:
 
     log(p(c, t) / (p(c) p(t))) / -log p(c)
 
@@ -72,18 +72,19 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy(), identifiers: Sequence[Detector] = IDENTIFIERS) -> DataFrame:
     """Add ``pii_spans``, each with its kind and replacement, and the ``sanitised_text``.
 
-    Identifiers become a tag such as ``<email>``. In documents that hold one, each revealing term is generalised to
-    its stem, or removed if the stem is revealing too. Other documents stay as they are, and so does a null text.
+    Identifiers become a tag such as ``<email>``. In every document, with or without an identifier, each revealing
+    term is generalised to its stem, or removed if the stem is revealing too. A null text stays null.
     Repeated rows count as separate evidence and get equal results; see the package for other odd input.
     """
     marked = stored(_mark_identifiers(docs, identifiers))
     revealing = stored(_revealing_forms(docs, marked, policy))
+    texts = marked.select("row_key", "masked").unionByName(_unmarked_holders(docs, marked, revealing))
 
     term = F.lower("value")
     stem = _stem(term, policy)
     is_safe_stem = F.col("stem").isNull() & (F.length(term) > policy.stem_chars)
     term_spans = (
-        marked.select("row_key", F.inline(matches(F.col("masked"), _TERM)))
+        texts.select("row_key", F.inline(matches(F.col("masked"), _TERM)))
         .join(revealing, term == F.col("form"), "left_semi")
         .join(revealing.toDF("stem"), stem == F.col("stem"), "left")
         .withColumn("kind", F.when(is_safe_stem, GENERALISED).otherwise(REMOVED))
@@ -163,13 +164,30 @@ def _revealing_forms(docs: DataFrame, marked: DataFrame, policy: Policy) -> Data
     )
 
 
+def _unmarked_holders(docs: DataFrame, marked: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The documents that hold a revealing term but no identifier, so that their ``masked`` text is the text itself.
+
+    Listing a text's terms costs far less than placing each of them, which is therefore left for these documents.
+    """
+    keys = stored(
+        docs.select(row_key(), F.explode(_terms(whole_text())).alias("form"))
+        .join(revealing, "form", "left_semi")
+        .select("row_key")
+        .distinct()
+        .join(marked, "row_key", "left_anti")
+    )
+    return stored(docs.select(row_key(), F.col("text").alias("masked")).join(keys, "row_key", "left_semi"))
+
+
+def _terms(text: Column) -> Column:
+    """Each distinct spelling of a term in a text, in lower case."""
+    spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
+    return F.transform(spellings, lambda spelling: F.lower(spelling))
+
+
 def _forms(text: Column, policy: Policy) -> Column:
     """The distinct lower-case terms of a text and their stems."""
-    spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0))
-    return let(
-        F.transform(spellings, lambda spelling: F.lower(spelling)),
-        lambda terms: F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy))),
-    )
+    return let(_terms(text), lambda terms: F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy))))
 
 
 def _stem(term: Column, policy: Policy) -> Column:
