@@ -73,7 +73,8 @@ class TrainingSet:
     def grow(self, trials: Sequence[Trial], tree_count: int, penalty: Penalty) -> np.ndarray:
         cores = self.cells.sparkSession.sparkContext.defaultParallelism
         tasks = max(2, min(cores, math.ceil(self.cells.count() / CELLS_PER_TASK)))
-        with Blocks(self.cells.repartition(tasks)) as blocks:
+        # Neighbouring cells share their nodes and bins, so each task fills and sends only a corner of a histogram.
+        with Blocks(self.cells.repartitionByRange(tasks, *_BINS)) as blocks:
             return grow(blocks, trials, tree_count, max(map(len, self.edges)) + 1, penalty)
 
 

@@ -43,8 +43,26 @@ class Blocks:
         depth = 1 if self._blocks.getNumPartitions() <= MAX_DIRECT_RESULTS else 2
         return self._blocks.treeAggregate(None, lambda total, block: merge(total, measure(block)), merge, depth)
 
+    def sparse_sum(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+        """Add up measures that are large but mostly zero. Each zero travels as one bit."""
+        total = self.reduce(
+            lambda block: _sparse(measure(block)), lambda one, other: _sparse(_dense(*one) + _dense(*other))
+        )
+        return None if total is None else _dense(*total)
+
     def update(self, change: Callable[[np.ndarray], np.ndarray]) -> None:
         """Replace every block."""
         before, self._blocks = self._blocks, self._blocks.map(change).cache()
         self._blocks.count()
         before.unpersist()
+
+
+def _sparse(array: np.ndarray) -> tuple[tuple[int, ...], np.ndarray, np.ndarray]:
+    is_filled = array != 0
+    return array.shape, np.packbits(is_filled), array[is_filled]
+
+
+def _dense(shape: tuple[int, ...], filled_bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    array = np.zeros(shape, values.dtype)
+    array[np.unpackbits(filled_bits, count=array.size).view(bool).reshape(shape)] = values
+    return array

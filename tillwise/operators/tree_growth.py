@@ -2,6 +2,7 @@
 
 One pass over the training cells sums the gradients of every model by node, feature and bin, and so gives all models
 the next level of their current tree. The number of passes depends on the largest model, not on how many there are.
+Below the root, tasks report on right children only: a left child holds exactly the rest of its parent.
 """
 
 from collections.abc import Sequence
@@ -66,12 +67,16 @@ def grow(cells: Blocks, trials: Sequence[Trial], tree_count: int, bins: int, pen
         if number - applied == _TREES_PER_UPDATE:
             cells.update(partial(_advanced, trees[applied:number]))
             applied = number
+        parents = {}
         for level in range(int(depths.max())):
             growing = np.flatnonzero(depths > level)
             width = 1 << level
             tree[:, 2 * width : 4 * width : 2] = tree[:, width : 2 * width]
             recent = trees[applied : number + 1, growing]
-            sums = cells.reduce(partial(_histograms, recent, growing, held_out[growing], level, bins))
+            sums = cells.sparse_sum(partial(_histograms, recent, growing, held_out[growing], level, bins))
+            if level:
+                sums = _with_left_children(np.stack([parents[trial] for trial in growing], axis=1), sums)
+            parents = dict(zip(growing, sums.swapaxes(0, 1), strict=True))
             tree[growing] = _with_best_splits(tree[growing], sums, rates[growing], penalty)
     trees["value"][0] += prior
     return trees
@@ -106,7 +111,10 @@ def _advanced(trees: np.ndarray, block: np.ndarray) -> np.ndarray:
 def _histograms(
     recent: np.ndarray, growing: np.ndarray, held_out: np.ndarray, level: int, bins: int, block: np.ndarray
 ) -> np.ndarray:
-    """Gradient, curvature and customers, each by trial, node of the last of the ``recent`` trees, feature and bin."""
+    """Gradient, curvature and customers, each by trial, node of the last of the ``recent`` trees, feature and bin.
+
+    The nodes are the root, or else the right children on ``level``.
+    """
     *finished, tree = recent
     binned, width = block[:_LABEL].astype(np.int32), 1 << level
     log_odds = sum((leaf_values(earlier, binned) for earlier in finished), block[_LOG_ODDS + growing])
@@ -117,7 +125,13 @@ def _histograms(
     slots = [(nodes * bins + line).ravel() for line in binned]
     weights = [(amount * customers).ravel() for amount in amounts]
     sums = np.array([[np.bincount(slot, weight, len(tree) * width * bins) for slot in slots] for weight in weights])
-    return sums.reshape(len(amounts), len(binned), len(tree), width, bins).transpose(0, 2, 3, 1, 4)
+    by_node = sums.reshape(len(amounts), len(binned), len(tree), width, bins).transpose(0, 2, 3, 1, 4)
+    return by_node[:, :, 1::2] if level else by_node
+
+
+def _with_left_children(parents: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The histograms of a whole level, from those of its right children and of the level above."""
+    return np.stack([parents - right, right], axis=3).reshape(*right.shape[:2], -1, *right.shape[3:])
 
 
 def _with_best_splits(tree: np.ndarray, sums: np.ndarray, rates: np.ndarray, penalty: Penalty) -> np.ndarray:
