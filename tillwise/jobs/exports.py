@@ -1,12 +1,14 @@
 """The files that BI tools read: the marts as CSV and the personas as JSON, under ``exports/`` in a store.
 
 Each export has one fixed folder, which holds only current rows. A new version is written elsewhere and then swapped
-in, and the one it replaces is kept among the store's unused folders.
+in, and the one it replaces is kept among the store's unused folders. An export that only gains rows keeps its files
+and gets further ones.
 """
 
+import hashlib
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -55,25 +57,44 @@ def current_exports(store: Store) -> list[str]:
     return sorted(SharedPath(store.spark, f"{store.root}/exports").children())
 
 
-def export_csv(store: Store, datasets: Mapping[str, DataFrame]) -> None:
-    """Replace exports with UTF-8 CSV files that have a header. None is replaced until all are written."""
+def export_version(store: Store, dataset: str) -> str | None:
+    """A label for the present files of an export, if there is one."""
+    folder = SharedPath(store.spark, export_folder(store, dataset))
+    if not folder.exists():
+        return None
+    return hashlib.sha256(json.dumps([sorted(folder.children()), folder.size()]).encode()).hexdigest()
+
+
+def export_csv(store: Store, datasets: Mapping[str, DataFrame], extended: Collection[str] = ()) -> None:
+    """Replace exports with UTF-8 CSV files that have a header, or add such files to those named in ``extended``.
+
+    None is changed until all are written.
+    """
     drafts = {name: store.spare_folder(name) for name in datasets}
     concurrently(store.spark, (partial(write_files, rows, drafts[name], "csv") for name, rows in datasets.items()))
     for name, draft in drafts.items():
-        _publish(store, name, draft)
+        (_extend if name in extended else _publish)(store, name, draft)
 
 
 def export_marts(
-    store: Store, facts: DataFrame, customers: DataFrame, products: DataFrame, clusters: DataFrame | None
+    store: Store,
+    facts: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    clusters: DataFrame | None,
+    unexported: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the sales, cohort and customer exports, and return each by name, as read back.
 
-    Without ``clusters`` an earlier customer export is withdrawn, as it would not match the other two.
+    Without ``clusters`` an earlier customer export is withdrawn, as it would not match the other two. Given the
+    ``unexported`` facts, which the sales export lacks, only their sales are written and added to it.
     """
-    datasets = {SALES: sales_summary(facts, customers, products), COHORTS: cohort_counts(facts)}
+    lines, extended = (facts, []) if unexported is None else (unexported, [SALES])
+    datasets = {SALES: sales_summary(lines, customers, products), COHORTS: cohort_counts(facts)}
     if clusters is not None:
         datasets[CLUSTERS] = clusters
-    export_csv(store, {name: rows.to(StructType.fromDDL(EXPORT_SCHEMAS[name])) for name, rows in datasets.items()})
+    typed = {name: rows.to(StructType.fromDDL(EXPORT_SCHEMAS[name])) for name, rows in datasets.items()}
+    export_csv(store, typed, extended)
     if clusters is None:
         log.warning("There is no segment table yet, so %s is not exported; run segment_customers first.", CLUSTERS)
         _withdraw(store, CLUSTERS)
@@ -128,6 +149,16 @@ def _publish(store: Store, dataset: str, draft: str) -> None:
     SharedPath(store.spark, draft).move_to(export_folder(store, dataset))
 
 
+def _extend(store: Store, dataset: str, draft: str) -> None:
+    """Add the files of ``draft`` while the export is out of sight, so that no reader gets only some of them."""
+    whole = store.spare_folder(dataset)
+    SharedPath(store.spark, export_folder(store, dataset)).move_to(whole)
+    for file in SharedPath(store.spark, draft).children():
+        if file.endswith(".csv"):
+            SharedPath(store.spark, file).move_to(whole + file.removeprefix(draft))
+    _publish(store, dataset, whole)
+
+
 def _withdraw(store: Store, dataset: str) -> None:
     current = SharedPath(store.spark, export_folder(store, dataset))
     if current.exists():

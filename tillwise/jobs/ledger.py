@@ -29,12 +29,22 @@ class LineLedger:
         return sorted(changed.difference(recorded).union(grown))
 
     def unseen(self, store: Store, feed: DataFrame, days: Sequence[str]) -> DataFrame:
-        """The lines delivered on ``days`` that are not recorded."""
+        """The lines delivered on ``days`` that are not recorded.
+
+        Those beyond their day's highest recorded id need no comparison. The others are first compared by id alone,
+        so that whole lines are shuffled only for the days on which one of them is missing.
+        """
         lines = feed.where(is_delivered_on(days))
-        if revisited := sorted(store.mark(self.name, {}).keys() & days):
-            recorded = store.read(self.name).where(is_delivered_on(revisited))
-            return lines.join(recorded, list(FEED_ORDER), "left_anti").select(feed.columns)
-        return lines
+        revisited = sorted(store.mark(self.name, {}).keys() & days)
+        if not revisited:
+            return lines
+        recorded = store.read(self.name).where(is_delivered_on(revisited))
+        highest = recorded.groupBy("delivered_on").agg(F.max("line_id").alias("_highest_id"))
+        lines = lines.join(F.broadcast(highest), "delivered_on", "left")
+        is_beyond = F.coalesce(F.col("line_id") > F.col("_highest_id"), F.lit(True))
+        missing = lines.where(~is_beyond).join(recorded, list(FEED_ORDER), "left_anti")
+        missing = missing.where(is_delivered_on(delivery_days(missing)))
+        return lines.where(is_beyond).unionByName(missing).select(feed.columns)
 
     def record(self, change: Change, lines: DataFrame) -> None:
         summaries = dict(change.store.mark(self.name, {}))

@@ -1,4 +1,8 @@
-"""The daily cycle of a standing warehouse: load what is new, and republish under unchanged names and paths."""
+"""The daily cycle of a standing warehouse: load what is new, and republish under unchanged names and paths.
+
+Facts and dimensions only grow, so a run builds on what the last one published: it adds the new sales to their export
+and the new purchases to a stored RFM base. Whatever has changed in any other way is made afresh.
+"""
 
 from functools import reduce
 
@@ -7,9 +11,17 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.measures import total
 from tillwise.jobs import exports, warehouse
-from tillwise.operators.rfm import customer_rfm
+from tillwise.operators.rfm import extend_rfm_base, rfm_base, with_recency
+from tillwise.operators.sales import lines_of_members
+from tillwise.sources.filesystem import SharedPath
 from tillwise.sources.scratch import scratch_scope
 from tillwise.sources.store import Store
+from tillwise.sources.tables import STAR_TABLES
+
+PUBLISHED_RFM = "published_rfm_base"
+
+# Marks for the versions of the warehouse's folders and of the sales export, as of the last finished run.
+_PUBLISHED_FOLDERS, _PUBLISHED_SALES = "published/folders", "published/sales"
 
 # Each mart's name in the control totals, with its view and the column that is summed.
 _MARTS = {
@@ -28,9 +40,21 @@ def load_and_publish(store: Store, export_store: Store, feed: DataFrame, segment
 def publish(store: Store, export_store: Store, segments: DataFrame | None) -> None:
     warehouse.publish_marts(store)
     facts, customers, products = warehouse.star(store)
-    with scratch_scope(store.spark):
-        clusters = None if segments is None else customer_rfm(facts).join(segments, "customer_id")
-        exports.export_marts(export_store, facts, customers, products, clusters)
+    published, present = store.mark(_PUBLISHED_FOLDERS), {name: _folder_versions(store, name) for name in STAR_TABLES}
+    with scratch_scope(store.spark), store.change() as change:
+        base, unexported = rfm_base(facts), None
+        if published and all(published[name].items() <= present[name].items() for name in STAR_TABLES):
+            earlier = store.read_folders(warehouse.FACTS, published[warehouse.FACTS])
+            later, *members = (store.read_folders(name, present[name].keys() - published[name]) for name in STAR_TABLES)
+            base = extend_rfm_base(store.read(PUBLISHED_RFM), earlier, later)
+            if exports.export_version(export_store, exports.SALES) == store.mark(_PUBLISHED_SALES):
+                # An earlier fact becomes a sale when its missing customer or product arrives.
+                unexported = later.unionByName(lines_of_members(earlier, *members))
+        base = change.replace(PUBLISHED_RFM, base)
+        clusters = None if segments is None else with_recency(base).join(segments, "customer_id")
+        exports.export_marts(export_store, facts, customers, products, clusters, unexported)
+        change.mark(_PUBLISHED_FOLDERS, present)
+        change.mark(_PUBLISHED_SALES, exports.export_version(export_store, exports.SALES))
 
 
 def published_totals(store: Store, export_store: Store) -> DataFrame:
@@ -50,3 +74,7 @@ def published_totals(store: Store, export_store: Store) -> DataFrame:
         return rows.agg(*labels, F.count("*").alias("row_count"), total(column).alias("control_total"))
 
     return reduce(DataFrame.unionByName, (measure(*dataset) for dataset in datasets))
+
+
+def _folder_versions(store: Store, name: str) -> dict[str, str]:
+    return {folder: SharedPath(store.spark, folder).version() for folder in store.folders(name)}

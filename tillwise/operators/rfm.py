@@ -54,12 +54,33 @@ def rfm_base(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def extend_rfm_base(base: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The RFM base of all facts, from the ``base`` of the ``earlier`` ones. An invoice in both parts counts once."""
+    invoice = ["customer_id", "invoice_no"]
+    arrived = materialize(purchases(later).select(invoice).distinct())
+    continued = purchases(earlier).select(invoice).distinct().join(arrived, invoice, "left_semi")
+    return (
+        base.unionByName(rfm_base(later))
+        .unionByName(continued.select("customer_id", F.lit(-1).alias("frequency")), allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(
+            F.max("last_purchase_date").alias("last_purchase_date"),
+            F.sum("frequency").alias("frequency"),
+            F.sum("monetary_value").alias("monetary_value"),
+        )
+    )
+
+
 def customer_rfm(facts: DataFrame) -> DataFrame:
     """The RFM base with recency, the whole days from a buyer's last purchase to the latest purchase of anyone.
 
     The base is stored, so that the facts are read once and not again for that latest purchase.
     """
-    base = materialize(rfm_base(facts))
+    return with_recency(materialize(rfm_base(facts)))
+
+
+def with_recency(base: DataFrame) -> DataFrame:
+    """``customer_rfm`` from an RFM base that is already stored."""
     (latest,) = base.agg(F.max("last_purchase_date").cast("string")).first()
     recency = whole_days(F.col("last_purchase_date"), F.lit(latest).cast("timestamp_ntz"))
     return base.withColumn("recency", recency).select("customer_id", "last_purchase_date", *FEATURES)

@@ -37,6 +37,12 @@ def sales_summary(facts: DataFrame, customers: DataFrame, products: DataFrame) -
     )
 
 
+def lines_of_members(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The facts that name one of ``customers``, one of ``products`` or both."""
+    by_product_only = facts.join(products, "stock_code", "left_semi").join(customers, "customer_id", "left_anti")
+    return facts.join(customers, "customer_id", "left_semi").unionByName(by_product_only)
+
+
 def monthly_ledger(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per customer and ``month`` (null for undated lines) that accounts for every fact line.
 

@@ -7,6 +7,7 @@ therefore changed nothing, and no job has to delete or overwrite files that some
 
 import json
 from bisect import bisect_left
+from collections.abc import Collection
 from copy import deepcopy
 from functools import reduce
 from typing import Any, Self
@@ -86,6 +87,12 @@ class Store:
         """The rows of a table that were written here, without any that it adopted."""
         return self._scan(self._entry(name) | {"adopted": []})
 
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the ``folders`` of a table that is only appended to."""
+        if not folders:
+            return self.read(name).limit(0)
+        return self._scan(self._entry(name) | {"adopted": sorted(folders), "parts": []})
+
     def change(self) -> "Change":
         return Change(self)
 
