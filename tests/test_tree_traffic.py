@@ -1,10 +1,12 @@
 """How much the tasks of a fit send back to the application."""
 
 import pickle
+from dataclasses import replace
 
 import pytest
 
 from tests.test_churn_models import planted
+from tillwise.jobs.churn import training_run
 from tillwise.operators import boosting
 from tillwise.operators.boosting import Setting, TrainingSet
 from tillwise.operators.passes import Blocks
@@ -34,3 +36,16 @@ def test_all_tasks_together_send_less_than_one_full_histogram_per_node(spark, se
     assert training.cells.count() > 2 * boosting.CELLS_PER_TASK
     boosting.fit_trees(training, DEEP)
     assert 0 < sum(sent) < DEEP.tree_count * (2**DEEP.max_depth - 1) * NODE_BYTES
+
+
+def test_a_training_run_does_not_send_its_empty_bins(spark, store, sent):
+    with store.change() as change:
+        training_run(change, planted(spark, 500, seed=2), [DEEP])
+    assert 0 < max(sent) < 2 ** (DEEP.max_depth - 1) * NODE_BYTES / 2
+
+
+def test_a_search_over_several_depths_sends_little_and_keeps_the_trees_of_a_single_fit(spark, sent):
+    labelled, folds = planted(spark, 500, seed=3), 3
+    tuning = boosting.cross_validate(labelled, [replace(DEEP, max_depth=2), DEEP], folds=folds)
+    assert 0 < max(sent) < (folds + 1) * 2 ** (DEEP.max_depth - 1) * NODE_BYTES / 2
+    assert tuning.trees.collect() == boosting.fit_trees(TrainingSet.of(labelled), tuning.best).collect()
